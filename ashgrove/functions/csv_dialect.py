@@ -19,19 +19,23 @@ from pyspark.sql import functions as F
 # Byte-order mark that some files carry before their header.
 BOM = "\ufeff"
 
-# One CSV field, as the tokenizer sees it. A field begins at the start of the
-# text or right after a comma. A quoted field consumes quoted content (any
+# One CSV field with the comma before it. The tokenizer reads the record with
+# one comma put in front, so every field, the first included, follows a comma
+# and every match is non-empty. A quoted field consumes quoted content (any
 # character but a lone quote; a doubled quote is content), an optional closing
 # quote (absent when the quote is left open, so the field runs to the end) and
 # any unquoted tail up to the next comma. Otherwise the field is every
-# character up to the next comma, possibly none.
-FIELD_TOKEN_PATTERN = r'(?<=^|,)(?:"(?:[^"]|"")*"?[^,]*|[^,]*)'
+# character up to the next comma, possibly none. Possessive quantifiers keep
+# the match linear and its reading unique.
+FIELD_TOKEN_PATTERN = r',("(?:[^"]|"")*+"?[^,]*+|[^,]*+)'
 
-# A token whose quote is never closed: a quote, then quoted content to the end.
-OPEN_QUOTE_TOKEN_PATTERN = r'^"(?:[^"]|"")*$'
+# A record that, read from its start, is still inside an open quoted field at
+# its end: complete fields with their commas, then a quote whose content runs
+# to the end without a closing quote.
+ENDS_IN_QUOTES_PATTERN = r'^(?:(?:"(?:[^"]|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]|"")*+$'
 
 # Parts of a quoted token: its quoted content and the unquoted tail.
-QUOTED_TOKEN_PARTS_PATTERN = r'(?s)^"((?:[^"]|"")*)"?(.*)$'
+QUOTED_TOKEN_PARTS_PATTERN = r'(?s)^"((?:[^"]|"")*+)"?(.*)$'
 
 
 def clean_line(line: Column) -> Column:
@@ -45,11 +49,8 @@ def clean_line(line: Column) -> Column:
 
 
 def field_tokens(text: Column) -> Column:
-    """Raw field tokens of one CSV record, quotes still in place.
-
-    An empty text gives an empty array; callers skip blank lines before.
-    """
-    return F.regexp_extract_all(text, F.lit(FIELD_TOKEN_PATTERN), 0)
+    """Raw field tokens of one CSV record, quotes still in place."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_TOKEN_PATTERN), 1)
 
 
 def unquote(token: Column) -> Column:
@@ -71,8 +72,7 @@ def csv_fields(text: Column) -> Column:
 def ends_inside_quotes(text: Column) -> Column:
     """True when a record read from the start of ``text`` is still inside an
     open quoted field at its end, so the next physical line continues it."""
-    last = F.element_at(field_tokens(text), -1)
-    return F.coalesce(last.rlike(OPEN_QUOTE_TOKEN_PATTERN), F.lit(False))
+    return text.rlike(ENDS_IN_QUOTES_PATTERN)
 
 
 def ends_inside_quotes_when_continued(text: Column) -> Column:

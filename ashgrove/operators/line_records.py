@@ -18,6 +18,10 @@ sequential pass per file:
    the record still open from earlier chunks.
 3. The chunk results are joined back on (file, chunk).
 
+The annotated lines of step 1 are written once as a table in the shared
+folder, so steps 2 and 3 and every later use read them instead of recomputing
+the windows.
+
 No task ever holds more than one chunk's worth of a file, however large the
 file. Only lines of records that span several lines are grouped again to
 build their text; single-line records need no further shuffle.
@@ -36,7 +40,8 @@ from ashgrove.functions.csv_dialect import (
     ends_inside_quotes,
     ends_inside_quotes_when_continued,
 )
-from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK, chunk_of
+from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK, chunk_of, join_bounded
+from ashgrove.workspace import run_dir
 
 FILE = "source_file"
 LINE = "line_no"
@@ -65,10 +70,14 @@ def annotate_lines(
     the record the line belongs to; null for blank lines between records) and
     the columns of ``per_file``.
     """
+    # Hash the lines to their chunks first: the windows below need that
+    # layout anyway, and the per-line pattern matching then runs spread over
+    # the chunks rather than in however few tasks read the input.
     body = (
         lines.where(F.col(LINE) > 1)
         .select(FILE, LINE, clean_line(F.col("line")).alias("clean"))
         .withColumn("_chunk", chunk_of(LINE, lines_per_chunk))
+        .repartition(FILE, "_chunk")
         .withColumn("_f0", ends_inside_quotes(F.col("clean")))
         .withColumn("_f1", ends_inside_quotes_when_continued(F.col("clean")))
         .withColumn("_neg", (F.col("_f0") & ~F.col("_f1")).cast("int"))
@@ -92,6 +101,15 @@ def annotate_lines(
         body = body.withColumn(f"_start{s}", ~F.col(f"_st{s}") & nonblank)
     body = body.withColumn("_ls0", F.max(F.when(F.col("_start0"), F.col(LINE))).over(upto))
     body = body.withColumn("_ls1", F.max(F.when(F.col("_start1"), F.col(LINE))).over(upto))
+    # The chunk summaries and the final line states both read these rows.
+    # Writing them as a Parquet table in the shared folder runs the pattern
+    # matching and the windows once, cuts the lineage so later stages survive
+    # a lost executor without redoing them, and lets the chunk summary read
+    # only the few small columns it needs.
+    spark = lines.sparkSession
+    states = run_dir(spark, "line_states")
+    body.write.parquet(states)
+    body = spark.read.parquet(states)
 
     # Level 2: one row per chunk, scanned in chunk order within each file.
     chunks = body.groupBy(FILE, "_chunk").agg(
@@ -122,10 +140,10 @@ def annotate_lines(
     chunks = chunks.withColumn("_carried", F.max("_c_ls").over(earlier))
     chunks = chunks.select(FILE, "_chunk", "_chunk_state", "_carried")
     if per_file is not None:
-        chunks = chunks.join(per_file, FILE, "left")
+        chunks = join_bounded(chunks, per_file, [FILE], "left")
 
     # Back to the lines.
-    joined = body.join(chunks, [FILE, "_chunk"], "inner")
+    joined = join_bounded(body, chunks, [FILE, "_chunk"], "inner")
     s = F.col("_chunk_state")
     in_quotes = F.when(s, F.col("_st1")).otherwise(F.col("_st0"))
     starts = F.when(s, F.col("_start1")).otherwise(F.col("_start0"))

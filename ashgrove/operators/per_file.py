@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 # Lines per chunk: enough to keep the chunk list small, few enough that one
 # chunk is a modest share of one task.
-DEFAULT_LINES_PER_CHUNK = 1 << 18
+DEFAULT_LINES_PER_CHUNK = 1 << 16
+
+# Most rows of a per-chunk or per-file table that may be broadcast; a row of
+# such a table is a file name and a few numbers, so this stays near 20 MB.
+MAX_BROADCAST_ROWS = 100_000
 
 
 def chunk_of(line_no: Column | str, lines_per_chunk: int) -> Column:
@@ -23,6 +27,16 @@ def chunk_of(line_no: Column | str, lines_per_chunk: int) -> Column:
     return F.floor(col / F.lit(lines_per_chunk)).cast("bigint")
 
 
+def join_bounded(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join ``small`` to ``big``, broadcasting ``small`` only once it is
+    counted and found within :data:`MAX_BROADCAST_ROWS`; a larger table is
+    joined by shuffle. Broadcasting keeps ``big``'s partitioning, so its
+    parallelism survives the join."""
+    if small.count() <= MAX_BROADCAST_ROWS:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
+
+
 def attach_per_file(
     lines: DataFrame,
     per_file: DataFrame,
@@ -34,5 +48,5 @@ def attach_per_file(
     """``lines`` with the columns of ``per_file`` (one row per ``file_col``)."""
     with_chunk = lines.withColumn("_chunk", chunk_of(line_col, lines_per_chunk))
     chunks = with_chunk.select(file_col, "_chunk").distinct()
-    chunk_values = chunks.join(per_file, file_col, "inner")
-    return with_chunk.join(chunk_values, [file_col, "_chunk"], how).drop("_chunk")
+    chunk_values = join_bounded(chunks, per_file, [file_col], "inner")
+    return join_bounded(with_chunk, chunk_values, [file_col, "_chunk"], how).drop("_chunk")

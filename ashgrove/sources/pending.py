@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ashgrove.functions.csv_dialect import clean_line, csv_fields
+from ashgrove.functions.csv_dialect import clean_line, csv_fields, field_tokens, unquote
 from ashgrove.operators.line_records import annotate_lines, records_from_lines
 from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK
 from ashgrove.sources.tables import FIELD_NAMES
@@ -55,12 +55,12 @@ def parsed_records(
     by a line feed)."""
     layout = header_layout(lines, list_files)
     records = records_from_lines(annotate_lines(lines, layout, lines_per_chunk))
-    records = records.withColumn("_fields", csv_fields(F.col("text")))
+    records = records.withColumn("_tokens", field_tokens(F.col("text")))
 
     def field(name: str) -> F.Column:
         at = F.col(f"_at_{name}")
-        value = F.when(at > 0, F.get(F.col("_fields"), at - 1))
-        return F.nullif(value, F.lit(""))
+        value = unquote(F.get(F.col("_tokens"), at - 1))
+        return F.nullif(F.when(at > 0, value), F.lit(""))
 
     tree_id = field("tree_id")
     values = [field(name).alias(name) for name in FIELD_NAMES if name != "tree_id"]
@@ -70,7 +70,7 @@ def parsed_records(
         F.col("list_year").cast("int").alias("list_year"),
         *values,
         F.when(tree_id.rlike(r"^[0-9]+$"), tree_id.try_cast("bigint")).alias("tree_id"),
-        F.size("_fields").alias("n_fields"),
+        F.size("_tokens").alias("n_fields"),
         "n_header",
         F.col("text").alias("record"),
     )
