@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 from ashgrove.operators.per_file import join_bounded
 
-# Spark's monotonically increasing id keeps the row's index in its task below bit 33.
-_ROW_BITS = (1 << 33) - 1
-
 
 def delivered_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """``source_file`` (file name), ``line_no`` (from 1) and ``line`` for every
