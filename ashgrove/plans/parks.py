@@ -23,6 +23,7 @@ from ashgrove.functions.text import format_line
 from ashgrove.operators.aggregate import distinct_values, global_count, group_count, group_non_null_counts
 from ashgrove.operators.keyed import empty_as_null, is_present, keyed
 from ashgrove.operators.ranking import top_k, with_position
+from ashgrove.operators.skew import DEFAULT_ROWS_PER_TASK, grid_join
 from ashgrove.plans.reports import report_lines, text_report, write_text_report
 from ashgrove.sources.tables import FIELD_NAMES, injections
 from ashgrove.workspace import run_dir
@@ -378,19 +379,24 @@ def park_list_report(parks: DataFrame) -> DataFrame:
 
 
 def park_record_join_of(
-    records: DataFrame, year: int = DEFAULT_YEAR, other: int = DEFAULT_PREVIOUS_YEAR
+    records: DataFrame,
+    year: int = DEFAULT_YEAR,
+    other: int = DEFAULT_PREVIOUS_YEAR,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """Every pair of a keyed record of ``year`` and one of ``other`` in the
     same park: ``park``, ``cur_file``, ``cur_line_no``, ``prev_file``,
     ``prev_line_no``. A park with a records in one year and b in the other
-    gives a times b pairs."""
+    gives a times b pairs. A park with many records in either year is
+    spread over a grid of tasks (see :func:`ashgrove.operators.skew.grid_join`),
+    so no task produces a hot park's pairs alone."""
     cur = keyed(of_year(records, year), PARK).select(
         PARK, F.col("source_file").alias("cur_file"), F.col("line_no").alias("cur_line_no")
     )
     prev = keyed(of_year(records, other), PARK).select(
         PARK, F.col("source_file").alias("prev_file"), F.col("line_no").alias("prev_line_no")
     )
-    return cur.join(prev, PARK, "inner")
+    return grid_join(cur, prev, PARK, rows_per_task)
 
 
 def park_record_join(

@@ -48,3 +48,10 @@ def test_query_matches_sql(spark, data_root, dataset, query, sql):
 def test_text_folder_lines_match_sql(spark, small, scratch):
     lines = parks.park_counts_text_folder(spark, small, os.path.join(scratch, "report"))
     assert_same_rows(lines, small, parks.PARK_COUNTS_TEXT_FOLDER_SQL)
+
+
+def test_record_join_with_hot_parks_split(spark, small):
+    from ashgrove.sources.tables import injections
+
+    pairs = parks.park_record_join_of(injections(spark, small), rows_per_task=20)
+    assert_same_rows(pairs, small, parks.PARK_RECORD_JOIN_SQL)

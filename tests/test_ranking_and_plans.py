@@ -62,3 +62,17 @@ def test_no_python_in_any_query_plan(spark, small):
     ):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_grid_join_gives_every_pair_once(spark):
+    from ashgrove.operators.skew import grid_join
+
+    # Made-up keys: "hot" dominates both sides, "warm" one side only.
+    left = [("hot", i) for i in range(40)] + [("warm", i) for i in range(9)] + [("cold", 1), (None, 2), ("hot", 0)]
+    right = [("hot", -i) for i in range(25)] + [("warm", -1)] + [("other", -2), (None, -3)]
+    ldf = spark.createDataFrame(left, "k string, a int")
+    rdf = spark.createDataFrame(right, "k string, b int")
+    want = sorted((k, a, b) for k, a in left for k2, b in right if k is not None and k == k2)
+    for per_task in (1, 3, 7, 1000):
+        got = sorted(tuple(r) for r in grid_join(ldf, rdf, "k", per_task).collect())
+        assert got == want
