@@ -49,8 +49,13 @@ def clean_line(line: Column) -> Column:
 
 
 def field_tokens(text: Column) -> Column:
-    """Raw field tokens of one CSV record, quotes still in place."""
-    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_TOKEN_PATTERN), 1)
+    """Raw field tokens of one CSV record, quotes still in place.
+
+    Text without a double quote is split on commas directly; only quoted
+    text needs the tokenizer.
+    """
+    tokenized = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_TOKEN_PATTERN), 1)
+    return F.when(F.contains(text, F.lit('"')), tokenized).otherwise(F.split(text, ",", -1))
 
 
 def unquote(token: Column) -> Column:
@@ -71,8 +76,9 @@ def csv_fields(text: Column) -> Column:
 
 def ends_inside_quotes(text: Column) -> Column:
     """True when a record read from the start of ``text`` is still inside an
-    open quoted field at its end, so the next physical line continues it."""
-    return text.rlike(ENDS_IN_QUOTES_PATTERN)
+    open quoted field at its end, so the next physical line continues it.
+    Text without a double quote never opens one."""
+    return F.contains(text, F.lit('"')) & text.rlike(ENDS_IN_QUOTES_PATTERN)
 
 
 def ends_inside_quotes_when_continued(text: Column) -> Column:
@@ -80,4 +86,4 @@ def ends_inside_quotes_when_continued(text: Column) -> Column:
     field opened on an earlier line. Being inside an open quoted field is the
     same state as having just read its opening quote, so the line is read
     with one quote put in front of it."""
-    return ends_inside_quotes(F.concat(F.lit('"'), text))
+    return ~F.contains(text, F.lit('"')) | ends_inside_quotes(F.concat(F.lit('"'), text))

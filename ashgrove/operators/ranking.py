@@ -2,11 +2,13 @@
 
 ``with_position`` numbers every row of a sorted result without an
 unpartitioned window, which would pull all rows into one task. The rows are
-range-sorted across many tasks, each row gets an id whose high bits are its
-task's partition, the sorted rows are checkpointed so every later read sees
-the same ids, and a running total of the per-partition row counts turns ids
-into positions. The only thing broadcast is that per-partition table, one
-row per partition of the sort.
+range-sorted across many tasks and each row gets an id whose high bits are
+its task's partition. The sort's range bounds come from a sample, which can
+differ from one evaluation to the next, so the rows and their ids are written
+once as a table in the shared folder and every later read sees the same ids.
+A running total of the per-partition row counts then turns ids into
+positions. The only thing broadcast is that per-partition table, one row per
+partition of the sort.
 
 The top-k operators keep at most k rows per task before any row moves:
 ``limit`` after a sort becomes a take-ordered plan, and a ``row_number``
@@ -18,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ashgrove.workspace import shared_dir
+from ashgrove.workspace import run_dir
 
 # Spark's monotonically increasing id keeps the partition index above bit 33.
 _PARTITION_SHIFT = 33
@@ -31,13 +33,10 @@ def with_position(df: DataFrame, *order: Column | str, name: str = "pos") -> Dat
     ``order`` must be a total order of the rows (break ties in it), otherwise
     the numbering of tied rows is arbitrary.
     """
-    shared_dir(df.sparkSession)
-    ordered = (
-        df.orderBy(*order)
-        .withColumn("_row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-        .withColumn("_part", F.shiftright(F.col("_row_id"), _PARTITION_SHIFT))
-    )
+    spark = df.sparkSession
+    stored = run_dir(spark, "ordered_rows")
+    df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).write.parquet(stored)
+    ordered = spark.read.parquet(stored).withColumn("_part", F.shiftright(F.col("_row_id"), _PARTITION_SHIFT))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
