@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ashgrove.plans import parks, pending_files, yearly
+from ashgrove.plans import parks, pending_files, quality, yearly
 from ashgrove.streaming import park_counts
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -50,6 +50,10 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "yearly_list_ingest": pending_files.yearly_list_ingest,
     "well_formed_records": pending_files.well_formed_records,
     "malformed_records": pending_files.malformed_records,
+    "late_files": quality.late_files,
+    "repeated_records": quality.repeated_records,
+    "tree_treatment_history": quality.tree_treatment_history,
+    "species_counts_by_year": quality.species_counts_by_year,
 }
 
 # Command-line options and the query parameters they set.

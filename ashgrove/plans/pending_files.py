@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from ashgrove.functions.csv_dialect import clean_line, csv_fields
 from ashgrove.operators.line_records import annotate_lines
-from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK, attach_per_file
+from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK, attach_per_file, join_bounded
 from ashgrove.sources.pending import RECORD_COLUMNS, file_headers, parsed_records
 from ashgrove.sources.tables import FIELD_NAMES, STANDARD_HEADER, injection_lines, list_files
 from ashgrove.workspace import stable_dir
@@ -196,7 +196,7 @@ def load_pending(
     pending = lines
     loaded = _loaded_files(spark, table)
     if loaded is not None:
-        pending = lines.join(loaded, "source_file", "left_anti")
+        pending = join_bounded(lines, loaded, ["source_file"], "left_anti")
     records = yearly_records_of(pending, files, lines_per_chunk)
     records.write.mode("append").partitionBy("list_year").parquet(table)
     return spark.read.schema(RECORD_SCHEMA).parquet(table).select(*RECORD_COLUMNS)

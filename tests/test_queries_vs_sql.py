@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from ashgrove.plans import parks, pending_files, yearly
+from ashgrove.plans import parks, pending_files, quality, yearly
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -35,6 +35,10 @@ CASES = [
     (yearly.parks_in_all_years, yearly.PARKS_IN_ALL_YEARS_SQL),
     (pending_files.drop_header_lines, pending_files.DROP_HEADER_LINES_SQL),
     (pending_files.header_mismatch_files, pending_files.HEADER_MISMATCH_FILES_SQL),
+    (quality.late_files, quality.LATE_FILES_SQL),
+    (quality.repeated_records, quality.REPEATED_RECORDS_SQL),
+    (quality.tree_treatment_history, quality.TREE_TREATMENT_HISTORY_SQL),
+    (quality.species_counts_by_year, quality.SPECIES_COUNTS_BY_YEAR_SQL),
 ]
 
 
