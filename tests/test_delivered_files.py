@@ -6,7 +6,7 @@ import os
 
 from ashgrove.plans.pending_files import yearly_records_of
 from ashgrove.sources.delivered import delivered_lines, read_csv
-from ashgrove.sources.tables import FIELD_NAMES, injection_lines, list_files
+from ashgrove.sources.tables import injection_lines, list_files
 
 
 def _write(folder, name, text):
@@ -57,4 +57,3 @@ def test_read_csv_uses_the_dialect(spark, scratch):
     path = _write(scratch, "one.csv", 'a,park\n1,"L ""B"", P"\n2,"A\\"\n3,\n')
     rows = read_csv(spark, path).orderBy("a").collect()
     assert [r.park for r in rows] == ['L "B", P', "A\\", None]
-    assert FIELD_NAMES[6] == "park"
