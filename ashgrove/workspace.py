@@ -48,8 +48,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/ashgrove/{job}/run-{uuid.uuid4().hex}"
 
 
+# Version of the layout of stateful outputs (checkpoints, loaded tables).
+# Raise it whenever the code that writes them changes what they hold, so that
+# a rerun starts afresh instead of resuming from state written by older code.
+STATE_VERSION = "1"
+
+
 def stable_dir(spark: SparkSession, job: str, *keys: str) -> str:
-    """The same folder every time ``job`` runs on the same inputs, so that a
-    rerun finds the checkpoint or table an earlier, stopped run left."""
-    digest = hashlib.sha1("\x1f".join(keys).encode("utf-8")).hexdigest()[:16]
+    """The same folder every time ``job`` runs on the same inputs with the
+    same state version, so that a rerun finds the checkpoint or table an
+    earlier, stopped run left."""
+    digest = hashlib.sha1("\x1f".join((STATE_VERSION, *keys)).encode("utf-8")).hexdigest()[:16]
     return f"{shared_dir(spark)}/ashgrove/{job}/{digest}"
