@@ -8,7 +8,7 @@ import os
 import pytest
 
 from ashgrove.plans import parks, pending_files, quality, yearly
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 CASES = [
     (parks.tree_count, parks.TREE_COUNT_SQL),

@@ -11,7 +11,7 @@ from ashgrove.plans import pending_files, yearly
 from ashgrove.sources.tables import injection_lines, injections, list_files
 from ashgrove.streaming import park_counts
 
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 
 def _as_set(df):
