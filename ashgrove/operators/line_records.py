@@ -141,6 +141,10 @@ def annotate_lines(
     chunks = chunks.select(FILE, "_chunk", "_chunk_state", "_carried")
     if per_file is not None:
         chunks = join_bounded(chunks, per_file, [FILE], "left")
+    # One row per chunk: small, and read by the size check and the join below.
+    chunk_states = run_dir(spark, "chunk_states")
+    chunks.write.parquet(chunk_states)
+    chunks = spark.read.parquet(chunk_states)
 
     # Back to the lines.
     joined = join_bounded(body, chunks, [FILE, "_chunk"], "inner")
