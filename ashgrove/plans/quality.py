@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ashgrove.operators.aggregate import group_count
+from ashgrove.operators.per_file import join_bounded
 from ashgrove.sources.tables import injections, list_files
 
 YEAR = "list_year"
@@ -52,9 +53,18 @@ WHERE year(f.received_at) - f.list_year >= 2
 
 def repeated_records_of(records: DataFrame) -> DataFrame:
     """Every distinct row that occurs more than once, identical in every
-    column, with ``copies``, the number of times it occurs."""
+    column, with ``copies``, the number of times it occurs.
+
+    Grouping on every column would shuffle every distinct row. Rows are first
+    counted by a 64-bit hash of all their columns, which moves one small row
+    per hash and task; only rows whose hash occurs more than once (the
+    repeated rows and rare collisions) are then grouped exactly.
+    """
     columns = records.columns
-    return group_count(records, *columns, name="copies").where(F.col("copies") > 1)
+    hashed = records.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in columns]))
+    repeated = group_count(hashed, "_row_hash", name="_n").where(F.col("_n") > 1).select("_row_hash")
+    candidates = join_bounded(hashed, repeated, ["_row_hash"], "left_semi").drop("_row_hash")
+    return group_count(candidates, *columns, name="copies").where(F.col("copies") > 1)
 
 
 def repeated_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,13 +82,20 @@ def tree_treatment_history_of(records: DataFrame) -> DataFrame:
     ``first_year``, ``last_year`` and ``years``, its distinct list years in
     ascending order."""
     trees = records.where(F.col("tree_id").isNotNull())
-    return trees.groupBy("tree_id").agg(
+    # The set of years is small (one entry per list year), so one partial
+    # aggregate gives it; its size and ends give the other columns.
+    history = trees.groupBy("tree_id").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_distinct(YEAR).alias("n_years"),
-        F.min(YEAR).alias("first_year"),
-        F.max(YEAR).alias("last_year"),
         F.array_sort(F.collect_set(YEAR)).alias("years"),
     )
+    return history.select(
+        "tree_id",
+        "records",
+        F.size("years").cast("bigint").alias("n_years"),
+        F.element_at("years", 1).alias("first_year"),
+        F.element_at("years", -1).alias("last_year"),
+        "years",
+    )
 
 
 def tree_treatment_history(spark: SparkSession, folder: str) -> DataFrame:

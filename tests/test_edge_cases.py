@@ -164,3 +164,13 @@ def test_text_folder_rereads_in_position_order(spark, small, scratch):
     parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
     text = "".join(open(os.path.join(out, f), encoding="utf-8").read() for f in parts)
     assert text == expected
+
+
+def test_repeated_rows_with_a_dominant_group(spark):
+    from ashgrove.plans.quality import repeated_records_of
+
+    # Made-up rows: one row repeated 30 times, one twice, one once, one null row twice.
+    rows = [("f", 2, "A")] * 30 + [("f", 3, "B")] * 2 + [("f", 4, "C"), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "source_file string, line_no bigint, park string").repartition(4)
+    got = sorted((r.line_no or 0, r.copies) for r in repeated_records_of(df).collect())
+    assert got == [(0, 2), (2, 30), (3, 2)]
