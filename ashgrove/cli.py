@@ -2,6 +2,7 @@
 
     python -m ashgrove park_counts /data/lists --year 2016
     python -m ashgrove top_parks_by_year /data/lists --out /data/reports/top --format parquet
+    python -m ashgrove tree_count /data/lists --conf spark.sql.shuffle.partitions=64
 
 Without ``--out`` the first rows are shown; with it the whole result is
 written by the cluster in the chosen format.
@@ -71,9 +72,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the whole result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to show without --out")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"ashgrove {args.query}").getOrCreate()
+    builder = SparkSession.builder.appName(f"ashgrove {args.query}")
+    for setting in args.conf:
+        key, _, value = setting.partition("=")
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     query = QUERIES[args.query]
     accepted = inspect.signature(query).parameters
     options = {
