@@ -57,3 +57,13 @@ def test_read_csv_uses_the_dialect(spark, scratch):
     path = _write(scratch, "one.csv", 'a,park\n1,"L ""B"", P"\n2,"A\\"\n3,\n')
     rows = read_csv(spark, path).orderBy("a").collect()
     assert [r.park for r in rows] == ['L "B", P', "A\\", None]
+
+
+def test_read_csv_in_latin_1(spark, scratch):
+    # A made-up file whose park name is the single byte 0xC9.
+    path = os.path.join(scratch, "latin.csv")
+    with open(path, "wb") as f:
+        f.write(b"a,park\r\n1,\xc9\r\n")
+    rows = read_csv(spark, path, encoding="ISO-8859-1").collect()
+    assert [r.park for r in rows] == ["É"]
+    assert read_csv(spark, path, encoding="ISO-8859-1").columns == ["a", "park"]
