@@ -55,6 +55,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "repeated_records": quality.repeated_records,
     "tree_treatment_history": quality.tree_treatment_history,
     "species_counts_by_year": quality.species_counts_by_year,
+    "retreatment_intervals": quality.retreatment_intervals,
+    "borough_park_coverage": quality.borough_park_coverage,
 }
 
 # Command-line options and the query parameters they set.

@@ -3,7 +3,9 @@
 - :func:`late_files`: deliveries that arrived well after their list year;
 - :func:`repeated_records`: rows loaded more than once, identical in every column;
 - :func:`tree_treatment_history`: the list years each tree was treated in;
-- :func:`species_counts_by_year`: treated trees per species code and year.
+- :func:`species_counts_by_year`: treated trees per species code and year;
+- :func:`retreatment_intervals`: years between consecutive treatments of a tree;
+- :func:`borough_park_coverage`: the share of each borough's trees standing in a park.
 
 All are aggregations with a partial step before the shuffle, so a file, a
 tree or a group of copies holding a large share of the rows collapses to one
@@ -12,10 +14,11 @@ row per task before it moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ashgrove.operators.aggregate import group_count
+from ashgrove.operators.aggregate import distinct_values, group_count
+from ashgrove.operators.keyed import is_keyed
 from ashgrove.operators.per_file import join_bounded
 from ashgrove.sources.tables import injections, list_files
 
@@ -125,3 +128,56 @@ def species_counts_by_year(spark: SparkSession, folder: str) -> DataFrame:
 SPECIES_COUNTS_BY_YEAR_SQL = """
 SELECT list_year, species, count(*) AS n FROM injections GROUP BY list_year, species
 """
+
+
+def retreatment_intervals_of(records: DataFrame) -> DataFrame:
+    """For every tree (non-null ``tree_id``) and every list year after its
+    first: ``tree_id``, ``list_year``, ``previous_year`` (the tree's latest
+    earlier list year) and ``years_between``.
+
+    Records are first reduced to distinct (tree, year) pairs, so the window
+    over one tree holds at most one row per list year, however many records
+    the tree has.
+    """
+    pairs = distinct_values(records.where(F.col("tree_id").isNotNull()), "tree_id", YEAR)
+    previous = F.lag(YEAR).over(Window.partitionBy("tree_id").orderBy(YEAR))
+    history = pairs.withColumn("previous_year", previous)
+    return history.where(F.col("previous_year").isNotNull()).select(
+        "tree_id", YEAR, "previous_year", (F.col(YEAR) - F.col("previous_year")).alias("years_between")
+    )
+
+
+def retreatment_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Years between consecutive treatments of every tree treated more than once."""
+    return retreatment_intervals_of(injections(spark, folder))
+
+
+RETREATMENT_INTERVALS_SQL = """
+SELECT tree_id, list_year, previous_year, list_year - previous_year AS years_between FROM (
+  SELECT tree_id, list_year, lag(list_year) OVER (PARTITION BY tree_id ORDER BY list_year) AS previous_year
+  FROM (SELECT DISTINCT tree_id, list_year FROM injections WHERE tree_id IS NOT NULL))
+WHERE previous_year IS NOT NULL
+"""
+
+
+def borough_park_coverage_of(records: DataFrame) -> DataFrame:
+    """Per list year and borough (as delivered, null included): ``n``
+    records, ``n_in_park`` records whose park is keyed, and ``park_share``,
+    their ratio."""
+    counts = records.groupBy(YEAR, "borough").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_keyed("park")).alias("n_in_park")
+    )
+    return counts.withColumn("park_share", F.col("n_in_park") / F.col("n"))
+
+
+def borough_park_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each borough's treated trees that stand in a park, per year."""
+    return borough_park_coverage_of(injections(spark, folder))
+
+
+BOROUGH_PARK_COVERAGE_SQL = """
+SELECT list_year, borough, count(*) AS n,
+       count(CASE WHEN park <> '' THEN 1 END) AS n_in_park,
+       count(CASE WHEN park <> '' THEN 1 END) / count(*) AS park_share
+FROM injections GROUP BY list_year, borough
+"""

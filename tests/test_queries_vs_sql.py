@@ -39,6 +39,8 @@ CASES = [
     (quality.repeated_records, quality.REPEATED_RECORDS_SQL),
     (quality.tree_treatment_history, quality.TREE_TREATMENT_HISTORY_SQL),
     (quality.species_counts_by_year, quality.SPECIES_COUNTS_BY_YEAR_SQL),
+    (quality.retreatment_intervals, quality.RETREATMENT_INTERVALS_SQL),
+    (quality.borough_park_coverage, quality.BOROUGH_PARK_COVERAGE_SQL),
 ]
 
 
