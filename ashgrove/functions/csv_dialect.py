@@ -70,8 +70,11 @@ def unquote(token: Column) -> Column:
 
 
 def csv_fields(text: Column) -> Column:
-    """Field values of one CSV record, an empty field being the empty string."""
-    return F.transform(field_tokens(text), unquote)
+    """Field values of one CSV record, an empty field being the empty string.
+    Text without a double quote needs no unquoting, only a split."""
+    return F.when(F.contains(text, F.lit('"')), F.transform(field_tokens(text), unquote)).otherwise(
+        F.split(text, ",", -1)
+    )
 
 
 def ends_inside_quotes(text: Column) -> Column:

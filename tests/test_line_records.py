@@ -160,3 +160,16 @@ def test_pending_lines_of_the_dataset_match_reader(spark, small):
     rows = sorted((r.source_file, r.line_no, r.n_fields, r.record) for r in got.collect())
     want = [(f, ln, len(fields), text) for f, ln, fields, text in expected_from_numbered(files)]
     assert rows == want
+
+
+def test_line_fields_of_the_dataset_match_reader(spark, small):
+    from ashgrove.plans.pending_files import csv_line_fields_of
+
+    lines = injection_lines(spark, small)
+    want = {}
+    for r in lines.collect():
+        clean = _clean(r.line)
+        if r.line_no > 1 and clean:
+            want[(r.source_file, r.line_no)] = next(csv.reader([clean]))
+    got = {(r.source_file, r.line_no): (list(r.fields), r.n_fields) for r in csv_line_fields_of(lines).collect()}
+    assert got == {k: (v, len(v)) for k, v in want.items()}
