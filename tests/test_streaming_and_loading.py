@@ -73,3 +73,16 @@ def test_header_only_file_adds_nothing(spark, scratch):
     files = spark.createDataFrame([("made-up-empty.csv", 2016, None)], "file_name string, list_year int, received_at timestamp")
     out = pending_files.load_pending(spark, lines, files, os.path.join(scratch, "t"))
     assert out.count() == 0
+
+
+def test_incremental_query_resumes_on_a_second_call(spark, tiny):
+    first = _as_set(park_counts.park_counts_incremental(spark, tiny))
+    second = _as_set(park_counts.park_counts_incremental(spark, tiny))
+    assert first == second == _as_set(yearly.park_counts_by_year(spark, tiny))
+
+
+def test_loader_query_returns_the_same_table_on_a_second_call(spark, tiny):
+    first = _as_set(pending_files.yearly_list_ingest(spark, tiny))
+    second = _as_set(pending_files.yearly_list_ingest(spark, tiny))
+    expected = _as_set(pending_files.yearly_records_of(injection_lines(spark, tiny), list_files(spark, tiny)))
+    assert first == second == expected
