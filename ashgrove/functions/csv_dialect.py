@@ -39,13 +39,9 @@ QUOTED_TOKEN_PARTS_PATTERN = r'(?s)^"((?:[^"]|"")*+)"?(.*)$'
 
 
 def clean_line(line: Column) -> Column:
-    """The line without a leading byte-order mark and one trailing carriage return.
-
-    The anchors are absolute (``\\A``, ``\\z``): a plain ``$`` would also match
-    before a final carriage return and could remove two of them.
-    """
-    no_bom = F.regexp_replace(line, "\\A" + BOM, "")
-    return F.regexp_replace(no_bom, r"\r\z", "")
+    """The line without a leading byte-order mark and one trailing carriage return."""
+    no_bom = F.when(F.startswith(line, F.lit(BOM)), line.substr(F.lit(2), F.length(line))).otherwise(line)
+    return F.when(F.endswith(no_bom, F.lit("\r")), no_bom.substr(F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
 
 
 def field_tokens(text: Column) -> Column:
