@@ -24,6 +24,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from ashgrove.functions.csv_dialect import clean_line, csv_fields
 from ashgrove.operators.line_records import annotate_lines
 from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK, attach_per_file, join_bounded
+from ashgrove.sources.delivered import delivered_lines
 from ashgrove.sources.pending import RECORD_COLUMNS, file_headers, parsed_records
 from ashgrove.sources.tables import FIELD_NAMES, STANDARD_HEADER, injection_lines, list_files
 from ashgrove.workspace import stable_dir
@@ -202,6 +203,28 @@ def load_pending(
     return spark.read.schema(RECORD_SCHEMA).parquet(table).select(*RECORD_COLUMNS)
 
 
+# Schema of a file listing: the list year of every delivered file.
+LISTING_SCHEMA = "file_name string, list_year int, received_at timestamp_ntz"
+
+
+def records_from_files(
+    spark: SparkSession,
+    *paths: str,
+    files: DataFrame | None = None,
+    well_formed_only: bool = False,
+    lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK,
+) -> DataFrame:
+    """Treatment records straight from delivered CSV files in storage, fields
+    matched by header name. ``files`` lists the files' list years (as in
+    ``list_files``); without it ``list_year`` is null. With
+    ``well_formed_only`` records whose field count differs from their
+    header's are left out."""
+    lines = delivered_lines(spark, *paths)
+    listing = files if files is not None else spark.createDataFrame([], LISTING_SCHEMA)
+    parse = well_formed_records_of if well_formed_only else yearly_records_of
+    return parse(lines, listing, lines_per_chunk)
+
+
 def _loaded_files(spark: SparkSession, table: str) -> DataFrame | None:
     """The files ``table`` already holds, or None when there is no table yet."""
     try:

@@ -67,3 +67,26 @@ def test_read_csv_in_latin_1(spark, scratch):
     rows = read_csv(spark, path, encoding="ISO-8859-1").collect()
     assert [r.park for r in rows] == ["É"]
     assert read_csv(spark, path, encoding="ISO-8859-1").columns == ["a", "park"]
+
+
+def test_records_from_files_match_reader(spark, scratch):
+    from ashgrove.plans.pending_files import records_from_files
+
+    # Made-up deliveries: the standard header order and a reordered one,
+    # a quoted line break, a blank line and a short record.
+    _write(scratch, "a.csv", "borough,park,tree_id\r\nX,\"P, Q\",12\r\n\r\nY,\"line\nbreak\",x\r\nZ\r\n")
+    _write(scratch, "b.csv", "tree_id,park,borough\n7,,W\n8,R,V\n")
+    files = spark.createDataFrame([("a.csv", 2016, None)], "file_name string, list_year int, received_at timestamp")
+    got = sorted(
+        (r.source_file, r.line_no, r.list_year, r.borough, r.park, r.tree_id)
+        for r in records_from_files(spark, scratch, files=files).collect()
+    )
+    assert got == [
+        ("a.csv", 2, 2016, "X", "P, Q", 12),
+        ("a.csv", 4, 2016, "Y", "line\nbreak", None),
+        ("a.csv", 6, 2016, "Z", None, None),
+        ("b.csv", 2, None, "W", None, 7),
+        ("b.csv", 3, None, "V", "R", 8),
+    ]
+    kept = {(r.source_file, r.line_no) for r in records_from_files(spark, scratch, well_formed_only=True).collect()}
+    assert ("a.csv", 6) not in kept and len(kept) == 4
