@@ -76,3 +76,16 @@ def test_grid_join_gives_every_pair_once(spark):
     for per_task in (1, 3, 7, 1000):
         got = sorted(tuple(r) for r in grid_join(ldf, rdf, "k", per_task).collect())
         assert got == want
+
+
+def test_pair_join_meets_on_grid_cells(spark, small):
+    plan = _plan(parks.park_record_join(spark, small))
+    assert "_lcell" in plan and "_rcell" in plan
+
+
+def test_repeated_rows_group_hashes_before_rows(spark, small):
+    from ashgrove.plans.quality import repeated_records
+
+    plan = _plan(repeated_records(spark, small))
+    assert "xxhash64" in plan
+    assert "LeftSemi" in plan
