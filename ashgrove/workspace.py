@@ -18,28 +18,25 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
+# Session setting that remembers the private folder of a local session without
+# a shared one; Spark does not let a running session change its checkpoint dir.
+LOCAL_DIR_CONF = "ashgrove.local.dir"
+
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return (spark.conf.get("spark.master", "") or "").startswith("local")
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, making sure RDD checkpoints go there too."""
-    sc = spark.sparkContext
-    base = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    """The cluster's shared folder, from the session's settings."""
+    base = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.conf.get(LOCAL_DIR_CONF, None)
     if not base:
-        current = sc.getCheckpointDir()
-        if current:
-            base = current
-        elif _is_local(spark):
-            base = tempfile.mkdtemp(prefix="ashgrove-")
-            spark.conf.set(CHECKPOINT_DIR_CONF, base)
-        else:
+        if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_DIR_CONF} is not set; name a folder that every node of the cluster can reach"
             )
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(base)
+        base = tempfile.mkdtemp(prefix="ashgrove-")
+        spark.conf.set(LOCAL_DIR_CONF, base)
     return base.rstrip("/")
 
 
