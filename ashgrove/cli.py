@@ -5,7 +5,8 @@
     python -m ashgrove tree_count /data/lists --conf spark.sql.shuffle.partitions=64
 
 Without ``--out`` the first rows are shown; with it the whole result is
-written by the cluster in the chosen format.
+written by the cluster in the chosen format. ``--report`` prints the text
+report of queries that have one, one 'park' or 'key,n' line per row.
 """
 
 from __future__ import annotations
@@ -59,6 +60,17 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     "borough_park_coverage": quality.borough_park_coverage,
 }
 
+# Text reports: one line per row in position order, as 'park' or 'key,n'.
+REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "park_list": parks.park_list_report,
+    "common_parks": parks.park_list_report,
+    "parks_in_all_years": parks.park_list_report,
+    "park_counts": parks.park_counts_report,
+    "park_counts_skip_first": parks.park_counts_report,
+    "top_parks": parks.top_parks_report,
+    "borough_counts": parks.borough_counts_report,
+}
+
 # Command-line options and the query parameters they set.
 PARAMETERS = {"year": "year", "other": "other", "k": "k", "skip": "skip"}
 
@@ -74,6 +86,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the whole result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to show without --out")
+    parser.add_argument("--report", action="store_true", help="print the text report (" + ", ".join(REPORTS) + ")")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     args = parser.parse_args(argv)
 
@@ -90,7 +103,11 @@ def main(argv: list[str] | None = None) -> None:
         if getattr(args, option) is not None and name in accepted
     }
     result = query(spark, args.folder, **options)
-    if args.out:
+    if args.report:
+        if args.query not in REPORTS:
+            parser.error(f"{args.query} has no text report")
+        print(REPORTS[args.query](result).first().report, end="")
+    elif args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)
     else:
         result.show(args.show, truncate=False)

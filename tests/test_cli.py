@@ -18,3 +18,12 @@ def test_write_result(spark, tiny, scratch):
     target = os.path.join(scratch, "counts")
     main(["park_counts_by_year", tiny, "--out", target, "--format", "json"])
     assert spark.read.json(target).count() == QUERIES["park_counts_by_year"](spark, tiny).count()
+
+
+def test_report_lines(spark, tiny, capsys):
+    from ashgrove.plans import parks
+
+    main(["top_parks", tiny, "--report"])
+    out = capsys.readouterr().out
+    rows = parks.top_parks(spark, tiny).orderBy("pos").collect()
+    assert out == "".join(f"{r.park},{r.n}\n" for r in rows)
