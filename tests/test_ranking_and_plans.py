@@ -89,3 +89,17 @@ def test_repeated_rows_group_hashes_before_rows(spark, small):
     plan = _plan(repeated_records(spark, small))
     assert "xxhash64" in plan
     assert "LeftSemi" in plan
+
+
+def test_year_filter_prunes_the_loaded_table(spark, small, scratch):
+    import os
+
+    from ashgrove.plans.pending_files import load_pending
+    from ashgrove.sources.tables import injection_lines, list_files
+
+    table = load_pending(
+        spark, injection_lines(spark, small), list_files(spark, small), os.path.join(scratch, "yearly")
+    )
+    plan = _plan(parks.top_parks_of(table, 2024))
+    assert "PartitionFilters: [isnotnull(list_year" in plan and "(list_year" in plan
+    assert parks.tree_count_of(table, 2024).first().n == table.where("list_year = 2024").count()
