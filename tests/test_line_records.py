@@ -8,6 +8,7 @@ quotes cross chunk boundaries.
 from __future__ import annotations
 
 import csv
+import os
 import random
 
 import pytest
@@ -151,7 +152,9 @@ def test_file_line_summary_counts(spark):
         assert row.records + row.blank_lines <= row.lines_less_header
 
 
-def test_pending_lines_of_the_dataset_match_reader(spark, small):
+@pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1"])
+def test_pending_lines_of_the_dataset_match_reader(spark, data_root, dataset):
+    small = os.path.join(data_root, dataset)
     lines = injection_lines(spark, small)
     files: dict[str, list[tuple[int, str]]] = {}
     for r in lines.collect():
