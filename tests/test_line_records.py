@@ -176,3 +176,24 @@ def test_line_fields_of_the_dataset_match_reader(spark, small):
             want[(r.source_file, r.line_no)] = next(csv.reader([clean]))
     got = {(r.source_file, r.line_no): (list(r.fields), r.n_fields) for r in csv_line_fields_of(lines).collect()}
     assert got == {k: (v, len(v)) for k, v in want.items()}
+
+
+def test_file_line_summary_of_the_dataset(spark, small):
+    lines = injection_lines(spark, small)
+    files: dict[str, list[tuple[int, str]]] = {}
+    for r in lines.collect():
+        files.setdefault(r.source_file, []).append((r.line_no, r.line))
+    records = expected_from_numbered(files)
+    got = {r.source_file: tuple(r)[1:] for r in file_line_summary_of(lines).collect()}
+    want = {}
+    for name, numbered in files.items():
+        clean = [_clean(t) for _, t in sorted(numbered)]
+        n = len(clean)
+        want[name] = (
+            n,
+            n - 1,
+            sum(1 for t in clean if t == ""),
+            sum(1 for t in clean if t == clean[0]),
+            sum(1 for r in records if r[0] == name),
+        )
+    assert got == want
