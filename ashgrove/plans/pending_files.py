@@ -200,6 +200,12 @@ def load_pending(
         pending = join_bounded(lines, loaded, ["source_file"], "left_anti")
     records = yearly_records_of(pending, files, lines_per_chunk)
     records.write.mode("append").partitionBy("list_year").parquet(table)
+    return yearly_table(spark, table)
+
+
+def yearly_table(spark: SparkSession, table: str) -> DataFrame:
+    """The yearly records table, columns in record order; a filter on
+    ``list_year`` reads only that year's partition."""
     return spark.read.schema(RECORD_SCHEMA).parquet(table).select(*RECORD_COLUMNS)
 
 

@@ -20,31 +20,46 @@ from pyspark.sql import functions as F
 from ashgrove.operators.per_file import join_bounded
 
 
-def delivered_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """``source_file`` (file name), ``line_no`` (from 1) and ``line`` for every
-    physical line of the files at ``paths``. Lines are split on line feeds
-    only, so a carriage return stays at the end of its line, as delivered.
-    The line reader drops a byte-order mark at the very start of a file,
-    which the record parser would drop anyway."""
-    raw = spark.read.option("lineSep", "\n").text(list(paths)).select(
+def raw_lines(text: DataFrame) -> DataFrame:
+    """The rows of a text read (batch or stream, split on line feeds) with
+    what numbering needs: ``_path``, ``source_file``, ``_block`` (start of
+    the file split the line was read from) and ``line``."""
+    return text.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
-    blocks = raw.groupBy("_path", "_block").agg(
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """``source_file``, ``line_no`` and ``line`` from :func:`raw_lines` rows,
+    numbered in place: within a split by the row's position in its task, and
+    across splits by the lines in the earlier splits of the same file. ``raw``
+    must still be laid out as read, one task per group of whole splits; both
+    of its reads here split the files the same way, so the ids agree."""
+    rows = raw.withColumn("_row", F.monotonically_increasing_id())
+    blocks = rows.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first_row")
     )
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
         "_path", "_block", "_first_row", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset")
     )
-    numbered = join_bounded(raw, offsets, ["_path", "_block"], "inner")
+    numbered = join_bounded(rows, offsets, ["_path", "_block"], "inner")
     line_no = F.col("_offset") + (F.col("_row") - F.col("_first_row")) + 1
     return numbered.select("source_file", line_no.cast("bigint").alias("line_no"), "line")
 
 
+def delivered_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """``source_file`` (file name), ``line_no`` (from 1) and ``line`` for every
+    physical line of the files at ``paths``. Lines are split on line feeds
+    only, so a carriage return stays at the end of its line, as delivered.
+    The line reader drops a byte-order mark at the very start of a file,
+    which the record parser would drop anyway."""
+    return number_lines(raw_lines(spark.read.option("lineSep", "\n").text(list(paths))))
+
+
 def read_csv(spark: SparkSession, path: str, multi_line: bool = True, encoding: str = "UTF-8") -> DataFrame:
     """A CSV file with a header, every column as text, in the city's dialect:
     double quotes, a doubled quote for a quote inside, backslash ordinary,

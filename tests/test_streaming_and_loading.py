@@ -86,3 +86,33 @@ def test_loader_query_returns_the_same_table_on_a_second_call(spark, tiny):
     second = _as_set(pending_files.yearly_list_ingest(spark, tiny))
     expected = _as_set(pending_files.yearly_records_of(injection_lines(spark, tiny), list_files(spark, tiny)))
     assert first == second == expected
+
+
+def test_landing_files_load_once(spark, small, scratch):
+    from ashgrove.streaming.loading import start_loading
+
+    lines = injection_lines(spark, small)
+    names = sorted(r.source_file for r in lines.select("source_file").distinct().collect())
+    staged = os.path.join(scratch, "staged")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(staged)
+    os.makedirs(landing)
+    for name in names:
+        rows = sorted((r.line_no, r.line) for r in lines.where(F.col("source_file") == name).collect())
+        with open(os.path.join(staged, name), "w", encoding="utf-8", newline="") as f:
+            f.write("".join(text + "\n" for _, text in rows))
+    files = list_files(spark, small)
+    table = os.path.join(scratch, "yearly")
+    checkpoint = os.path.join(scratch, "checkpoint")
+
+    def run(batch):
+        for name in batch:
+            shutil.copy(os.path.join(staged, name), os.path.join(landing, name))
+        start_loading(spark, landing, files, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+
+    run(names[:1])
+    run(names[1:])
+    run([])
+    loaded = pending_files.yearly_table(spark, table)
+    expected = pending_files.yearly_records_of(lines, files)
+    assert _as_set(loaded) == _as_set(expected)
