@@ -6,12 +6,14 @@ after their list year. A Structured Streaming query counts keyed records per
 and no watermark is needed: the key space is (year, park), not time.
 
 Each micro-batch emits the keys whose counts changed ("update" mode) and
-writes them to the result table under ``batch_id=<id>``, replacing whatever
-an interrupted attempt of the same batch left there. The checkpoint records
-which files each batch read and the counts so far, so a restart resumes at
-the first unfinished batch without losing or counting a row twice. The
-current count of a key is the one written by the latest batch that touched
-it.
+writes them to the result table under ``batches/batch_id=<id>``, replacing
+whatever an interrupted attempt of the same batch left there. The checkpoint
+records which files each batch read and the counts so far, so a restart
+resumes at the first unfinished batch without losing or counting a row twice.
+The current count of a key is the one written by the latest batch that
+touched it. :func:`compact_park_counts` folds all batches so far into a
+snapshot under ``snapshots/upto=<id>``; later reads take that snapshot and
+only the batches after it.
 """
 
 from __future__ import annotations
@@ -71,7 +73,7 @@ def start_park_counts(
     """
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        changed.write.mode("overwrite").parquet(f"{table}/batches/batch_id={batch_id}")
 
     writer = (
         running_park_counts(records)
@@ -86,17 +88,67 @@ def start_park_counts(
     return writer.start()
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _latest(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
+    """The batches written so far and the id of the last one (-1 if none),
+    both from one listing of the folder."""
+    batches = _read(spark, f"{table}/batches")
+    if batches is None:
+        return None, -1
+    last = batches.agg(F.max("batch_id")).first()[0]
+    return batches, -1 if last is None else int(last)
+
+
 def current_park_counts(spark: SparkSession, table: str) -> DataFrame:
     """The latest count of every (list_year, park) in ``table``; no rows
     before the first batch has been written."""
-    try:
-        batches = spark.read.parquet(table)
-    except AnalysisException:
+    snapshots = _read(spark, f"{table}/snapshots")
+    upto = -1
+    parts = []
+    if snapshots is not None:
+        newest = snapshots.agg(F.max("upto")).first()[0]
+        if newest is not None:
+            upto = int(newest)
+            parts.append(
+                snapshots.where(F.col("upto") == upto).select(YEAR, PARK, "n", F.col("upto").alias("batch_id"))
+            )
+    batches = _read(spark, f"{table}/batches")
+    if batches is not None:
+        parts.append(batches.where(F.col("batch_id") > upto).select(YEAR, PARK, "n", "batch_id"))
+    if not parts:
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    latest = batches.groupBy(YEAR, PARK).agg(F.max_by("n", "batch_id").alias("n"))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy(YEAR, PARK).agg(F.max_by("n", "batch_id").alias("n"))
     return latest.select(F.col(YEAR).cast("int"), PARK, F.col("n").cast("bigint"))
 
 
+def compact_park_counts(spark: SparkSession, table: str) -> None:
+    """Write the current counts as a snapshot up to the last batch written,
+    so later reads skip the batches before it. Writing the same snapshot
+    again replaces it; batches a running stream adds meanwhile carry later
+    ids and stay visible."""
+    batches, last = _latest(spark, table)
+    if batches is None or last < 0:
+        return
+    snapshot = f"{table}/snapshots/upto={last}"
+    current = _read(spark, f"{table}/snapshots")
+    parts = [batches.where(F.col("batch_id") <= last).select(YEAR, PARK, "n", "batch_id")]
+    if current is not None:
+        newest = current.where(F.col("upto") < last).agg(F.max("upto")).first()[0]
+        if newest is not None:
+            base = current.where(F.col("upto") == newest).select(YEAR, PARK, "n", F.col("upto").alias("batch_id"))
+            parts = [base, parts[0].where(F.col("batch_id") > newest)]
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    folded = rows.groupBy(YEAR, PARK).agg(F.max_by("n", "batch_id").alias("n"))
+    folded.write.mode("overwrite").parquet(snapshot)
+
+
 def park_counts_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the running counts over the ``injections`` of a dataset folder up
     to date and return them. The checkpoint and table live in the session's
@@ -106,4 +158,5 @@ def park_counts_incremental(spark: SparkSession, folder: str) -> DataFrame:
     home = stable_dir(spark, "park_counts_incremental", os.path.abspath(source))
     query = start_park_counts(arriving_records(spark, source), f"{home}/counts", f"{home}/checkpoint")
     query.awaitTermination()
+    compact_park_counts(spark, f"{home}/counts")
     return current_park_counts(spark, f"{home}/counts")

@@ -43,7 +43,12 @@ def test_counts_survive_a_restart(spark, small, scratch):
     partial = spark.read.parquet(*[os.path.join(landing, p) for p in parts[:2]])
     assert _as_set(first) == _as_set(yearly.park_counts_by_year_of(partial))
 
-    run(parts[2:])
+    park_counts.compact_park_counts(spark, table)
+    assert _as_set(park_counts.current_park_counts(spark, table)) == _as_set(first)
+    run(parts[2:4])
+    park_counts.compact_park_counts(spark, table)
+    park_counts.compact_park_counts(spark, table)
+    run(parts[4:])
     run([])
     final = park_counts.current_park_counts(spark, table)
     assert _as_set(final) == _as_set(yearly.park_counts_by_year_of(records))
