@@ -174,3 +174,14 @@ def test_repeated_rows_with_a_dominant_group(spark):
     df = spark.createDataFrame(rows, "source_file string, line_no bigint, park string").repartition(4)
     got = sorted((r.line_no or 0, r.copies) for r in repeated_records_of(df).collect())
     assert got == [(0, 2), (2, 30), (3, 2)]
+
+
+def test_repeated_rows_when_too_many_to_broadcast(spark, monkeypatch):
+    from ashgrove.plans import quality
+
+    monkeypatch.setattr(quality, "MAX_BROADCAST_ROWS", 0)
+    # Made-up rows, as above.
+    rows = [("f", 2, "A")] * 30 + [("f", 3, "B")] * 2 + [("f", 4, "C"), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "source_file string, line_no bigint, park string").repartition(4)
+    got = sorted((r.line_no or 0, r.copies) for r in quality.repeated_records_of(df).collect())
+    assert got == [(0, 2), (2, 30), (3, 2)]
