@@ -16,18 +16,20 @@ sequential pass per file:
    both hypotheses. An ordered window over the chunks of each file, a table
    far smaller than the lines, fixes the true state at every chunk start and
    the record still open from earlier chunks.
-3. The chunk results are joined back on (file, chunk).
-
-The annotated lines of step 1 are written once as a table in the shared
-folder, so steps 2 and 3 and every later use read them instead of recomputing
-the windows.
+3. Only the chunks that start inside an open quoted field, usually few, are
+   joined back to their lines; every other line keeps its "starting outside"
+   values.
 
 No task ever holds more than one chunk's worth of a file, however large the
-file. Only lines of records that span several lines are grouped again to
-build their text; single-line records need no further shuffle.
+file, and the lines are shuffled once. Only lines of records that span
+several lines are grouped again to build their text; single-line records
+need no further shuffle.
 
-Per-file values (header positions, list year) ride along on the small chunk
-table, so the lines never need a join keyed by file name alone.
+The annotated lines of step 1 are written once as a table in the shared
+folder, so steps 2 and 3 and every later use read them instead of recomputing
+the windows. Per-file values (header positions, list year) are joined to the
+lines on (file, chunk) right after the windows, where the lines are already
+hashed by that key, so the join moves only the small chunk list.
 """
 
 from __future__ import annotations
@@ -70,14 +72,15 @@ def annotate_lines(
     the record the line belongs to; null for blank lines between records) and
     the columns of ``per_file``.
     """
+    spark = lines.sparkSession
+    body = lines.where(F.col(LINE) > 1).select(
+        FILE, LINE, clean_line(F.col("line")).alias("clean"), chunk_of(LINE, lines_per_chunk).alias("_chunk")
+    )
     # Hash the lines to their chunks first: the windows below need that
     # layout anyway, and the per-line pattern matching then runs spread over
     # the chunks rather than in however few tasks read the input.
     body = (
-        lines.where(F.col(LINE) > 1)
-        .select(FILE, LINE, clean_line(F.col("line")).alias("clean"))
-        .withColumn("_chunk", chunk_of(LINE, lines_per_chunk))
-        .repartition(FILE, "_chunk")
+        body.repartition(FILE, "_chunk")
         .withColumn("_f0", ends_inside_quotes(F.col("clean")))
         .withColumn("_f1", ends_inside_quotes_when_continued(F.col("clean")))
         .withColumn("_neg", (F.col("_f0") & ~F.col("_f1")).cast("int"))
@@ -101,12 +104,18 @@ def annotate_lines(
         body = body.withColumn(f"_start{s}", ~F.col(f"_st{s}") & nonblank)
     body = body.withColumn("_ls0", F.max(F.when(F.col("_start0"), F.col(LINE))).over(upto))
     body = body.withColumn("_ls1", F.max(F.when(F.col("_start1"), F.col(LINE))).over(upto))
+    if per_file is not None:
+        # Per-file values join through the chunk list, on the (file, chunk)
+        # key the lines are already hashed by: a broadcast when the chunk
+        # list is small, otherwise a join that moves only the chunk list.
+        keys = lines.where(F.col(LINE) > 1).select(FILE, chunk_of(LINE, lines_per_chunk).alias("_chunk")).distinct()
+        chunk_values = join_bounded(keys, per_file, [FILE], "inner")
+        body = join_bounded(body, chunk_values, [FILE, "_chunk"], "left")
     # The chunk summaries and the final line states both read these rows.
     # Writing them as a Parquet table in the shared folder runs the pattern
     # matching and the windows once, cuts the lineage so later stages survive
     # a lost executor without redoing them, and lets the chunk summary read
     # only the few small columns it needs.
-    spark = lines.sparkSession
     states = run_dir(spark, "line_states")
     body.write.parquet(states)
     body = spark.read.parquet(states)
@@ -138,21 +147,21 @@ def annotate_lines(
         "_c_ls", F.when(F.col("_chunk_state"), F.col("_c_ls1")).otherwise(F.col("_c_ls0"))
     )
     chunks = chunks.withColumn("_carried", F.max("_c_ls").over(earlier))
-    chunks = chunks.select(FILE, "_chunk", "_chunk_state", "_carried")
-    if per_file is not None:
-        chunks = join_bounded(chunks, per_file, [FILE], "left")
-    # One row per chunk: small, and read by the size check and the join below.
-    chunk_states = run_dir(spark, "chunk_states")
-    chunks.write.parquet(chunk_states)
-    chunks = spark.read.parquet(chunk_states)
-
-    # Back to the lines.
-    joined = join_bounded(body, chunks, [FILE, "_chunk"], "inner")
-    s = F.col("_chunk_state")
+    # Only chunks that start inside an open quoted field need anything from
+    # this scan: every other chunk starts outside quotes, so its lines keep
+    # their "starting outside" values. Those chunks are usually few.
+    open_chunks = chunks.where(F.col("_chunk_state")).select(FILE, "_chunk", F.col("_carried"), F.lit(True).alias("_open"))
+    open_path = run_dir(spark, "open_chunks")
+    open_chunks.write.parquet(open_path)
+    open_chunks = spark.read.parquet(open_path)
+
+    # Back to the lines: a left join on the open chunks only.
+    joined = join_bounded(body, open_chunks, [FILE, "_chunk"], "left")
+    s = F.coalesce(F.col("_open"), F.lit(False))
     in_quotes = F.when(s, F.col("_st1")).otherwise(F.col("_st0"))
     starts = F.when(s, F.col("_start1")).otherwise(F.col("_start0"))
     last_start = F.when(s, F.col("_ls1")).otherwise(F.col("_ls0"))
-    extra = [c for c in chunks.columns if c not in (FILE, "_chunk", "_chunk_state", "_carried")]
+    extra = [c for c in (per_file.columns if per_file is not None else []) if c != FILE]
     return joined.select(
         FILE,
         LINE,

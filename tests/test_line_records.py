@@ -197,3 +197,20 @@ def test_file_line_summary_of_the_dataset(spark, small):
             sum(1 for r in records if r[0] == name),
         )
     assert got == want
+
+
+@pytest.mark.parametrize("lines_per_chunk", [2, 1 << 16])
+def test_records_match_when_nothing_is_broadcast(spark, monkeypatch, lines_per_chunk):
+    from ashgrove.operators import per_file
+
+    monkeypatch.setattr(per_file, "MAX_BROADCAST_ROWS", 0)
+    files = {}
+    for seed in range(20, 23):
+        files.update(_made_up_files(seed))
+    lines = _lines_df(spark, files)
+    listed = spark.createDataFrame(
+        [(name, 2017, None) for name in files], "file_name string, list_year int, received_at timestamp"
+    )
+    got = sorted((r.source_file, r.line_no, r.n_fields, r.list_year) for r in parsed_records(lines, listed, lines_per_chunk).collect())
+    want = [(f, ln, len(fields), 2017) for f, ln, fields, _ in expected_records(files)]
+    assert got == want
