@@ -79,12 +79,14 @@ def annotate_lines(
     # Hash the lines to their chunks first: the windows below need that
     # layout anyway, and the per-line pattern matching then runs spread over
     # the chunks rather than in however few tasks read the input.
-    body = (
-        body.repartition(FILE, "_chunk")
-        .withColumn("_f0", ends_inside_quotes(F.col("clean")))
-        .withColumn("_f1", ends_inside_quotes_when_continued(F.col("clean")))
-        .withColumn("_neg", (F.col("_f0") & ~F.col("_f1")).cast("int"))
-        .withColumn("_const", F.col("_f0") == F.col("_f1"))
+    body = body.repartition(FILE, "_chunk").withColumns(
+        {
+            "_f0": ends_inside_quotes(F.col("clean")),
+            "_f1": ends_inside_quotes_when_continued(F.col("clean")),
+        }
+    )
+    body = body.withColumns(
+        {"_neg": (F.col("_f0") & ~F.col("_f1")).cast("int"), "_const": F.col("_f0") == F.col("_f1")}
     )
 
     # Level 1: within each chunk, in line order.
@@ -98,12 +100,16 @@ def annotate_lines(
     body = body.withColumn("_key", F.when(F.col("_const"), _xor(F.col("_f0"), _odd(F.col("_flips")))))
     body = body.withColumn("_last_key", F.last("_key", ignorenulls=True).over(before))
     nonblank = F.col("clean") != F.lit("")
-    for s, start_value in (("0", False), ("1", True)):
-        state = _xor(F.coalesce(F.col("_last_key"), F.lit(start_value)), _odd(F.col("_flips")))
-        body = body.withColumn(f"_st{s}", state)
-        body = body.withColumn(f"_start{s}", ~F.col(f"_st{s}") & nonblank)
-    body = body.withColumn("_ls0", F.max(F.when(F.col("_start0"), F.col(LINE))).over(upto))
-    body = body.withColumn("_ls1", F.max(F.when(F.col("_start1"), F.col(LINE))).over(upto))
+    state0 = _xor(F.coalesce(F.col("_last_key"), F.lit(False)), _odd(F.col("_flips")))
+    state1 = _xor(F.coalesce(F.col("_last_key"), F.lit(True)), _odd(F.col("_flips")))
+    body = body.withColumns({"_st0": state0, "_st1": state1})
+    body = body.withColumns({"_start0": ~F.col("_st0") & nonblank, "_start1": ~F.col("_st1") & nonblank})
+    body = body.withColumns(
+        {
+            "_ls0": F.max(F.when(F.col("_start0"), F.col(LINE))).over(upto),
+            "_ls1": F.max(F.when(F.col("_start1"), F.col(LINE))).over(upto),
+        }
+    )
     if per_file is not None:
         # Per-file values join through the chunk list, on the (file, chunk)
         # key the lines are already hashed by: a broadcast when the chunk
@@ -128,10 +134,12 @@ def annotate_lines(
         F.max(F.when(F.col("_start1"), F.col(LINE))).alias("_c_ls1"),
     )
     c_odd = _odd(F.col("_c_flips"))
-    chunks = (
-        chunks.withColumn("_c_neg", (F.col("_c_last_key").isNull() & c_odd).cast("int"))
-        .withColumn("_c_const", F.col("_c_last_key").isNotNull())
-        .withColumn("_c_value", _xor(F.col("_c_last_key"), c_odd))
+    chunks = chunks.withColumns(
+        {
+            "_c_neg": (F.col("_c_last_key").isNull() & c_odd).cast("int"),
+            "_c_const": F.col("_c_last_key").isNotNull(),
+            "_c_value": _xor(F.col("_c_last_key"), c_odd),
+        }
     )
     in_file = Window.partitionBy(FILE).orderBy("_chunk")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
@@ -144,9 +152,9 @@ def annotate_lines(
         "_chunk_state", _xor(F.coalesce(F.col("_c_last"), F.lit(False)), _odd(F.col("_c_before")))
     )
     chunks = chunks.withColumn(
-        "_c_ls", F.when(F.col("_chunk_state"), F.col("_c_ls1")).otherwise(F.col("_c_ls0"))
+        "_carried",
+        F.max(F.when(F.col("_chunk_state"), F.col("_c_ls1")).otherwise(F.col("_c_ls0"))).over(earlier),
     )
-    chunks = chunks.withColumn("_carried", F.max("_c_ls").over(earlier))
     # Only chunks that start inside an open quoted field need anything from
     # this scan: every other chunk starts outside quotes, so its lines keep
     # their "starting outside" values. Those chunks are usually few.
