@@ -6,8 +6,9 @@ after their list year. A Structured Streaming query counts keyed records per
 and no watermark is needed: the key space is (year, park), not time.
 
 Each micro-batch emits the keys whose counts changed ("update" mode) and
-writes them to the result table under ``batches/batch_id=<id>``, replacing
-whatever an interrupted attempt of the same batch left there. The checkpoint
+appends them to the result table under ``batches/batch_id=<id>``; a batch run
+again after a stop emits the same rows, so a second copy changes nothing.
+Nothing is ever overwritten or removed. The checkpoint
 records which files each batch read and the counts so far, so a restart
 resumes at the first unfinished batch without losing or counting a row twice.
 The current count of a key is the one written by the latest batch that
@@ -73,7 +74,9 @@ def start_park_counts(
     """
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{table}/batches/batch_id={batch_id}")
+        # A batch run again after a stop emits the same rows, so appending
+        # them again changes no count.
+        changed.write.mode("append").parquet(f"{table}/batches/batch_id={batch_id}")
 
     writer = (
         running_park_counts(records)
@@ -130,14 +133,16 @@ def current_park_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def compact_park_counts(spark: SparkSession, table: str) -> None:
     """Write the current counts as a snapshot up to the last batch written,
-    so later reads skip the batches before it. Writing the same snapshot
-    again replaces it; batches a running stream adds meanwhile carry later
-    ids and stay visible."""
+    so later reads skip the batches before it. A snapshot that exists is left
+    as it is; batches a running stream adds meanwhile carry later ids and
+    stay visible."""
     batches, last = _latest(spark, table)
     if batches is None or last < 0:
         return
     snapshot = f"{table}/snapshots/upto={last}"
     current = _read(spark, f"{table}/snapshots")
+    if current is not None and current.where(F.col("upto") == last).limit(1).count() > 0:
+        return
     parts = [batches.where(F.col("batch_id") <= last).select(YEAR, PARK, "n", "batch_id")]
     if current is not None:
         newest = current.where(F.col("upto") < last).agg(F.max("upto")).first()[0]
@@ -146,7 +151,7 @@ def compact_park_counts(spark: SparkSession, table: str) -> None:
             parts = [base, parts[0].where(F.col("batch_id") > newest)]
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     folded = rows.groupBy(YEAR, PARK).agg(F.max_by("n", "batch_id").alias("n"))
-    folded.write.mode("overwrite").parquet(snapshot)
+    folded.write.mode("append").parquet(snapshot)
 
 
 def park_counts_incremental(spark: SparkSession, folder: str) -> DataFrame:
