@@ -6,22 +6,23 @@ it in its file. The state carried from line to line is a single bit: are we
 inside an open quoted field? Each line maps that bit to the bit after it, so
 a line acts as one of four functions: keep the state, flip it, or set it to
 "inside" or "outside" whatever it was. Composing such functions is
-associative, which allows a two-level parallel scan in place of one
-sequential pass per file:
+associative, which allows a parallel scan in place of one sequential pass
+per file:
 
 1. Lines are grouped into chunks of consecutive line numbers. Within each
    chunk an ordered window computes, for both possible states at the chunk
    start, the state before every line and the last record start so far.
 2. Each chunk is summarised as one function plus its last record start under
-   both hypotheses. An ordered window over the chunks of each file, a table
-   far smaller than the lines, fixes the true state at every chunk start and
-   the record still open from earlier chunks.
+   both hypotheses. Chunks are scanned the same way within groups of
+   consecutive chunks, and the groups within each file, a table smaller
+   again, which fixes the true state at every chunk start and the record
+   still open from earlier chunks.
 3. Only the chunks that start inside an open quoted field, usually few, are
    joined back to their lines; every other line keeps its "starting outside"
    values.
 
-No task ever holds more than one chunk's worth of a file, however large the
-file, and the lines are shuffled once. Only lines of records that span
+No window ever holds more than one chunk of lines, one group of chunks or
+one file's groups, however large the file, and the lines are shuffled once. Only lines of records that span
 several lines are grouped again to build their text; single-line records
 need no further shuffle.
 
@@ -48,6 +49,10 @@ from ashgrove.workspace import run_dir
 FILE = "source_file"
 LINE = "line_no"
 
+# Chunks per group in the scan over chunk summaries; with 65,536 lines per
+# chunk, one group covers about four billion lines of a file.
+DEFAULT_CHUNKS_PER_GROUP = 1 << 16
+
 
 def _odd(count: Column) -> Column:
     return (count % 2) == 1
@@ -57,10 +62,52 @@ def _xor(a: Column, b: Column) -> Column:
     return a != b
 
 
+def _as_function(summary: DataFrame) -> DataFrame:
+    """Read a summary of consecutive steps (``_flips``: flipping steps;
+    ``_last``: the key of the last constant step, or null) as one step:
+    ``_neg`` when it only flips, ``_const`` and ``_value`` when it sets the
+    state."""
+    odd = _odd(F.col("_flips"))
+    return summary.withColumns(
+        {
+            "_neg": (F.col("_last").isNull() & odd).cast("int"),
+            "_const": F.col("_last").isNotNull(),
+            "_value": _xor(F.col("_last"), odd),
+        }
+    )
+
+
+def _scan(steps: DataFrame, part: list[str], order: str) -> DataFrame:
+    """For steps in ``order`` within each ``part``, the state before each
+    step when the part starts outside (``_in0``) or inside (``_in1``) quotes,
+    and the last record start in the earlier steps (``_carried0``,
+    ``_carried1``). Each step carries ``_neg``, ``_const``, ``_value``,
+    ``_ls0`` and ``_ls1`` (its last record start when it starts outside or
+    inside quotes). Adds ``_key``, the step's value keyed by the flip parity
+    before it, for summaries one level up."""
+    earlier = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    steps = steps.withColumn("_before", F.coalesce(F.sum("_neg").over(earlier), F.lit(0)))
+    steps = steps.withColumn("_key", F.when(F.col("_const"), _xor(F.col("_value"), _odd(F.col("_before")))))
+    steps = steps.withColumn("_last_key", F.last("_key", ignorenulls=True).over(earlier))
+    steps = steps.withColumns(
+        {
+            f"_in{s}": _xor(F.coalesce(F.col("_last_key"), F.lit(bool(s))), _odd(F.col("_before")))
+            for s in (0, 1)
+        }
+    )
+    return steps.withColumns(
+        {
+            f"_carried{s}": F.max(F.when(F.col(f"_in{s}"), F.col("_ls1")).otherwise(F.col("_ls0"))).over(earlier)
+            for s in (0, 1)
+        }
+    )
+
+
 def annotate_lines(
     lines: DataFrame,
     per_file: DataFrame | None = None,
     lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK,
+    chunks_per_group: int = DEFAULT_CHUNKS_PER_GROUP,
 ) -> DataFrame:
     """Every physical line after each file's line 1, annotated.
 
@@ -126,34 +173,37 @@ def annotate_lines(
     body.write.parquet(states)
     body = spark.read.parquet(states)
 
-    # Level 2: one row per chunk, scanned in chunk order within each file.
+    # Level 2: one row per chunk, as a function on the quote state plus its
+    # last record start under both starting states.
     chunks = body.groupBy(FILE, "_chunk").agg(
-        F.sum("_neg").alias("_c_flips"),
-        F.max_by("_key", F.when(F.col("_key").isNotNull(), F.col(LINE))).alias("_c_last_key"),
-        F.max(F.when(F.col("_start0"), F.col(LINE))).alias("_c_ls0"),
-        F.max(F.when(F.col("_start1"), F.col(LINE))).alias("_c_ls1"),
+        F.sum("_neg").alias("_flips"),
+        F.max_by("_key", F.when(F.col("_key").isNotNull(), F.col(LINE))).alias("_last"),
+        F.max(F.when(F.col("_start0"), F.col(LINE))).alias("_ls0"),
+        F.max(F.when(F.col("_start1"), F.col(LINE))).alias("_ls1"),
     )
-    c_odd = _odd(F.col("_c_flips"))
-    chunks = chunks.withColumns(
-        {
-            "_c_neg": (F.col("_c_last_key").isNull() & c_odd).cast("int"),
-            "_c_const": F.col("_c_last_key").isNotNull(),
-            "_c_value": _xor(F.col("_c_last_key"), c_odd),
-        }
+    chunks = _as_function(chunks).withColumn("_group", F.floor(F.col("_chunk") / F.lit(chunks_per_group)))
+    # Within groups of consecutive chunks, under both states at the group start.
+    chunks = _scan(chunks, [FILE, "_group"], "_chunk")
+    # Level 3: one row per group, scanned in order within each file, from
+    # outside quotes. A file has one group per chunks_per_group chunks.
+    groups = chunks.groupBy(FILE, "_group").agg(
+        F.sum("_neg").alias("_flips"),
+        F.max_by("_key", F.when(F.col("_key").isNotNull(), F.col("_chunk"))).alias("_last"),
+        F.max(F.when(F.col("_in0"), F.col("_ls1")).otherwise(F.col("_ls0"))).alias("_ls0"),
+        F.max(F.when(F.col("_in1"), F.col("_ls1")).otherwise(F.col("_ls0"))).alias("_ls1"),
     )
-    in_file = Window.partitionBy(FILE).orderBy("_chunk")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_c_before", F.coalesce(F.sum("_c_neg").over(earlier), F.lit(0)))
-    chunks = chunks.withColumn(
-        "_c_key", F.when(F.col("_c_const"), _xor(F.col("_c_value"), _odd(F.col("_c_before"))))
+    groups = _scan(_as_function(groups), [FILE], "_group").select(
+        FILE, "_group", F.col("_in0").alias("_group_state"), F.col("_carried0").alias("_group_carried")
     )
-    chunks = chunks.withColumn("_c_last", F.last("_c_key", ignorenulls=True).over(earlier))
-    chunks = chunks.withColumn(
-        "_chunk_state", _xor(F.coalesce(F.col("_c_last"), F.lit(False)), _odd(F.col("_c_before")))
-    )
-    chunks = chunks.withColumn(
-        "_carried",
-        F.max(F.when(F.col("_chunk_state"), F.col("_c_ls1")).otherwise(F.col("_c_ls0"))).over(earlier),
+    chunks = chunks.join(groups, [FILE, "_group"], "inner")
+    g = F.col("_group_state")
+    chunks = chunks.select(
+        FILE,
+        "_chunk",
+        F.when(g, F.col("_in1")).otherwise(F.col("_in0")).alias("_chunk_state"),
+        F.greatest(
+            F.when(g, F.col("_carried1")).otherwise(F.col("_carried0")), F.col("_group_carried")
+        ).alias("_carried"),
     )
     # Only chunks that start inside an open quoted field need anything from
     # this scan: every other chunk starts outside quotes, so its lines keep

@@ -83,13 +83,17 @@ def _made_up_files(seed: int) -> dict[str, list[str]]:
     return files
 
 
-@pytest.mark.parametrize("lines_per_chunk", [1, 2, 3, 5, 1 << 16])
-def test_records_match_sequential_reader(spark, lines_per_chunk):
+@pytest.mark.parametrize(
+    "lines_per_chunk,chunks_per_group", [(1, 1), (1, 2), (2, 3), (3, 2), (5, 1 << 16), (1 << 16, 1 << 16)]
+)
+def test_records_match_sequential_reader(spark, lines_per_chunk, chunks_per_group):
     files = {}
     for seed in range(3):
         files.update(_made_up_files(seed))
     lines = _lines_df(spark, files)
-    recs = records_from_lines(annotate_lines(lines, lines_per_chunk=lines_per_chunk))
+    recs = records_from_lines(
+        annotate_lines(lines, lines_per_chunk=lines_per_chunk, chunks_per_group=chunks_per_group)
+    )
     got = sorted((r.source_file, r.line_no, r.text) for r in recs.collect())
     want = [(f, ln, text) for f, ln, _, text in expected_records(files)]
     assert got == want
