@@ -22,9 +22,9 @@ per file:
    values.
 
 No window ever holds more than one chunk of lines, one group of chunks or
-one file's groups, however large the file, and the lines are shuffled once. Only lines of records that span
-several lines are grouped again to build their text; single-line records
-need no further shuffle.
+one file's groups, however large the file, and the lines are shuffled once.
+Only lines of records that span several lines are grouped again to build
+their text; single-line records need no further shuffle.
 
 The annotated lines of step 1 are written once as a table in the shared
 folder, so steps 2 and 3 and every later use read them instead of recomputing
