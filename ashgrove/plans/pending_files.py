@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ashgrove.functions.csv_dialect import clean_line, csv_fields
-from ashgrove.operators.line_records import annotate_lines
+from ashgrove.operators.line_records import DEFAULT_CHUNKS_PER_GROUP, annotate_lines
 from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK, attach_per_file, join_bounded
 from ashgrove.sources.delivered import delivered_lines
 from ashgrove.sources.pending import RECORD_COLUMNS, file_headers, parsed_records
@@ -109,12 +109,16 @@ FROM head WHERE header <> '{STANDARD_HEADER}'
 """
 
 
-def file_line_summary_of(lines: DataFrame, lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK) -> DataFrame:
+def file_line_summary_of(
+    lines: DataFrame,
+    lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK,
+    chunks_per_group: int = DEFAULT_CHUNKS_PER_GROUP,
+) -> DataFrame:
     """Per file: ``physical_lines``, ``lines_less_header``, ``blank_lines``,
     ``header_lines`` (line 1 and its later copies) and ``records``, the
     number of CSV records once quoted line breaks join lines."""
     headers = file_headers(lines)
-    annotated = annotate_lines(lines, headers, lines_per_chunk)
+    annotated = annotate_lines(lines, headers, lines_per_chunk, chunks_per_group)
     body = annotated.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.count_if(F.col("clean") == F.lit("")).alias("_blank"),
@@ -141,20 +145,26 @@ def file_line_summary(spark: SparkSession, folder: str) -> DataFrame:
 # --- records -----------------------------------------------------------------
 
 def yearly_records_of(
-    lines: DataFrame, files: DataFrame, lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK
+    lines: DataFrame,
+    files: DataFrame,
+    lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK,
+    chunks_per_group: int = DEFAULT_CHUNKS_PER_GROUP,
 ) -> DataFrame:
     """Every CSV record of the pending files as a treatment record, fields
     matched by header name."""
-    return parsed_records(lines, files, lines_per_chunk).select(*RECORD_COLUMNS)
+    return parsed_records(lines, files, lines_per_chunk, chunks_per_group).select(*RECORD_COLUMNS)
 
 
 def well_formed_records_of(
-    lines: DataFrame, files: DataFrame, lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK
+    lines: DataFrame,
+    files: DataFrame,
+    lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK,
+    chunks_per_group: int = DEFAULT_CHUNKS_PER_GROUP,
 ) -> DataFrame:
     """The records whose field count equals their header's. The count is a
     column of its own, so the result is the same whichever columns a reader
     keeps."""
-    parsed = parsed_records(lines, files, lines_per_chunk)
+    parsed = parsed_records(lines, files, lines_per_chunk, chunks_per_group)
     return parsed.where(F.col("n_fields") == F.col("n_header")).select(*RECORD_COLUMNS)
 
 
@@ -164,11 +174,14 @@ def well_formed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_records_of(
-    lines: DataFrame, files: DataFrame, lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK
+    lines: DataFrame,
+    files: DataFrame,
+    lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK,
+    chunks_per_group: int = DEFAULT_CHUNKS_PER_GROUP,
 ) -> DataFrame:
     """The records whose field count differs from their header's, for review:
     ``source_file``, ``line_no``, ``n_fields``, ``n_header`` and ``record``."""
-    parsed = parsed_records(lines, files, lines_per_chunk)
+    parsed = parsed_records(lines, files, lines_per_chunk, chunks_per_group)
     return parsed.where(F.col("n_fields") != F.col("n_header")).select(
         "source_file", "line_no", "n_fields", "n_header", "record"
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ashgrove.functions.csv_dialect import clean_line, csv_fields, field_tokens, unquote
-from ashgrove.operators.line_records import annotate_lines, records_from_lines
+from ashgrove.operators.line_records import DEFAULT_CHUNKS_PER_GROUP, annotate_lines, records_from_lines
 from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK
 from ashgrove.sources.tables import FIELD_NAMES
 
@@ -49,12 +49,13 @@ def parsed_records(
     lines: DataFrame,
     list_files: DataFrame,
     lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK,
+    chunks_per_group: int = DEFAULT_CHUNKS_PER_GROUP,
 ) -> DataFrame:
     """Every record of every file in ``lines``: the record columns plus
     ``n_fields``, ``n_header`` and ``record`` (the record's clean lines joined
     by a line feed)."""
     layout = header_layout(lines, list_files)
-    records = records_from_lines(annotate_lines(lines, layout, lines_per_chunk))
+    records = records_from_lines(annotate_lines(lines, layout, lines_per_chunk, chunks_per_group))
     records = records.withColumn("_tokens", field_tokens(F.col("text")))
 
     def field(name: str) -> F.Column:

@@ -108,7 +108,7 @@ def test_parsed_fields_match_sequential_reader(spark, lines_per_chunk):
     listed = spark.createDataFrame(
         [(name, 2016, None) for name in list(files)[:-2]], "file_name string, list_year int, received_at timestamp"
     )
-    got = parsed_records(lines, listed, lines_per_chunk).collect()
+    got = parsed_records(lines, listed, lines_per_chunk, chunks_per_group=2).collect()
     want = {(f, ln): fields for f, ln, fields, _ in expected_records(files)}
     assert len(got) == len(want)
     for row in got:
@@ -142,7 +142,7 @@ def test_well_formed_and_malformed_split_every_record(spark):
 def test_file_line_summary_counts(spark):
     files = _made_up_files(9)
     lines = _lines_df(spark, files)
-    got = {r.source_file: r for r in file_line_summary_of(lines, 3).collect()}
+    got = {r.source_file: r for r in file_line_summary_of(lines, 3, chunks_per_group=2).collect()}
     records = expected_records(files)
     assert set(got) == set(files)
     for name, raw in files.items():
