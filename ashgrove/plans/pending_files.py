@@ -198,6 +198,7 @@ def load_pending(
     files: DataFrame,
     table: str,
     lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK,
+    chunks_per_group: int = DEFAULT_CHUNKS_PER_GROUP,
 ) -> DataFrame:
     """Append the records of every file in ``lines`` that ``table`` does not
     hold yet, partitioned by list year, and return the table.
@@ -211,7 +212,7 @@ def load_pending(
     loaded = _loaded_files(spark, table)
     if loaded is not None:
         pending = join_bounded(lines, loaded, ["source_file"], "left_anti")
-    records = yearly_records_of(pending, files, lines_per_chunk)
+    records = yearly_records_of(pending, files, lines_per_chunk, chunks_per_group)
     records.write.mode("append").partitionBy("list_year").parquet(table)
     return yearly_table(spark, table)
 
@@ -232,6 +233,7 @@ def records_from_files(
     files: DataFrame | None = None,
     well_formed_only: bool = False,
     lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK,
+    chunks_per_group: int = DEFAULT_CHUNKS_PER_GROUP,
 ) -> DataFrame:
     """Treatment records straight from delivered CSV files in storage, fields
     matched by header name. ``files`` lists the files' list years (as in
@@ -241,7 +243,7 @@ def records_from_files(
     lines = delivered_lines(spark, *paths)
     listing = files if files is not None else spark.createDataFrame([], LISTING_SCHEMA)
     parse = well_formed_records_of if well_formed_only else yearly_records_of
-    return parse(lines, listing, lines_per_chunk)
+    return parse(lines, listing, lines_per_chunk, chunks_per_group)
 
 
 def _loaded_files(spark: SparkSession, table: str) -> DataFrame | None:
