@@ -14,8 +14,6 @@ scan (see :mod:`ashgrove.operators.line_records`).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +25,7 @@ from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK, attach_per_file
 from ashgrove.sources.delivered import delivered_lines
 from ashgrove.sources.pending import RECORD_COLUMNS, file_headers, parsed_records
 from ashgrove.sources.tables import FIELD_NAMES, STANDARD_HEADER, injection_lines, list_files
-from ashgrove.workspace import stable_dir
+from ashgrove.workspace import location_key, stable_dir
 
 # Schema of the yearly records table the loader writes.
 RECORD_SCHEMA = StructType(
@@ -259,5 +257,5 @@ def yearly_list_ingest(spark: SparkSession, folder: str, table: str | None = Non
     table and return its rows. Without ``table``, the table lives in the
     session's shared folder, at a place fixed by the dataset folder, so a
     rerun finds what an earlier run loaded."""
-    target = table or stable_dir(spark, "yearly_records", os.path.abspath(folder))
+    target = table or stable_dir(spark, "yearly_records", location_key(folder))
     return load_pending(spark, injection_lines(spark, folder), list_files(spark, folder), target)

@@ -30,7 +30,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from ashgrove.operators.keyed import keyed
 from ashgrove.plans.parks import PARK
 from ashgrove.sources.tables import INJECTIONS, table_path
-from ashgrove.workspace import stable_dir
+from ashgrove.workspace import location_key, stable_dir
 
 YEAR = "list_year"
 COUNTS_SCHEMA = StructType(
@@ -160,7 +160,7 @@ def park_counts_incremental(spark: SparkSession, folder: str) -> DataFrame:
     shared folder at a place fixed by the source, so each call resumes where
     the previous one stopped."""
     source = table_path(folder, INJECTIONS)
-    home = stable_dir(spark, "park_counts_incremental", os.path.abspath(source))
+    home = stable_dir(spark, "park_counts_incremental", location_key(source))
     query = start_park_counts(arriving_records(spark, source), f"{home}/counts", f"{home}/checkpoint")
     query.awaitTermination()
     compact_park_counts(spark, f"{home}/counts")

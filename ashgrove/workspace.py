@@ -11,6 +11,7 @@ path that other nodes cannot see.
 from __future__ import annotations
 
 import hashlib
+import os
 import tempfile
 import uuid
 
@@ -51,6 +52,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
 STATE_VERSION = "2"
 
 
+def location_key(path: str) -> str:
+    """A path as a key for :func:`stable_dir`: URIs as given, local paths
+    made absolute so the working directory does not change the key."""
+    return path if "://" in path else os.path.abspath(path)
+
+
 def stable_dir(spark: SparkSession, job: str, *keys: str) -> str:
     """The same folder every time ``job`` runs on the same inputs with the
     same state version, so that a rerun finds the checkpoint or table an
