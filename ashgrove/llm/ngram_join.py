@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ashgrove.llm.components import connected_components
+from ashgrove.llm.joins import join_few
 from ashgrove.llm.polynomial import PartHashes, mixed
 from ashgrove.sources.tables import read_table
 from ashgrove.workspace import run_dir
@@ -49,8 +50,6 @@ MAX_FREQUENT = 1 << 17
 _COUNTED_TOGETHER = 6_000_000
 _FREQUENT_FROM = 3
 FRAGMENTS = 8
-# Sets up to which their ids are broadcast to find their documents.
-_BROADCAST_IDS = 1_000_000
 _SLICE_BYTES = 4_000_000
 
 _BLANK = np.zeros(256, dtype=bool)
@@ -196,9 +195,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return flat.select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct()
 
     keys = shared.select(F.col("set.key").alias("key")).distinct()
-    wanted = stored(sets.join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "wanted")
-    wanted = F.broadcast(wanted) if wanted.count() <= _BROADCAST_IDS else wanted
-    fragments = stored(_fragments(docs.select("doc_id", "text").join(wanted, "doc_id")), "fragments")
+    wanted = sets.join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    fragments = stored(_fragments(join_few(docs.select("doc_id", "text"), wanted, "inner")), "fragments")
 
     first = stored(overlaps(as_pairs(shared.where("set.key != pivot.key"), "pivot", "set"), fragments), "first")
     links = first.where("linked").select("a", "b")
