@@ -171,7 +171,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         rows.write.parquet(f"{home}/{name}")
         return spark.read.parquet(f"{home}/{name}")
 
-    sampled = stored(sampled_parts(docs), "sampled")
+    sampled = sampled_parts(docs)  # read twice: sampling again costs less than keeping every part
     shared = sampled.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("gram")
     parts = stored(sampled.join(shared, "gram"), "parts")
 
