@@ -47,7 +47,7 @@ LENGTH = 100
 _GRAM = 20
 _RUN = 8
 _PLACE_BITS = 26  # of a position in a slice of text
-_SLICE_BYTES = 4_000_000
+_SLICE_BYTES = 1_000_000
 
 
 def _slices(docs: pd.DataFrame, *columns: str) -> Iterator[tuple[np.ndarray, np.ndarray, list[tuple]]]:
