@@ -47,10 +47,10 @@ MIN_PERCENT = 80  # of the union, that the intersection must reach
 # N-grams that come last in the global order, at most.
 MAX_FREQUENT = 1 << 17
 # N-grams a task counts together, and how many documents of them make one frequent.
-_COUNTED_TOGETHER = 6_000_000
+_COUNTED_TOGETHER = 4_000_000
 _FREQUENT_FROM = 3
 FRAGMENTS = 8
-_SLICE_BYTES = 4_000_000
+_SLICE_BYTES = 1_000_000
 
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
