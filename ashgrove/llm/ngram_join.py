@@ -157,9 +157,19 @@ def _fragments(docs: DataFrame) -> DataFrame:
     return renamed.mapInPandas(run, "key bigint, fragment int, grams array<bigint>")
 
 
-def overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """``a``, ``b``, ``n_a``, ``n_b`` of ``pairs`` with ``distance``, the Jaccard
-    distance from overlaps summed over fragments."""
+def overlaps(pairs: DataFrame, sets: DataFrame, docs: DataFrame, home: str) -> DataFrame:
+    """``a``, ``b`` of ``pairs`` with ``distance``, the Jaccard distance from
+    overlaps summed over fragments, and whether they are ``linked``.
+
+    One document of each set in a pair is read again; no other set is cut up.
+    """
+    spark = docs.sparkSession
+    pairs.write.parquet(f"{home}/pairs")
+    pairs = spark.read.parquet(f"{home}/pairs")
+    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    wanted = sets.select("key", "doc_id").join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    _fragments(join_few(docs.select("doc_id", "text"), wanted, "inner")).write.parquet(f"{home}/fragments")
+    fragments = spark.read.parquet(f"{home}/fragments")
     left = fragments.select(F.col("key").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     right = fragments.select(F.col("key").alias("b"), "fragment", F.col("grams").alias("grams_b"))
     partial = pairs.join(left, "a").join(right, ["b", "fragment"])
@@ -194,11 +204,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         flat = rows.where(near_size(a, b)).select(F.least(a, b).alias("x"), F.greatest(a, b).alias("y"))
         return flat.select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct()
 
-    keys = shared.select(F.col("set.key").alias("key")).distinct()
-    wanted = sets.join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    fragments = stored(_fragments(join_few(docs.select("doc_id", "text"), wanted, "inner")), "fragments")
-
-    first = stored(overlaps(as_pairs(shared.where("set.key != pivot.key"), "pivot", "set"), fragments), "first")
+    first = stored(overlaps(as_pairs(shared.where("set.key != pivot.key"), "pivot", "set"), sets, docs, f"{home}/first-pairs"), "first")
     links = first.where("linked").select("a", "b")
     groups = stored(connected_components(links, f"{home}/components-1"), "groups")
 
@@ -212,7 +218,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = placed.where("not linked").select("gram", F.col("set").alias("other"), F.col("d").alias("other_d"), F.col("component").alias("other_component"))
     far = F.coalesce(F.abs(F.col("d") - F.col("other_d")) > 1 - MIN_PERCENT / 100 + 1e-9, F.lit(False))
     more = rest.join(placed, "gram").where((F.col("component") != F.col("other_component")) & ~far & near_size("set", "other"))
-    second = overlaps(as_pairs(more, "set", "other").join(first, ["a", "b"], "left_anti"), fragments)
+    more = as_pairs(more, "set", "other").join(first, ["a", "b"], "left_anti")
+    second = overlaps(more, sets, docs, f"{home}/second-pairs")
     links = stored(links.unionByName(second.where("linked").select("a", "b")), "links")
 
     groups = connected_components(links, f"{home}/components-2").withColumnRenamed("node", "key")
