@@ -192,10 +192,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     sets = stored(indexed_sets(docs, frequent_grams(docs)), "sets")
     # Copies of a set repeat its rows; they fall together in the aggregates.
-    index = sets.where("n > 0").select(F.explode("prefix").alias("gram"), F.struct("key", "n").alias("set"))
-    pivots = index.groupBy("gram").agg(F.min("set").alias("pivot"), F.max("set").alias("last")).where("pivot.key != last.key")
-    shared = index.join(pivots.select("gram", "pivot"), "gram").select("gram", "pivot", "set").distinct()
-    shared = stored(shared, "shared")
+    index = sets.where("n > 0").select(F.explode("prefix").alias("gram"), "key", F.col("n").cast("int").alias("n"))
+    ends = index.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
+    shared = index.join(ends.select("gram"), "gram").distinct()
+    shared = stored(shared.select("gram", F.struct("key", "n").alias("set")), "shared")
+    pivots = shared.groupBy("gram").agg(F.min("set").alias("pivot"))
+    shared = shared.join(pivots, "gram")
 
     def near_size(a: str, b: str):
         return (100 * F.least(f"{a}.n", f"{b}.n") >= MIN_PERCENT * F.greatest(f"{a}.n", f"{b}.n"))
