@@ -14,7 +14,8 @@ scan (see :mod:`ashgrove.operators.line_records`).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -24,6 +25,7 @@ from ashgrove.operators.line_records import DEFAULT_CHUNKS_PER_GROUP, annotate_l
 from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK, attach_per_file, join_bounded
 from ashgrove.sources.delivered import delivered_lines
 from ashgrove.sources.pending import RECORD_COLUMNS, file_headers, parsed_records
+from ashgrove.sources.published import read_if_there
 from ashgrove.sources.tables import FIELD_NAMES, STANDARD_HEADER, injection_lines, list_files
 from ashgrove.workspace import location_key, stable_dir
 
@@ -201,24 +203,36 @@ def load_pending(
     """Append the records of every file in ``lines`` that ``table`` does not
     hold yet, partitioned by list year, and return the table.
 
-    One run is one write job, which Spark commits whole or not at all, so a
-    run stopped part way adds nothing and the next run loads those files
-    again; a file already in the table is skipped. A file holding only its
-    header adds no rows.
+    Each load writes a folder of its own. Its files enter the table's ledger
+    last, in one small file; only loads in the ledger are read, so a run stopped
+    part way adds nothing and the next run loads those files again. A file
+    holding only its header adds no rows.
     """
     pending = lines
-    loaded = _loaded_files(spark, table)
-    if loaded is not None:
-        pending = join_bounded(lines, loaded, ["source_file"], "left_anti")
+    ledger = read_if_there(spark, f"{table}/ledger", LEDGER_SCHEMA)
+    if ledger is not None:
+        pending = join_bounded(lines, ledger.select("source_file").distinct(), ["source_file"], "left_anti")
+    load_id = f"load-{uuid.uuid4().hex}"
     records = yearly_records_of(pending, files, lines_per_chunk, chunks_per_group)
-    records.write.mode("append").partitionBy("list_year").parquet(table)
+    records.write.partitionBy("list_year").parquet(f"{table}/records/load_id={load_id}")
+    taken = pending.select("source_file").distinct().withColumn("load_id", F.lit(load_id))
+    taken.coalesce(1).write.mode("append").parquet(f"{table}/ledger")
     return yearly_table(spark, table)
 
 
+# The files each finished load has read.
+LEDGER_SCHEMA = "source_file string, load_id string"
+
+
 def yearly_table(spark: SparkSession, table: str) -> DataFrame:
     """The yearly records table, columns in record order; a filter on
-    ``list_year`` reads only that year's partition."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(table).select(*RECORD_COLUMNS)
+    ``list_year`` reads only that year's partitions."""
+    finished = read_if_there(spark, f"{table}/ledger", LEDGER_SCHEMA)
+    if finished is None:
+        return spark.createDataFrame([], RECORD_SCHEMA).select(*RECORD_COLUMNS)
+    schema = StructType([*RECORD_SCHEMA.fields, StructField("load_id", StringType())])
+    records = spark.read.schema(schema).parquet(f"{table}/records")
+    return records.join(finished.select("load_id").distinct(), "load_id", "left_semi").select(*RECORD_COLUMNS)
 
 
 # Schema of a file listing: the list year of every delivered file.
@@ -244,14 +258,6 @@ def records_from_files(
     return parse(lines, listing, lines_per_chunk, chunks_per_group)
 
 
-def _loaded_files(spark: SparkSession, table: str) -> DataFrame | None:
-    """The files ``table`` already holds, or None when there is no table yet."""
-    try:
-        return spark.read.schema(RECORD_SCHEMA).parquet(table).select("source_file").distinct()
-    except AnalysisException:
-        return None
-
-
 def yearly_list_ingest(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Load the pending files of a dataset folder into the yearly records
     table and return its rows. Without ``table``, the table lives in the

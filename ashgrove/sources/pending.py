@@ -70,7 +70,7 @@ def parsed_records(
         "line_no",
         F.col("list_year").cast("int").alias("list_year"),
         *values,
-        F.when(tree_id.rlike(r"^[0-9]+$"), tree_id.try_cast("bigint")).alias("tree_id"),
+        F.when(tree_id.rlike(r"\A[0-9]+\z"), tree_id.try_cast("bigint")).alias("tree_id"),
         F.size("_tokens").alias("n_fields"),
         "n_header",
         F.col("text").alias("record"),

@@ -21,12 +21,20 @@ from pyspark.sql.streaming import StreamingQuery
 from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK
 from ashgrove.plans.pending_files import load_pending
 from ashgrove.sources.delivered import number_lines, raw_lines
+from ashgrove.streaming.park_counts import ANY_AGE
 
 
-def arriving_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the lines of CSV files landing in ``landing``, with the
-    file details that numbering needs."""
-    reader = spark.readStream.option("lineSep", "\n").option("pathGlobFilter", "*.csv")
+# Names of the files to load, in any case, compressed or not.
+DELIVERED_FILES = "*.[cC][sS][vV]{,.gz}"
+
+
+def arriving_lines(
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, pattern: str = DELIVERED_FILES
+) -> DataFrame:
+    """A stream of the lines of the files landing in ``landing`` whose names match
+    ``pattern``, with the file details that numbering needs. Files count however
+    old they are."""
+    reader = spark.readStream.option("lineSep", "\n").option("pathGlobFilter", pattern).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return raw_lines(reader.text(landing))
@@ -42,6 +50,7 @@ def start_loading(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK,
+    pattern: str = DELIVERED_FILES,
 ) -> StreamingQuery:
     """Start loading the files that land in ``landing`` into ``table``.
 
@@ -55,7 +64,7 @@ def start_loading(
         load_pending(spark, number_lines(batch), listing, table, lines_per_chunk)
 
     writer = (
-        arriving_lines(spark, landing, max_files_per_trigger)
+        arriving_lines(spark, landing, max_files_per_trigger, pattern)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(load_batch)
     )

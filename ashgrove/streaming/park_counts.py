@@ -13,15 +13,15 @@ records which files each batch read and the counts so far, so a restart
 resumes at the first unfinished batch without losing or counting a row twice.
 The current count of a key is the one written by the latest batch that
 touched it. :func:`compact_park_counts` folds all batches so far into a
-snapshot under ``snapshots/upto=<id>``; later reads take that snapshot and
-only the batches after it.
+snapshot under ``snapshots``, valid once it is whole; later reads take that
+snapshot and only the batches after it.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,10 +29,13 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from ashgrove.operators.keyed import keyed
 from ashgrove.plans.parks import PARK
+from ashgrove.sources.published import latest, publish, read_if_there
 from ashgrove.sources.tables import INJECTIONS, table_path
 from ashgrove.workspace import location_key, stable_dir
 
 YEAR = "list_year"
+# By default Spark skips files a week older than the newest; deliveries may be older.
+ANY_AGE = "36500d"
 COUNTS_SCHEMA = StructType(
     [StructField(YEAR, IntegerType()), StructField(PARK, StringType()), StructField("n", LongType())]
 )
@@ -45,7 +48,7 @@ def arriving_records(spark: SparkSession, source: str, max_files_per_trigger: in
     then read as the only file of its folder that has its name.
     """
     files = spark.read.parquet(source)
-    reader = spark.readStream.schema(files.schema)
+    reader = spark.readStream.schema(files.schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     listed = [f.rstrip("/") for f in files.inputFiles()]
@@ -91,67 +94,41 @@ def start_park_counts(
     return writer.start()
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _counts_after(spark: SparkSession, table: str) -> tuple[DataFrame | None, int, int]:
+    """The newest snapshot with the batches after it, as ``list_year``, ``park``,
+    ``n`` and ``batch_id``; the snapshot's last batch and the last one of all."""
+    snapshot, upto = latest(spark, f"{table}/snapshots")
+    parts = [] if snapshot is None else [snapshot.select(YEAR, PARK, "n", F.lit(upto).cast("bigint").alias("batch_id"))]
+    batches = read_if_there(spark, f"{table}/batches")
+    last = upto
+    if batches is not None:
+        batches = batches.select(YEAR, PARK, "n", F.col("batch_id").cast("bigint").alias("batch_id"))
+        newest = batches.agg(F.max("batch_id")).first()[0]
+        last = max(upto, -1 if newest is None else newest)
+        parts.append(batches.where((F.col("batch_id") > upto) & (F.col("batch_id") <= last)))
+    return (reduce(DataFrame.unionByName, parts) if parts else None), upto, last
 
 
-def _latest(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
-    """The batches written so far and the id of the last one (-1 if none),
-    both from one listing of the folder."""
-    batches = _read(spark, f"{table}/batches")
-    if batches is None:
-        return None, -1
-    last = batches.agg(F.max("batch_id")).first()[0]
-    return batches, -1 if last is None else int(last)
+def _folded(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy(YEAR, PARK).agg(F.max_by("n", "batch_id").alias("n"))
+    return newest.select(F.col(YEAR).cast("int"), PARK, F.col("n").cast("bigint"))
 
 
 def current_park_counts(spark: SparkSession, table: str) -> DataFrame:
     """The latest count of every (list_year, park) in ``table``; no rows
     before the first batch has been written."""
-    snapshots = _read(spark, f"{table}/snapshots")
-    upto = -1
-    parts = []
-    if snapshots is not None:
-        newest = snapshots.agg(F.max("upto")).first()[0]
-        if newest is not None:
-            upto = int(newest)
-            parts.append(
-                snapshots.where(F.col("upto") == upto).select(YEAR, PARK, "n", F.col("upto").alias("batch_id"))
-            )
-    batches = _read(spark, f"{table}/batches")
-    if batches is not None:
-        parts.append(batches.where(F.col("batch_id") > upto).select(YEAR, PARK, "n", "batch_id"))
-    if not parts:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    latest = rows.groupBy(YEAR, PARK).agg(F.max_by("n", "batch_id").alias("n"))
-    return latest.select(F.col(YEAR).cast("int"), PARK, F.col("n").cast("bigint"))
+    rows, _, _ = _counts_after(spark, table)
+    return spark.createDataFrame([], COUNTS_SCHEMA) if rows is None else _folded(rows)
 
 
 def compact_park_counts(spark: SparkSession, table: str) -> None:
-    """Write the current counts as a snapshot up to the last batch written,
-    so later reads skip the batches before it. A snapshot that exists is left
-    as it is; batches a running stream adds meanwhile carry later ids and
+    """Publish the current counts as a snapshot up to the last batch written, so
+    later reads skip the batches before it. A snapshot whose writing was stopped
+    is never read; batches a running stream adds meanwhile carry later ids and
     stay visible."""
-    batches, last = _latest(spark, table)
-    if batches is None or last < 0:
-        return
-    snapshot = f"{table}/snapshots/upto={last}"
-    current = _read(spark, f"{table}/snapshots")
-    if current is not None and current.where(F.col("upto") == last).limit(1).count() > 0:
-        return
-    parts = [batches.where(F.col("batch_id") <= last).select(YEAR, PARK, "n", "batch_id")]
-    if current is not None:
-        newest = current.where(F.col("upto") < last).agg(F.max("upto")).first()[0]
-        if newest is not None:
-            base = current.where(F.col("upto") == newest).select(YEAR, PARK, "n", F.col("upto").alias("batch_id"))
-            parts = [base, parts[0].where(F.col("batch_id") > newest)]
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    folded = rows.groupBy(YEAR, PARK).agg(F.max_by("n", "batch_id").alias("n"))
-    folded.write.mode("append").parquet(snapshot)
+    rows, upto, last = _counts_after(spark, table)
+    if last > upto:
+        publish(_folded(rows), f"{table}/snapshots", last)
 
 
 def park_counts_incremental(spark: SparkSession, folder: str) -> DataFrame:

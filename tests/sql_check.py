@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("injections", "injection_lines", "list_files")
+TABLES = ("injections", "injection_lines", "list_files", "doses", "product_lots")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

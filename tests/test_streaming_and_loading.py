@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import time
 
 from pyspark.sql import functions as F
 
@@ -67,7 +68,36 @@ def test_loader_adds_each_file_once(spark, small, scratch):
     expected = pending_files.yearly_records_of(lines, files)
     assert _as_set(once) == _as_set(expected)
     assert _as_set(again) == _as_set(expected)
-    assert set(os.listdir(table)) >= {"list_year=2023", "list_year=2024"}
+    years = {year for load in os.listdir(f"{table}/records") for year in os.listdir(f"{table}/records/{load}")}
+    assert years >= {"list_year=2023", "list_year=2024"}
+
+
+def test_a_load_that_stopped_part_way_adds_nothing(spark, small, scratch):
+    table = os.path.join(scratch, "yearly")
+    lines, files = injection_lines(spark, small), list_files(spark, small)
+    # What a stopped load leaves: some record files and no ledger entry.
+    part = pending_files.yearly_records_of(lines, files).limit(100)
+    part.write.partitionBy("list_year").parquet(f"{table}/records/load_id=load-stopped")
+    assert pending_files.yearly_table(spark, table).count() == 0
+    loaded = pending_files.load_pending(spark, lines, files, table)
+    assert loaded.count() == pending_files.yearly_records_of(lines, files).count()
+
+
+def test_counts_include_files_older_than_a_week(spark, scratch):
+    source = os.path.join(scratch, "landing")
+    rows = [("A", 0), ("B", 30), ("C", 1)]
+    for park, days in rows:
+        before = set(os.listdir(source)) if os.path.isdir(source) else set()
+        spark.createDataFrame([(2016, park)], "list_year int, park string").coalesce(1).write.mode("append").parquet(source)
+        for name in set(os.listdir(source)) - before:
+            then = time.time() - days * 86400
+            os.utime(os.path.join(source, name), (then, then))
+        query = park_counts.start_park_counts(
+            park_counts.arriving_records(spark, source), f"{scratch}/counts", f"{scratch}/checkpoint"
+        )
+        query.awaitTermination()
+    got = {r.park: r.n for r in park_counts.current_park_counts(spark, f"{scratch}/counts").collect()}
+    assert got == {"A": 1, "B": 1, "C": 1}
 
 
 def test_header_only_file_adds_nothing(spark, scratch):
