@@ -22,7 +22,7 @@ number, are broadcast, and all others are ordered by their hash.
 
 Documents without words have no n-grams and link with nothing; with fewer than
 five words, the whole sequence is the only n-gram. A null text has no words.
-Rows that share a ``doc_id`` are separate texts with one id.
+``doc_id`` names a document: a row repeated with its id counts as one document.
 """
 
 from __future__ import annotations
@@ -153,21 +153,19 @@ def _fragments(docs: DataFrame) -> DataFrame:
                 parts = [(k, f, p) for k, s in zip(keys, sets) for f, p in enumerate(np.split(s, np.searchsorted(s, cuts))) if len(p)]
                 yield pd.DataFrame(parts, columns=["key", "fragment", "grams"])
 
-    renamed = docs.select(F.col("key").alias("doc_id"), "text")
-    return renamed.mapInPandas(run, "key bigint, fragment int, grams array<bigint>")
+    return docs.mapInPandas(run, "key bigint, fragment int, grams array<bigint>")
 
 
-def overlaps(pairs: DataFrame, sets: DataFrame, docs: DataFrame, home: str) -> DataFrame:
+def overlaps(pairs: DataFrame, docs: DataFrame, home: str) -> DataFrame:
     """``a``, ``b`` of ``pairs`` with ``distance``, the Jaccard distance from
     overlaps summed over fragments, and whether they are ``linked``.
 
-    One document of each set in a pair is read again; no other set is cut up.
+    Only the documents in a pair are read again and cut up.
     """
     spark = docs.sparkSession
     pairs.write.parquet(f"{home}/pairs")
     pairs = spark.read.parquet(f"{home}/pairs")
-    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    wanted = sets.select("key", "doc_id").join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     _fragments(join_few(docs.select("doc_id", "text"), wanted, "inner")).write.parquet(f"{home}/fragments")
     fragments = spark.read.parquet(f"{home}/fragments")
     left = fragments.select(F.col("key").alias("a"), "fragment", F.col("grams").alias("grams_a"))
@@ -191,10 +189,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{home}/{name}")
 
     sets = stored(indexed_sets(docs, frequent_grams(docs)), "sets")
-    # Copies of a set repeat its rows; they fall together in the aggregates.
-    index = sets.where("n > 0").select(F.explode("prefix").alias("gram"), "key", F.col("n").cast("int").alias("n"))
-    ends = index.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
-    shared = index.join(ends.select("gram"), "gram").distinct()
+    # Each set is known by its first document; later copies of it stay out of the index.
+    firsts = sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
+    copies = sets.join(firsts, "key").where("doc_id != first").select("doc_id").distinct()
+    index = join_few(sets.where("n > 0"), copies, "left_anti").select(
+        F.explode("prefix").alias("gram"), F.col("doc_id").alias("key"), F.col("n").cast("int").alias("n")
+    )
+    recurring = index.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("gram")
+    shared = index.join(recurring, "gram").distinct()
     shared = stored(shared.select("gram", F.struct("key", "n").alias("set")), "shared")
     pivots = shared.groupBy("gram").agg(F.min("set").alias("pivot"))
     shared = shared.join(pivots, "gram")
@@ -206,7 +208,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         flat = rows.where(near_size(a, b)).select(F.least(a, b).alias("x"), F.greatest(a, b).alias("y"))
         return flat.select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct()
 
-    first = stored(overlaps(as_pairs(shared.where("set.key != pivot.key"), "pivot", "set"), sets, docs, f"{home}/first-pairs"), "first")
+    first = stored(overlaps(as_pairs(shared.where("set.key != pivot.key"), "pivot", "set"), docs, f"{home}/first-pairs"), "first")
     links = first.where("linked").select("a", "b")
     groups = stored(connected_components(links, f"{home}/components-1"), "groups")
 
@@ -221,16 +223,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     far = F.coalesce(F.abs(F.col("d") - F.col("other_d")) > 1 - MIN_PERCENT / 100 + 1e-9, F.lit(False))
     more = rest.join(placed, "gram").where((F.col("component") != F.col("other_component")) & ~far & near_size("set", "other"))
     more = as_pairs(more, "set", "other").join(first, ["a", "b"], "left_anti")
-    second = overlaps(more, sets, docs, f"{home}/second-pairs")
+    second = overlaps(more, docs, f"{home}/second-pairs")
     links = stored(links.unionByName(second.where("linked").select("a", "b")), "links")
 
-    groups = connected_components(links, f"{home}/components-2").withColumnRenamed("node", "key")
-    named = sets.select("doc_id", "n", "key").join(groups, "key", "left")
-    # Sets without n-grams link with nothing, not even each other.
-    named = named.select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component", "key")).alias("component"))
-    smallest = named.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(smallest, "component", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+    # A component's smallest set is known by its smallest document.
+    groups = connected_components(links, f"{home}/components-2").withColumnRenamed("node", "first")
+    named = sets.join(firsts, "key", "left").join(groups, "first", "left")
+    return named.select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id")
     )
 
 

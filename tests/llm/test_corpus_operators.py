@@ -139,7 +139,7 @@ def test_quality_measures_and_boilerplate(spark):
     assert quality_rules._measure("a b c\n\na b c\n$# a b c")[:5] == (10, 11, 2, 1, 9)
     rng = random.Random(2)
     body = lambda n: " ".join("".join(rng.choices("abcdefgh", k=8)) for _ in range(n))
-    notice = " ".join(f"notice{i}x" for i in "abcdefghijklmnopqrstuvwxyzabcdefghijklmnopqrstuvwxyz")
+    notice = body(52)
     copy = f"{body(60)}\n{body(60)}"
     rows = [(i, f"{notice}\n{body(60)}", "h") for i in range(20)] + [(i, copy, "h") for i in range(20, 60)]
     rows += [(60, f"{notice}\n{body(3)}", "h"), (61, None, "h"), (62, "too short", None)]
