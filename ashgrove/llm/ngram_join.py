@@ -14,7 +14,9 @@ How it works, on sets rather than documents (equal sets are one):
    n-gram, unless both are connected by now or their distances from the pivot
    differ by more than 0.2: Jaccard distance is a metric, so they cannot link.
 4. To compare, the global order is cut into fragments. Overlaps are counted for
-   each fragment on its own and summed for each pair.
+   each fragment on its own and summed for each pair. After the first fragments,
+   pairs that can no longer reach the similarity are given up; their distance
+   is then known within bounds, which step 3 uses.
 
 The order matters for speed only. N-grams count as frequent when many documents
 of a task's share of the corpus hold them; the most frequent ones, up to a fixed
@@ -32,7 +34,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ashgrove.llm.components import connected_components
@@ -50,6 +52,8 @@ MAX_FREQUENT = 1 << 17
 _COUNTED_TOGETHER = 4_000_000
 _FREQUENT_FROM = 3
 FRAGMENTS = 8
+# Fragments counted for every pair. Three of eight tell most unlike sets apart.
+FIRST_FRAGMENTS = 3
 _SLICE_BYTES = 1_000_000
 
 _BLANK = np.zeros(256, dtype=bool)
@@ -143,39 +147,76 @@ def indexed_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, n bigint, key bigint, prefix array<bigint>")
 
 
-def _fragments(docs: DataFrame) -> DataFrame:
-    """``key``, ``fragment``, ``grams``: each set cut along the global order."""
+def _fragments(docs: DataFrame, fragments: range) -> DataFrame:
+    """``key``, ``fragment``, ``grams``: these parts of each set, cut along the
+    global order; a part may be empty."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cuts = np.linspace(-(2.0**63), 2.0**63, FRAGMENTS + 1)[1:-1].astype(np.int64)
         for docs in batches:
             for keys, sets in _slices(docs):
-                parts = [(k, f, p) for k, s in zip(keys, sets) for f, p in enumerate(np.split(s, np.searchsorted(s, cuts))) if len(p)]
-                yield pd.DataFrame(parts, columns=["key", "fragment", "grams"])
+                parts = [(k, f, np.split(s, np.searchsorted(s, cuts))) for k, s in zip(keys, sets) for f in fragments]
+                yield pd.DataFrame([(k, f, p[f]) for k, f, p in parts], columns=["key", "fragment", "grams"])
 
-    return docs.mapInPandas(run, "key bigint, fragment int, grams array<bigint>")
+    return docs.select("doc_id", "text").mapInPandas(run, "key bigint, fragment int, grams array<bigint>")
+
+
+def _common(pairs: DataFrame, texts: DataFrame, fragments: range) -> DataFrame:
+    """``a``, ``b`` with ``common``, ``seen_a`` and ``seen_b``: the n-grams in these
+    fragments that both sets, the first and the second hold."""
+
+    def cut(side: str) -> DataFrame:
+        parts = _fragments(join_few(texts, pairs.select(F.col(side).alias("doc_id")).distinct(), "inner"), fragments)
+        return parts.select(F.col("key").alias(side), "fragment", F.col("grams").alias(f"grams_{side}"))
+
+    # The second set of a pair goes to the first one, so n-grams are shuffled once.
+    met = join_few(cut("b"), pairs.select("a", "b"), "inner", on="b").join(cut("a"), ["a", "fragment"])
+    counts = {"common": F.size(F.array_intersect("grams_a", "grams_b")), "seen_a": F.size("grams_a"), "seen_b": F.size("grams_b")}
+    partial = met.select("a", "b", "fragment", *[n.alias(name) for name, n in counts.items()])
+    # A repeated row gives the same partial counts again.
+    partial = partial.groupBy("a", "b", "fragment").agg(*[F.max(name).alias(name) for name in counts])
+    return partial.groupBy("a", "b").agg(*[F.sum(name).alias(name) for name in counts])
 
 
 def overlaps(pairs: DataFrame, docs: DataFrame, home: str) -> DataFrame:
-    """``a``, ``b`` of ``pairs`` with ``distance``, the Jaccard distance from
-    overlaps summed over fragments, and whether they are ``linked``.
+    """``a``, ``b`` of ``pairs`` with the bounds of their Jaccard distance,
+    ``least`` and ``most``, and whether they are ``linked``.
 
-    Only the documents in a pair are read again and cut up.
+    The first fragments are counted for all pairs. The others are counted only
+    for pairs that could still link if they agreed there; for these, both bounds
+    are the distance itself.
     """
     spark = docs.sparkSession
-    pairs.write.parquet(f"{home}/pairs")
-    pairs = spark.read.parquet(f"{home}/pairs")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{home}/{name}")
+        return spark.read.parquet(f"{home}/{name}")
+
+    pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    _fragments(join_few(docs.select("doc_id", "text"), wanted, "inner")).write.parquet(f"{home}/fragments")
-    fragments = spark.read.parquet(f"{home}/fragments")
-    left = fragments.select(F.col("key").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    right = fragments.select(F.col("key").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    partial = pairs.join(left, "a").join(right, ["b", "fragment"])
-    common = partial.select("a", "b", F.size(F.array_intersect("grams_a", "grams_b")).alias("common"))
-    summed = common.groupBy("a", "b").agg(F.sum("common").alias("common"))
-    union = F.col("n_a") + F.col("n_b") - F.col("common")
-    counted = pairs.join(summed, ["a", "b"], "left").withColumn("common", F.coalesce("common", F.lit(0)))
-    return counted.select("a", "b", (1 - F.col("common") / union).alias("distance"), (100 * F.col("common") >= MIN_PERCENT * union).alias("linked"))
+    texts = stored(join_few(docs.select("doc_id", "text"), wanted, "inner"), "texts")
+    begun = pairs.join(_common(pairs, texts, range(FIRST_FRAGMENTS)), ["a", "b"])
+    most_common = F.col("common") + F.least(F.col("n_a") - F.col("seen_a"), F.col("n_b") - F.col("seen_b"))
+    begun = stored(begun.select("a", "b", "n_a", "n_b", "common", most_common.alias("most_common")), "begun")
+
+    def union(common: str) -> Column:
+        return F.col("n_a") + F.col("n_b") - F.col(common)
+
+    can_link = 100 * F.col("most_common") >= MIN_PERCENT * union("most_common")
+    rest = _common(begun.where(can_link), texts, range(FIRST_FRAGMENTS, FRAGMENTS)).select("a", "b", F.col("common").alias("more"))
+    counted = begun.join(rest, ["a", "b"], "left").withColumns(
+        {
+            "common": F.col("common") + F.coalesce("more", F.lit(0)),
+            "most_common": F.when(F.col("more").isNull(), F.col("most_common")).otherwise(F.col("common") + F.col("more")),
+        }
+    )
+    return counted.select(
+        "a",
+        "b",
+        (1 - F.col("most_common") / union("most_common")).alias("least"),
+        (1 - F.col("common") / union("common")).alias("most"),
+        (100 * F.col("most_common") >= MIN_PERCENT * union("most_common")).alias("linked"),
+    )
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -215,14 +256,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Distance from the pivot; sets of too different a size were not compared and cannot link to it.
     to_pivot = [F.least("pivot.key", "set.key").alias("a"), F.greatest("pivot.key", "set.key").alias("b")]
     placed = shared.select("gram", "set", *to_pivot).join(first, ["a", "b"], "left")
-    own = F.when(F.col("a") == F.col("b"), 0.0).otherwise(F.col("distance"))
-    placed = placed.select("gram", "set", own.alias("d"), ((F.col("a") == F.col("b")) | F.coalesce("linked", F.lit(False))).alias("linked"))
+    own = [F.when(F.col("a") == F.col("b"), 0.0).otherwise(F.col(d)).alias(d) for d in ("least", "most")]
+    placed = placed.select("gram", "set", *own, ((F.col("a") == F.col("b")) | F.coalesce("linked", F.lit(False))).alias("linked"))
     placed = placed.join(groups.withColumnRenamed("node", "key"), F.col("set.key") == F.col("key"), "left")
-    placed = placed.select("gram", "set", "d", "linked", F.coalesce("component", "set.key").alias("component"))
-    rest = placed.where("not linked").select("gram", F.col("set").alias("other"), F.col("d").alias("other_d"), F.col("component").alias("other_component"))
-    far = F.coalesce(F.abs(F.col("d") - F.col("other_d")) > 1 - MIN_PERCENT / 100 + 1e-9, F.lit(False))
-    more = rest.join(placed, "gram").where((F.col("component") != F.col("other_component")) & ~far & near_size("set", "other"))
-    more = as_pairs(more, "set", "other").join(first, ["a", "b"], "left_anti")
+    placed = placed.select("gram", "set", "least", "most", "linked", F.coalesce("component", "set.key").alias("component"))
+    rest = placed.where("not linked").select("gram", *[F.col(c).alias(f"other_{c}") for c in ("set", "least", "most", "component")])
+    apart = F.greatest(F.col("least") - F.col("other_most"), F.col("other_least") - F.col("most"))
+    far = F.coalesce(apart > 1 - MIN_PERCENT / 100 + 1e-9, F.lit(False))
+    more = rest.join(placed, "gram").where((F.col("component") != F.col("other_component")) & ~far & near_size("set", "other_set"))
+    more = as_pairs(more, "set", "other_set").join(first, ["a", "b"], "left_anti")
     second = overlaps(more, docs, f"{home}/second-pairs")
     links = stored(links.unionByName(second.where("linked").select("a", "b")), "links")
 
