@@ -38,10 +38,19 @@ ENDS_IN_QUOTES_PATTERN = r'^(?:(?:"(?:[^"]|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"
 QUOTED_TOKEN_PARTS_PATTERN = r'(?s)^"((?:[^"]|"")*+)"?(.*)$'
 
 
+def without_mark(line: Column) -> Column:
+    """The line without a leading byte-order mark."""
+    return F.when(F.startswith(line, F.lit(BOM)), line.substr(F.lit(2), F.length(line))).otherwise(line)
+
+
+def without_return(line: Column) -> Column:
+    """The line without one trailing carriage return."""
+    return F.when(F.endswith(line, F.lit("\r")), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+
+
 def clean_line(line: Column) -> Column:
     """The line without a leading byte-order mark and one trailing carriage return."""
-    no_bom = F.when(F.startswith(line, F.lit(BOM)), line.substr(F.lit(2), F.length(line))).otherwise(line)
-    return F.when(F.endswith(no_bom, F.lit("\r")), no_bom.substr(F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
+    return without_return(without_mark(line))
 
 
 def field_tokens(text: Column) -> Column:

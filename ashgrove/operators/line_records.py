@@ -39,9 +39,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ashgrove.functions.csv_dialect import (
-    clean_line,
     ends_inside_quotes,
     ends_inside_quotes_when_continued,
+    without_return,
 )
 from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK, chunk_of, join_bounded
 from ashgrove.workspace import run_dir
@@ -112,8 +112,8 @@ def annotate_lines(
     """Every physical line after each file's line 1, annotated.
 
     ``lines`` has ``source_file``, ``line_no`` and ``line``. The result has
-    ``source_file``, ``line_no``, ``clean`` (the line without a byte-order mark
-    and one trailing carriage return), ``in_quotes`` (the line starts inside a
+    ``source_file``, ``line_no``, ``clean`` (the line without one trailing
+    carriage return), ``in_quotes`` (the line starts inside a
     quoted field opened earlier), ``starts_record``, ``ends_in_quotes`` (the
     record is still open after this line), ``record_line_no`` (first line of
     the record the line belongs to; null for blank lines between records) and
@@ -121,7 +121,7 @@ def annotate_lines(
     """
     spark = lines.sparkSession
     body = lines.where(F.col(LINE) > 1).select(
-        FILE, LINE, clean_line(F.col("line")).alias("clean"), chunk_of(LINE, lines_per_chunk).alias("_chunk")
+        FILE, LINE, without_return(F.col("line")).alias("clean"), chunk_of(LINE, lines_per_chunk).alias("_chunk")
     )
     # Hash the lines to their chunks first: the windows below need that
     # layout anyway, and the per-line pattern matching then runs spread over

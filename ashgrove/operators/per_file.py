@@ -3,8 +3,9 @@
 A plain join on the file name sends all lines of one file to one task, and a
 single delivered file may hold a large share of all lines. Lines are instead
 grouped into chunks of at most ``lines_per_chunk`` consecutive line numbers.
-The per-file values are first joined to the chunk list, which is small, and
-then to the lines on (file, chunk), a key that no chunk can skew.
+Few files are broadcast, which moves no line. The values of more files are first
+joined to the chunk list, which is small, and then to the lines on (file, chunk),
+a key that no chunk can skew.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ def attach_per_file(
     how: str = "left",
 ) -> DataFrame:
     """``lines`` with the columns of ``per_file`` (one row per ``file_col``)."""
+    if per_file.count() <= MAX_BROADCAST_ROWS:
+        return lines.join(F.broadcast(per_file), file_col, how)
     with_chunk = lines.withColumn("_chunk", chunk_of(line_col, lines_per_chunk))
     chunks = with_chunk.select(file_col, "_chunk").distinct()
     chunk_values = join_bounded(chunks, per_file, [file_col], "inner")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from ashgrove.functions.csv_dialect import clean_line, csv_fields
+from ashgrove.functions.csv_dialect import clean_line, csv_fields, without_mark
 from ashgrove.operators.line_records import DEFAULT_CHUNKS_PER_GROUP, annotate_lines
 from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK, attach_per_file, join_bounded
 from ashgrove.sources.delivered import delivered_lines
@@ -121,8 +121,8 @@ def file_line_summary_of(
     annotated = annotate_lines(lines, headers, lines_per_chunk, chunks_per_group)
     body = annotated.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("_lines"),
-        F.count_if(F.col("clean") == F.lit("")).alias("_blank"),
-        F.count_if(F.col("clean") == F.col("header")).alias("_copies"),
+        F.count_if(without_mark(F.col("clean")) == F.lit("")).alias("_blank"),
+        F.count_if(without_mark(F.col("clean")) == F.col("header")).alias("_copies"),
         F.count_if(F.col("starts_record")).alias("_records"),
     )
     zero = F.lit(0).cast("bigint")

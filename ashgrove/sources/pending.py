@@ -53,7 +53,8 @@ def parsed_records(
 ) -> DataFrame:
     """Every record of every file in ``lines``: the record columns plus
     ``n_fields``, ``n_header`` and ``record`` (the record's clean lines joined
-    by a line feed)."""
+    by a line feed). Only line 1 can lose a byte-order mark: on a later line it
+    belongs to the first value, and only ``record`` leaves it out."""
     layout = header_layout(lines, list_files)
     records = records_from_lines(annotate_lines(lines, layout, lines_per_chunk, chunks_per_group))
     records = records.withColumn("_tokens", field_tokens(F.col("text")))
@@ -73,5 +74,5 @@ def parsed_records(
         F.when(tree_id.rlike(r"\A[0-9]+\z"), tree_id.try_cast("bigint")).alias("tree_id"),
         F.size("_tokens").alias("n_fields"),
         "n_header",
-        F.col("text").alias("record"),
+        F.regexp_replace("text", r"(\A|\n)\x{FEFF}", "$1").alias("record"),
     )

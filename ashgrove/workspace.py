@@ -49,7 +49,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
 # Version of the layout of stateful outputs (checkpoints, loaded tables).
 # Raise it whenever the code that writes them changes what they hold, so that
 # a rerun starts afresh instead of resuming from state written by older code.
-STATE_VERSION = "3"
+STATE_VERSION = "4"
 
 
 def location_key(path: str) -> str:
