@@ -6,11 +6,9 @@ lines and counting, for every host and line, the documents it stands in. A
 document is rejected when too little of it is left without such lines, when it
 is very short, or when it mostly repeats itself.
 
-Copies of one document must not make its own lines look like boilerplate. So a
-line counts once for each *setting*: the smallest hash among the other lines of
-its document. Unrelated documents differ in it, copies share it, edited copies
-mostly do. A line above the limit is removed only if its settings are at least
-half as many as its documents.
+Copies of one document must not make its own lines look like boilerplate. So
+the documents of a host with the same text count once, whatever lines they hold.
+Edited copies are different documents, and each counts.
 
 Null and empty texts have no words and are rejected. Documents without a source
 form one host. Rows that share a ``doc_id`` are judged on their own words, with
@@ -95,25 +93,18 @@ def measures(text: Column | str) -> Column:
 
 
 def document_lines(measured: DataFrame) -> DataFrame:
-    """``host``, ``doc_id``, ``line``, its ``n_words`` in the document, and
-    ``setting``; one row per different line of a document."""
-    exploded = measured.select(
-        "host",
-        "doc_id",
-        F.slice(F.array_sort("lines"), 1, 2).alias("least"),
-        F.explode(F.arrays_zip("lines", "line_words")).alias("at"),
-    ).select("host", "doc_id", "least", F.col("at.lines").alias("line"), F.col("at.line_words").alias("n_words"))
-    first, second = F.get("least", F.lit(0)), F.get("least", F.lit(1))
-    other = F.coalesce(F.when(F.col("line") == first, second).otherwise(first), F.lit(0))
-    return exploded.select("host", "doc_id", "line", "n_words", other.alias("setting"))
-
-
-def boilerplate_lines(lines: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
+    """``host``, ``doc_id``, ``line`` and its ``n_words`` in the document; one
+    row per different line of a document."""
+    exploded = measured.select("host", "doc_id", F.explode(F.arrays_zip("lines", "line_words")).alias("at"))
+    return exploded.select("host", "doc_id", F.col("at.lines").alias("line"), F.col("at.line_words").alias("n_words"))
+
+
+def boilerplate_lines(measured: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     """``host``, ``line`` of the lines that more than ``limit`` different
     documents of the host share."""
-    settings = lines.groupBy("host", "line", "setting").agg(F.count(F.lit(1)).alias("n"))
-    counts = settings.groupBy("host", "line").agg(F.count(F.lit(1)).alias("settings"), F.sum("n").alias("documents"))
-    return counts.where((F.col("settings") > limit) & (2 * F.col("settings") >= F.col("documents"))).select("host", "line")
+    different = measured.select("host", "text_hash", "lines").dropDuplicates(["host", "text_hash"])
+    counts = different.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") > limit).select("host", "line")
 
 
 def judge(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
@@ -127,18 +118,19 @@ def judge(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     spark = docs.sparkSession
     stored = run_dir(spark, "quality_rules")
     host = F.coalesce("source", F.lit("")).alias("host")
-    docs.select("doc_id", host, measures("text").alias("m")).select("doc_id", "host", "m.*").write.parquet(stored)
+    hashed = docs.select("doc_id", host, F.xxhash64("text").alias("text_hash"), measures("text").alias("m"))
+    hashed.select("doc_id", "host", "text_hash", "m.*").write.parquet(stored)
     measured = spark.read.parquet(stored)
-    lines = document_lines(measured)
     removed = (
-        lines.join(boilerplate_lines(lines, limit), ["host", "line"])
+        document_lines(measured)
+        .join(boilerplate_lines(measured, limit), ["host", "line"])
         .groupBy("doc_id")
         .agg(F.sum("n_words").alias("n_boilerplate_words"), F.collect_set("line").alias("boilerplate"))
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.col("n_boilerplate_words")
     return (
-        measured.drop("host", "lines", "line_words")
+        measured.drop("host", "text_hash", "lines", "line_words")
         .join(removed, "doc_id", "left")
         .withColumn("n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0)))
         .withColumn("base_failed", failed)

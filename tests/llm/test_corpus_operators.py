@@ -150,6 +150,18 @@ def test_quality_measures_and_boilerplate(spark):
     assert got[61].base_failed and got[62].base_failed
 
 
+def test_boilerplate_of_several_lines_and_in_copies(spark):
+    """Made-up pages: some share five lines, others a notice that many copies hold too."""
+    rng = random.Random(8)
+    body = lambda n: " ".join("".join(rng.choices("abcdefgh", k=8)) for _ in range(n))
+    menu, notice, own = [body(12) for _ in range(5)], body(20), body(60)
+    rows = [(i, "\n".join([*menu, body(10)]), "h") for i in range(300)]
+    rows += [(i, f"{notice}\n{body(60)}", "n") for i in range(300, 320)] + [(i, f"{notice}\n{own}", "n") for i in range(320, 420)]
+    got = {r.doc_id: r for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert {(got[i].n_boilerplate_words, got[i].kept) for i in range(300)} == {(60, False)}
+    assert {(got[i].n_boilerplate_words, got[i].kept) for i in range(300, 420)} == {(20, True)}
+
+
 def test_mixture_shares_the_budget(spark):
     rows = [(i, "x" if i < 900 else "y", "s", 10) for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, lang string, source string, tokens bigint")
