@@ -1,8 +1,9 @@
 """Groups of near-duplicate documents by an exact Jaccard join of word n-grams.
 
 Two documents link when their sets of five-word n-grams have a Jaccard
-similarity of 0.8 or more; documents that links connect form a component. No
-link between different texts is missed.
+similarity of 0.8 or more; documents that links connect form a component. Only
+components are returned, and they are complete. The links are not: texts that
+others already connect are not compared, so links can't be listed or counted.
 
 How it works, on sets rather than documents (equal sets are one):
 
