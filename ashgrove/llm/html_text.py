@@ -3,7 +3,9 @@
 Every paragraph earns points for its length and its commas and passes them to
 the elements around it, fewer with each step up. An element's points are
 discounted by the share of its text that lies in links. The best element holds
-the article; siblings that read like it are kept with it.
+the article, or a section of it: then everything around it belongs to it too, up
+to what also holds a menu, header or footer of the page, or many links. Siblings
+that read like the result are kept with it.
 
 Menus, page headers, footers, sidebars, notices, adverts, forms, reader
 comments, hidden parts, scripts and styles never take part. Within what is kept
@@ -55,16 +57,19 @@ _FOREIGN = frozenset(
 )
 _LAYOUT = frozenset("header footer sidebar nav navbar navigation menu masthead topbar toolbar widget widgets".split())
 _ARTICLE = frozenset("article content main body post entry story text".split())
+# Only what spans the whole page holds these.
+_PAGE_PARTS = frozenset("header footer sidebar nav navbar navigation masthead topbar contentinfo".split())
 _WORD = re.compile(r"[a-z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "dropped", "points", "chars", "linked", "page_wide")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.points = 0.0
         self.chars = self.linked = 0
+        self.page_wide = tag in ("", "html", "body")
 
     def up(self) -> Iterator[_Element]:
         at: _Element | None = self
@@ -142,7 +147,11 @@ def _blocks(html: str) -> list[tuple[_Element, str, int]]:
                 for _ in _ENDS[tag]:
                     close(_ENDS[tag], _SCOPES)
             if tag not in _EMPTY:
-                at = _Element(tag, at, at.dropped or _is_foreign(tag, m["attrs"], at))
+                foreign = not at.dropped and _is_foreign(tag, m["attrs"], at)
+                if foreign and not _PAGE_PARTS.isdisjoint((tag, *_WORD.findall(m["attrs"].lower()))):
+                    for up in at.up():
+                        up.page_wide = True
+                at = _Element(tag, at, at.dropped or foreign)
     parts.append((unescape(html[end:]), link))
     flush()
     return blocks
@@ -164,7 +173,10 @@ def main_text(html: str | None) -> str:
     if not elements:
         return ""
     best = max(elements.values(), key=_Element.score)
-    best = next((e for e in best.up() if e.tag in ("article", "main")), best)
+    marked = next((e for e in best.up() if e.tag in ("article", "main")), None)
+    while not marked and best.parent and not best.parent.page_wide and best.parent.linked < best.parent.chars / 4:
+        best = best.parent
+    best = marked or best
     need = max(best.score() * 0.2, 5.0)
 
     def is_kept(e: _Element) -> bool:

@@ -111,6 +111,13 @@ def test_page_text_without_its_surroundings():
     assert [html_text.main_text(x) for x in (None, "", "<p>a<p>b", "<nav>menu</nav>", "a <cut")] == ["", "", "a\nb", "", "a"]
 
 
+def test_page_text_of_an_article_in_sections():
+    long = "Words, with commas, that go on for as long as the text of an article does, or longer. " * 5
+    sections = f"<div><h1>Title</h1></div><div><p>{long}</p><p>{long}</p></div><div><p>The end.</p></div>"
+    page = f"<body><div><nav>Menu</nav><div>{sections}</div><div>About us</div><footer>us</footer></div></body>"
+    assert html_text.main_text(page).split("\n") == ["Title", long.strip(), long.strip(), "The end."]
+
+
 def _components(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     sets = {}
     for i, t in texts.items():
