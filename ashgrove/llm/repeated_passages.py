@@ -46,8 +46,9 @@ from ashgrove.workspace import run_dir
 LENGTH = 100
 _GRAM = 20
 _RUN = 8
-_PLACE_BITS = 26  # of a position in a slice of text
+_PLACE_BITS = 26  # of a position in a piece of text
 _SLICE_BYTES = 1_000_000
+_PIECE_STRINGS = 4_000_000  # that are sampled at once; only very long texts have more
 
 
 def _slices(docs: pd.DataFrame, *columns: str) -> Iterator[tuple[np.ndarray, np.ndarray, list[tuple]]]:
@@ -98,6 +99,15 @@ def _sampled(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     return doc, first - starts[doc], size, sample[first] - starts[doc], part, grams[sample[first]].view(np.int64)
 
 
+def _sampled_in_pieces(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """``_sampled`` of pieces that overlap by less than a string, so each string lies in one."""
+    for at in range(0, max(len(data) - LENGTH + 1, 0), _PIECE_STRINGS):
+        piece = data[at : at + _PIECE_STRINGS + LENGTH - 1]
+        doc, start, n, sample, part, gram = _sampled(piece, np.clip(starts - at, 0, len(piece)))
+        before = np.maximum(at - starts[doc], 0)
+        yield doc, start + before, n, sample + before, part, gram
+
+
 def sampled_parts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start``, ``n`` (strings), ``sample`` (place of its gram),
     ``part`` and ``gram`` (hashes) of every part."""
@@ -105,9 +115,9 @@ def sampled_parts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
             for data, starts, rows in _slices(docs, "doc_id"):
-                doc, start, n, sample, part, gram = _sampled(data, starts)
-                ids = np.array([r[0] for r in rows], dtype=np.int64)[doc]
-                yield pd.DataFrame({"doc_id": ids, "start": start, "n": n, "sample": sample, "part": part, "gram": gram})
+                ids = np.array([r[0] for r in rows], dtype=np.int64)
+                for doc, start, n, sample, part, gram in _sampled_in_pieces(data, starts):
+                    yield pd.DataFrame({"doc_id": ids[doc], "start": start, "n": n, "sample": sample, "part": part, "gram": gram})
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, start int, n int, sample int, part bigint, gram bigint")
 

@@ -235,6 +235,19 @@ def test_repeated_passages_match_brute_force(docs, texts):
     assert {r.doc_id: r.sha for r in got} == want
 
 
+def test_samples_far_into_a_long_text():
+    """A made-up text of 68 MB: its last passage is sampled as it is on its own."""
+    data = np.random.default_rng(9).integers(97, 123, 68_000_000, dtype=np.uint8)
+    far = len(data) - 5000
+    _, *alone = repeated_passages._sampled(data[far:], np.array([0, 5000]))
+    pieces = repeated_passages._sampled_in_pieces(data, np.array([0, 10, len(data)]))
+    doc, start, n, sample, part, gram = (np.concatenate(c) for c in zip(*pieces))
+    assert (doc == 1).all() and n.sum() == len(data) - 10 - 99
+    last = start + 10 >= far
+    found = set(zip(*(c[last].tolist() for c in (start + 10 - far, n, sample + 10 - far, part, gram))))
+    assert set(list(zip(*(c.tolist() for c in alone)))[1:]) <= found
+
+
 def test_packed_rows_give_the_documents_back(docs, texts):
     import tiktoken
 
