@@ -32,9 +32,10 @@ RESULT_SCHEMA = "query_id bigint, rank int, neighbour_id bigint, distance int"
 
 
 def sign_code(vector: Column | str) -> Column:
-    """64 bits: whether each of a vector's first 64 numbers is positive.
+    """64 bits: whether each of a vector's numbers is positive.
 
-    Null for a null vector; missing numbers and NaN count as not positive.
+    Null for a null vector; missing numbers and NaN count as not positive. A
+    vector of more than 64 numbers is an error, since a code can't hold it.
     """
     vector = F.col(vector) if isinstance(vector, str) else vector
     bits = F.transform(
@@ -44,7 +45,8 @@ def sign_code(vector: Column | str) -> Column:
     # conv gives an unsigned number; two halves make the signed 64-bit value.
     joined = F.array_join(bits, "")
     high, low = (F.conv(F.substring(joined, at, 32), 2, 10).cast("bigint") for at in (1, 33))
-    return F.when(vector.isNotNull(), F.shiftleft(high, 32).bitwiseOR(low))
+    too_wide = F.raise_error(F.format_string(f"a vector has %d numbers, a code holds {BITS}", F.size(vector))).cast("bigint")
+    return F.when(F.size(vector) > BITS, too_wide).when(vector.isNotNull(), F.shiftleft(high, 32).bitwiseOR(low))
 
 
 def _segment(code: Column, s: int) -> Column:

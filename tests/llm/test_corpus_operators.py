@@ -220,6 +220,13 @@ def test_nearest_codes_match_brute_force(spark):
     assert [tuple(r) for r in got] == want
 
 
+def test_vectors_wider_than_a_code_are_refused(spark):
+    code = lambda n: spark.range(1).select(F.array_repeat(F.lit(1.0), n).alias("v")).select(binary_search.sign_code("v")).first()[0]
+    assert code(64) == -1
+    with pytest.raises(Exception, match="a vector has 65 numbers"):
+        code(65)
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     seen: set[bytes] = set()
     want = {}
