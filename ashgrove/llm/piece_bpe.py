@@ -27,7 +27,7 @@ class PieceModel:
     """Vocabulary of a BPE model with byte fallback, no text normalisation and
     a blank added before each text. ``model`` is the model file's content."""
 
-    def __init__(self, model: bytes, cached_words: int = 400_000):
+    def __init__(self, model: bytes, cached_characters: int = 1_000_000):
         import sentencepiece
 
         vocab = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -71,7 +71,7 @@ class PieceModel:
         # from the left, so it can be cut there too.
         self._segments = re.compile(f"{SPACE}{{{run}}}(?={SPACE}{{{2 * run}}})|{SPACE}*[^{SPACE}]+|{SPACE}+").findall
         self._cache: dict[str, bytes] = {}
-        self._cached_words = cached_words
+        self._cached_characters, self._in_cache = cached_characters, 0
         surface = [p.replace(SPACE, " ").encode() for p in pieces]
         for i in range(n):
             if vocab.is_control(i):
@@ -131,12 +131,14 @@ class PieceModel:
         unsigned 32-bit integers."""
         begin, end = (np.array([i], dtype="<u4").tobytes() for i in (self.bos, self.eos))
         split = [self._words(t) for t in texts]
-        if len(self._cache) > self._cached_words:
+        if self._in_cache > self._cached_characters:
             self._cache.clear()
+            self._in_cache = 0
         cache = self._cache
         new = list(set().union(*split).difference(cache))
         if new:
             cache.update(zip(new, self._encode_words(new)))
+            self._in_cache += sum(map(len, new))
         return [b"".join([begin, *map(cache.__getitem__, words), end]) for words in split]
 
     def decode(self, ids: bytes) -> str:

@@ -11,8 +11,9 @@ the documents of a host with the same text count once, whatever lines they hold.
 Edited copies are different documents, and each counts.
 
 Null and empty texts have no words and are rejected. Documents without a source
-form one host. Rows that share a ``doc_id`` are judged on their own words, with
-the boilerplate of all of them. Counts are combined before every shuffle, so
+form one host. Each row is judged on its own: a repeated row gets the same verdict
+as the first, and so do different texts under one ``doc_id`` as under two. Only the
+three columns named below are read, whatever others there are. Counts are combined before every shuffle, so
 neither a host with very many documents nor a very common line gathers in a task.
 """
 
@@ -59,8 +60,11 @@ def _repeated_words(words: list[bytes]) -> int:
 
 
 def _line_hash(line: bytes) -> int:
-    """Signed 64-bit hash of a line without case, digits and extra blanks."""
+    """Signed 64-bit hash of a line without case, extra blanks and digits; a line
+    of nothing but numbers keeps them."""
     text = b" ".join(line.translate(None, b"0123456789").split()).decode("utf-8", "replace").lower()
+    if not any(map(str.isalpha, text)):
+        text = b" ".join(line.split()).decode("utf-8", "replace")
     return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
@@ -93,10 +97,10 @@ def measures(text: Column | str) -> Column:
 
 
 def document_lines(measured: DataFrame) -> DataFrame:
-    """``host``, ``doc_id``, ``line`` and its ``n_words`` in the document; one
-    row per different line of a document."""
-    exploded = measured.select("host", "doc_id", F.explode(F.arrays_zip("lines", "line_words")).alias("at"))
-    return exploded.select("host", "doc_id", F.col("at.lines").alias("line"), F.col("at.line_words").alias("n_words"))
+    """``host``, ``row``, ``line`` and its ``n_words`` in the document; one row
+    per different line of a document."""
+    exploded = measured.select("host", "row", F.explode(F.arrays_zip("lines", "line_words")).alias("at"))
+    return exploded.select("host", "row", F.col("at.lines").alias("line"), F.col("at.line_words").alias("n_words"))
 
 
 def boilerplate_lines(measured: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
@@ -109,7 +113,7 @@ def boilerplate_lines(measured: DataFrame, limit: int = LINE_LIMIT) -> DataFrame
 
 def judge(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``, ``source``): ``doc_id``,
-    the measures, ``base_failed``, ``n_boilerplate_words``, ``boilerplate``
+    ``text_hash`` (xxhash64), the measures, ``base_failed``, ``n_boilerplate_words``, ``boilerplate``
     (hashes of the lines to remove) and ``kept``.
 
     The texts are read once; measures and line hashes are kept as a table in
@@ -120,18 +124,21 @@ def judge(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     host = F.coalesce("source", F.lit("")).alias("host")
     hashed = docs.select("doc_id", host, F.xxhash64("text").alias("text_hash"), measures("text").alias("m"))
     hashed.select("doc_id", "host", "text_hash", "m.*").write.parquet(stored)
-    measured = spark.read.parquet(stored)
+    measured = spark.read.parquet(stored).withColumn("row", F.struct("doc_id", "text_hash"))
+    # A set, since a repeated row brings its lines again.
     removed = (
         document_lines(measured)
         .join(boilerplate_lines(measured, limit), ["host", "line"])
-        .groupBy("doc_id")
-        .agg(F.sum("n_words").alias("n_boilerplate_words"), F.collect_set("line").alias("boilerplate"))
+        .groupBy("row")
+        .agg(F.collect_set(F.struct("line", "n_words")).alias("gone"))
+        .select("row", F.aggregate("gone", F.lit(0).cast("bigint"), lambda n, x: n + x["n_words"]).alias("n_boilerplate_words"), F.col("gone.line").alias("boilerplate"))
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.col("n_boilerplate_words")
     return (
-        measured.drop("host", "text_hash", "lines", "line_words")
-        .join(removed, "doc_id", "left")
+        measured.drop("host", "lines", "line_words")
+        .join(removed, "row", "left")
+        .drop("row")
         .withColumn("n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (100 * left >= MIN_LEFT_PERCENT * F.col("n_words")))

@@ -25,7 +25,7 @@ from ashgrove.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 
 # Characters of text merged at once in a task; bounds the task's memory.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -71,6 +71,20 @@ def decoded(ids: Column | str, model: bytes) -> Column:
     return F.pandas_udf(run, "string")(ids)
 
 
+def round_trip(text: Column | str, model: bytes) -> Column:
+    """A struct of a text's packed ``token_ids`` and ``decoded``, the text they give.
+    One model in memory serves both ways."""
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pieces = PieceModel(model)
+        for texts in batches:
+            ids = [ids for part in _slices(texts) for ids in pieces.encode(part)]
+            yield pd.DataFrame({"token_ids": ids, "decoded": [pieces.decode(x) for x in ids]})
+
+    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    return F.pandas_udf(run, "token_ids binary, decoded string")(text)
+
+
 def encode_documents(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` (packed) and ``n_tokens``; an earlier column
     of these names is replaced."""
@@ -83,11 +97,10 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """For every document: its number of tokens, the SHA-256 of its packed ids
     and the SHA-256 of the text decoded from them. Two tokenizer versions agree
     on a corpus when their digests do."""
-    model = read_model()
-    tokens = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), model)
-    return tokens.select(
+    docs = read_table(spark, folder, "documents").select("doc_id", round_trip("text", read_model()).alias("coded"))
+    return docs.select(
         "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decoded("token_ids", model).cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("coded.token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

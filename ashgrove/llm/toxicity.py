@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ashgrove.llm.joins import join_few
 from ashgrove.sources.tables import read_table
 from ashgrove.workspace import run_dir
 
@@ -127,18 +128,23 @@ def term_counts(text: Column | str) -> Column:
 Examples = tuple[dict[str, float], list[tuple[int, int, dict[str, int]]], float]
 
 
-def fit(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Examples:
-    """The examples of ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1).
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Examples:
+    """The examples among ``docs`` (``doc_id``, ``text``) that ``labels``
+    (``doc_id``, ``label`` 0 or 1) marks.
 
-    Equal texts count once. At most ``max_examples`` texts are used, and of
-    those only the counts of at most ``MAX_TERMS`` terms come to the Spark
-    driver, so its memory is bounded.
+    Equal texts count once, with the label of the smallest ``doc_id``. At most
+    ``max_examples`` documents are used. They are chosen by id, so only their texts
+    are moved, and of those only the counts of at most ``MAX_TERMS`` terms come to
+    the Spark driver, so its memory is bounded.
     """
-    spark = labelled.sparkSession
+    spark = docs.sparkSession
     stored = run_dir(spark, "toxicity_examples")
-    labelled = labelled.where("doc_id is not null and label is not null")
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    terms = sample.dropDuplicates(["text"]).select("doc_id", F.col("label").cast("int").alias("label"), term_counts("text").alias("terms"))
+    labels = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("doc_id is not null and label is not null")
+    known = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_examples)
+    texts = join_few(docs.select("doc_id", "text"), sample, "inner")
+    first = texts.groupBy("text").agg(F.min(F.struct("doc_id", "label")).alias("first"))
+    terms = first.select("first.*", term_counts("text").alias("terms"))
     terms.write.parquet(stored)
     examples = spark.read.parquet(stored)
     n, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
@@ -181,6 +187,6 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    examples = fit(docs.join(labels.where(~held_out), "doc_id"))
+    examples = fit(docs, labels.where(~held_out))
     rows = docs.select("doc_id", held_out.alias("held_out"), scored("text", examples).alias("s"))
     return rows.select("doc_id", "held_out", F.col("s.score").alias("score"), (F.col("s.score") >= 0.5).cast("int").alias("predicted"))

@@ -62,10 +62,11 @@ def test_tokens_are_those_of_the_library(docs, texts):
     model = sentencepiece_codec.read_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     rows = sentencepiece_codec.encode_documents(docs, model).withColumn("back", sentencepiece_codec.decoded("token_ids", model))
+    rows = rows.withColumn("both", sentencepiece_codec.round_trip("text", model))
     for r in rows.collect():
         ids = library.encode(texts[r.doc_id] or "", add_bos=True, add_eos=True)
         assert np.frombuffer(r.token_ids, "<u4").tolist() == ids and r.n_tokens == len(ids)
-        assert r.back == library.decode(ids)
+        assert r.back == library.decode(ids) and tuple(r.both) == (r.token_ids, r.back)
 
 
 def test_encoder_on_runs_of_blanks_and_long_words():
@@ -169,6 +170,17 @@ def test_boilerplate_of_several_lines_and_in_copies(spark):
     assert {(got[i].n_boilerplate_words, got[i].kept) for i in range(300, 420)} == {(20, True)}
 
 
+def test_repeated_rows_and_lines_of_numbers(spark):
+    """Made-up documents of one host: a notice of 52 words, and a line of numbers each."""
+    rng = random.Random(3)
+    body = lambda n: " ".join("".join(rng.choices("abcdefgh", k=8)) for _ in range(n))
+    notice = body(52)
+    rows = [(i, f"{notice}\n{body(30)}\n{i} 77{i}", "h", "own") for i in range(20)]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id bigint, text string, source string, boilerplate string")
+    got = quality_rules.judge(docs).collect()
+    assert {(r.kept, r.n_boilerplate_words, len(r.boilerplate)) for r in got} == {(True, 52, 1)} and len(got) == 21
+
+
 def test_mixture_shares_the_budget(spark):
     rows = [(i, "x" if i < 900 else "y", "s", 10) for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, lang string, source string, tokens bigint")
@@ -199,7 +211,7 @@ def test_toxicity_on_held_out_rows(spark):
     text = lambda bad: " ".join([f"w{rng.randrange(400)}" for _ in range(30)] + (["rotten"] if bad else []))
     rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
     data = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
-    examples = toxicity.fit(data.where("doc_id < 300"))
+    examples = toxicity.fit(data.select("doc_id", "text"), data.where("doc_id < 300").select("doc_id", "label"))
     rest = data.where("doc_id >= 300").withColumn("s", toxicity.scored("text", examples)["score"])
     assert rest.where((F.col("s") >= 0.5) != (F.col("label") == 1)).count() <= 5
 
