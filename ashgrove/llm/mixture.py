@@ -14,7 +14,8 @@ budget by its own length.
 
 Documents without tokens are left out, groups without a value count as a group
 of their own, and repeated rows are documents like any other. An empty corpus or
-a budget of zero gives no rows.
+a budget of zero gives no rows. Columns that are not named stay as they are, but
+for ``epoch``, which is replaced.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ashgrove.llm.joins import put_back, set_aside
 from ashgrove.sources.tables import read_table
 from ashgrove.workspace import run_dir
 
@@ -104,7 +106,8 @@ def mix(
     """
     spark = docs.sparkSession
     home = run_dir(spark, "mixture")
-    docs = docs.where("tokens > 0")
+    columns = [c for c in docs.columns if c != "epoch"]
+    docs = set_aside(docs.select(*[F.col(f"`{c}`") for c in columns]), "doc_id", "tokens", *levels).where("tokens > 0")
     leaves = docs.groupBy(*levels).agg(F.sum("tokens").alias("tokens"))
     total = leaves.agg(F.sum("tokens").alias("total"))
     leaves = leaves.crossJoin(F.broadcast(total)).withColumn("capacity", F.col("tokens") * max_epochs)
@@ -141,11 +144,13 @@ def mix(
         "_in", F.col("_before") + F.coalesce(F.sum("tokens").over(running), F.lit(0)) < F.col("rest")
     )
     chosen = away.unionByName(edge).withColumn("_times", F.col("whole") + F.col("_in").cast("int")).where("_times > 0")
-    return chosen.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("epoch"))
+    chosen = chosen.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    return put_back(chosen, [*columns, "epoch"])
 
 
 def with_groups(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``tokens`` and ``length``, the class of its length."""
+    """``docs`` with ``tokens`` and ``length``, the class of its length; earlier
+    columns of these names are replaced."""
     return docs.withColumn("tokens", estimated_tokens("text")).withColumn("length", length_class(F.col("tokens")))
 
 

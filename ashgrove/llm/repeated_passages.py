@@ -232,7 +232,8 @@ def as_text(kept: Column | str) -> Column:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with ``repeated_spans`` (starts and ends in turn; null: none) and
-    ``kept``, the remaining bytes; a character cut in two leaves part of its bytes."""
+    ``kept``, the remaining bytes; a character cut in two leaves part of its bytes.
+    Earlier columns of these names are replaced, others stay."""
     spans = repeated_spans(docs).withColumnRenamed("spans", "repeated_spans")
     joined = join_few(docs.drop("repeated_spans", "kept"), spans, "left")
     whole = F.coalesce("text", F.lit("")).cast("binary")

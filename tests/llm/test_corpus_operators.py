@@ -119,6 +119,26 @@ def test_page_text_of_an_article_in_sections():
     assert html_text.main_text(page).split("\n") == ["Title", long.strip(), long.strip(), "The end."]
 
 
+PARAGRAPH = "<p>" + "Words, with commas, that go on for as long as the text of an article does. " * 3 + "</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article>{PARAGRAPH}<svg width=1/><svg-icon></svg-icon>{PARAGRAPH}</article>",
+        f"<article>{PARAGRAPH}<title-card></title-card>{PARAGRAPH}</article>",
+        f"<article>{PARAGRAPH}<script src=https://a.b/>var x=1;</script >{PARAGRAPH}</article>",
+        f'<nav>Menu</nav><article class="post related">{PARAGRAPH}{PARAGRAPH}</article><footer>us</footer>',
+        f"<body><form><header>Home</header><div>{PARAGRAPH}{PARAGRAPH}</div><footer>us</footer></form>",
+        f'<article>{PARAGRAPH}{PARAGRAPH}</article><article class="comment">{PARAGRAPH * 9}</article>',
+        "<div>" * 4000 + PARAGRAPH * 2,
+    ],
+    ids=["own tags", "own titles", "scripts", "article named like a list", "page in a form", "long comments", "deep"],
+)
+def test_page_text_keeps_the_article_alone(page):
+    assert html_text.main_text(page).split("\n") == [PARAGRAPH[3:-5]] * 2
+
+
 def _components(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     sets = {}
     for i, t in texts.items():
@@ -189,6 +209,9 @@ def test_mixture_shares_the_budget(spark):
     # Half of 5,000 tokens is more than the 2,000 that y can give in two epochs; x takes the rest.
     assert {r.lang: r.t for r in got.collect()} == {"x": 3000, "y": 2000}
     assert mixture.mix(docs.limit(0), ("lang", "source"), weights).isEmpty()
+    clashing = docs.limit(9).withColumns({c: F.lit("own") for c in ("rest", "whole", "epoch", "_order", "__slot")})
+    got = mixture.mix(clashing, ("lang", "source"), {}, max_epochs=1)
+    assert sorted(got.columns) == sorted(clashing.columns) and got.where("rest = 'own' and _order = 'own' and epoch = 1").count() == 9
 
 
 def test_toxicity_finds_the_exact_neighbours():
