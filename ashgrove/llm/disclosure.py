@@ -256,6 +256,9 @@ def document_disclosures(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     values = F.filter("spans", lambda s: s["kind"] != TERM)
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    counts = [count(kind) for kind in KINDS]
     return spans.select("doc_id", *counts, F.sha2(listed(values), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -70,3 +70,14 @@ def test_repeated_rows_and_an_empty_table(spark):
     assert sorted(len(r.spans) for r in disclosure.disclosures(docs).collect()) == [0, 1, 1]
     assert sorted(r.text for r in disclosure.sanitise(docs).collect()) == ["[email]", "[email]", "other"]
     assert disclosure.disclosures(docs.limit(0)).isEmpty() and disclosure.sanitise(docs.limit(0)).isEmpty()
+
+
+def test_digest_of_a_document(spark, scratch):
+    import hashlib
+
+    text = "é me@here.org, 10.0.0.1"
+    spark.createDataFrame([(3, text), (4, None)], "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    listed = "email:2:13,ip:15:23"
+    sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
+    got = {tuple(r) for r in disclosure.document_disclosures(spark, scratch).collect()}
+    assert got == {(3, 1, 1, 0, 0, sha(listed), listed), (4, 0, 0, 0, 0, sha(""), "")}
