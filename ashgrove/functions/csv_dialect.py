@@ -95,3 +95,9 @@ def ends_inside_quotes_when_continued(text: Column) -> Column:
     same state as having just read its opening quote, so the line is read
     with one quote put in front of it."""
     return ~F.contains(text, F.lit('"')) | ends_inside_quotes(F.concat(F.lit('"'), text))
+
+
+def stays_in_field(text: Column) -> Column:
+    """True when a line that starts inside a quoted field lies in that field as a
+    whole: every quote in it is doubled."""
+    return text.rlike(r'\A(?:[^"]|"")*+\z')

@@ -3,34 +3,30 @@
 A quoted field may hold a line break, so a record can span several physical
 lines, and whether a line starts a new record depends on every line before
 it in its file. The state carried from line to line is a single bit: are we
-inside an open quoted field? Each line maps that bit to the bit after it, so
-a line acts as one of four functions: keep the state, flip it, or set it to
-"inside" or "outside" whatever it was. Composing such functions is
-associative, which allows a parallel scan in place of one sequential pass
-per file:
+inside an open quoted field? A line without a quote leaves the bit as it is, so
+only lines with one are looked at, and of these only flags are moved, never text.
+Each maps the bit to the bit after it: it keeps it, flips it, or sets it to
+"inside" or "outside" whatever it was. Composing such functions is associative,
+which allows a parallel scan in place of one sequential pass per file:
 
-1. Lines are grouped into chunks of consecutive line numbers. Within each
+1. The flags are grouped into chunks of consecutive line numbers. Within each
    chunk an ordered window computes, for both possible states at the chunk
-   start, the state before every line and the last record start so far.
-2. Each chunk is summarised as one function plus its last record start under
+   start, the state before every line and the last line so far that opened a
+   record which goes on.
+2. Each chunk is summarised as one function plus that last opening under
    both hypotheses. Chunks are scanned the same way within groups of
    consecutive chunks, and the groups within each file, a table smaller
    again, which fixes the true state at every chunk start and the record
    still open from earlier chunks.
-3. Only the chunks that start inside an open quoted field, usually few, are
-   joined back to their lines; every other line keeps its "starting outside"
-   values.
+3. Where the state changes, a record that spans lines begins or ends. These
+   line ranges, usually few, are brought to the text; every line outside them
+   is a record of its own and stays where it was read.
 
 No window ever holds more than one chunk of lines, one group of chunks or
-one file's groups, however large the file, and the lines are shuffled once.
-Only lines of records that span several lines are grouped again to build
-their text; single-line records need no further shuffle.
-
-The annotated lines of step 1 are written once as a table in the shared
-folder, so steps 2 and 3 and every later use read them instead of recomputing
-the windows. Per-file values (header positions, list year) are joined to the
-lines on (file, chunk) right after the windows, where the lines are already
-hashed by that key, so the join moves only the small chunk list.
+one file's groups, however large the file. Only lines of records that span
+several lines are grouped to build their text. If there are too many ranges to
+send them to every task, lines meet them on (file, range of line numbers), a key
+that no file can skew.
 """
 
 from __future__ import annotations
@@ -41,9 +37,10 @@ from pyspark.sql import functions as F
 from ashgrove.functions.csv_dialect import (
     ends_inside_quotes,
     ends_inside_quotes_when_continued,
+    stays_in_field,
     without_return,
 )
-from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK, chunk_of, join_bounded
+from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK, attach_per_file, chunk_of, join_bounded
 from ashgrove.workspace import run_dir
 
 FILE = "source_file"
@@ -53,6 +50,9 @@ LINE = "line_no"
 # chunk, one group covers about four billion lines of a file.
 DEFAULT_CHUNKS_PER_GROUP = 1 << 16
 
+# Lines that share a key when they are matched with the ranges of records spanning lines.
+_LINES_PER_KEY = 1024
+
 
 def _odd(count: Column) -> Column:
     return (count % 2) == 1
@@ -80,9 +80,9 @@ def _as_function(summary: DataFrame) -> DataFrame:
 def _scan(steps: DataFrame, part: list[str], order: str) -> DataFrame:
     """For steps in ``order`` within each ``part``, the state before each
     step when the part starts outside (``_in0``) or inside (``_in1``) quotes,
-    and the last record start in the earlier steps (``_carried0``,
+    and the last opening in the earlier steps (``_carried0``,
     ``_carried1``). Each step carries ``_neg``, ``_const``, ``_value``,
-    ``_ls0`` and ``_ls1`` (its last record start when it starts outside or
+    ``_ls0`` and ``_ls1`` (its last opening when it starts outside or
     inside quotes). Adds ``_key``, the step's value keyed by the flip parity
     before it, for summaries one level up."""
     earlier = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -103,36 +103,31 @@ def _scan(steps: DataFrame, part: list[str], order: str) -> DataFrame:
     )
 
 
-def annotate_lines(
+def quote_states(
     lines: DataFrame,
-    per_file: DataFrame | None = None,
     lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK,
     chunks_per_group: int = DEFAULT_CHUNKS_PER_GROUP,
 ) -> DataFrame:
-    """Every physical line after each file's line 1, annotated.
+    """For every line that holds a quote, the state it is read in.
 
     ``lines`` has ``source_file``, ``line_no`` and ``line``. The result has
-    ``source_file``, ``line_no``, ``clean`` (the line without one trailing
-    carriage return), ``in_quotes`` (the line starts inside a
-    quoted field opened earlier), ``starts_record``, ``ends_in_quotes`` (the
-    record is still open after this line), ``record_line_no`` (first line of
-    the record the line belongs to; null for blank lines between records) and
-    the columns of ``per_file``.
+    ``source_file``, ``line_no``, ``in_quotes`` (the line starts inside a quoted
+    field opened earlier), ``ends_in_quotes`` (its record goes on after it),
+    ``stays_in_field`` (it lies in one quoted field as a whole, if it starts in
+    one) and, for lines that start or end in quotes, ``record_line_no``, the first
+    line of the record.
     """
     spark = lines.sparkSession
-    body = lines.where(F.col(LINE) > 1).select(
-        FILE, LINE, without_return(F.col("line")).alias("clean"), chunk_of(LINE, lines_per_chunk).alias("_chunk")
+    clean = without_return(F.col("line"))
+    body = lines.where(F.contains("line", F.lit('"'))).select(
+        FILE,
+        LINE,
+        chunk_of(LINE, lines_per_chunk).alias("_chunk"),
+        ends_inside_quotes(clean).alias("_f0"),
+        ends_inside_quotes_when_continued(clean).alias("_f1"),
+        stays_in_field(clean).alias("stays_in_field"),
     )
-    # Hash the lines to their chunks first: the windows below need that
-    # layout anyway, and the per-line pattern matching then runs spread over
-    # the chunks rather than in however few tasks read the input.
     body = body.repartition(FILE, "_chunk").withColumns(
-        {
-            "_f0": ends_inside_quotes(F.col("clean")),
-            "_f1": ends_inside_quotes_when_continued(F.col("clean")),
-        }
-    )
-    body = body.withColumns(
         {"_neg": (F.col("_f0") & ~F.col("_f1")).cast("int"), "_const": F.col("_f0") == F.col("_f1")}
     )
 
@@ -146,40 +141,25 @@ def annotate_lines(
     body = body.withColumn("_flips", F.coalesce(F.sum("_neg").over(before), F.lit(0)))
     body = body.withColumn("_key", F.when(F.col("_const"), _xor(F.col("_f0"), _odd(F.col("_flips")))))
     body = body.withColumn("_last_key", F.last("_key", ignorenulls=True).over(before))
-    nonblank = F.col("clean") != F.lit("")
     state0 = _xor(F.coalesce(F.col("_last_key"), F.lit(False)), _odd(F.col("_flips")))
     state1 = _xor(F.coalesce(F.col("_last_key"), F.lit(True)), _odd(F.col("_flips")))
     body = body.withColumns({"_st0": state0, "_st1": state1})
-    body = body.withColumns({"_start0": ~F.col("_st0") & nonblank, "_start1": ~F.col("_st1") & nonblank})
     body = body.withColumns(
-        {
-            "_ls0": F.max(F.when(F.col("_start0"), F.col(LINE))).over(upto),
-            "_ls1": F.max(F.when(F.col("_start1"), F.col(LINE))).over(upto),
-        }
+        {f"_ls{s}": F.max(F.when(~F.col(f"_st{s}") & F.col("_f0"), F.col(LINE))).over(upto) for s in (0, 1)}
     )
-    if per_file is not None:
-        # Per-file values join through the chunk list, on the (file, chunk)
-        # key the lines are already hashed by: a broadcast when the chunk
-        # list is small, otherwise a join that moves only the chunk list.
-        keys = lines.where(F.col(LINE) > 1).select(FILE, chunk_of(LINE, lines_per_chunk).alias("_chunk")).distinct()
-        chunk_values = join_bounded(keys, per_file, [FILE], "inner")
-        body = join_bounded(body, chunk_values, [FILE, "_chunk"], "left")
-    # The chunk summaries and the final line states both read these rows.
-    # Writing them as a Parquet table in the shared folder runs the pattern
-    # matching and the windows once, cuts the lineage so later stages survive
-    # a lost executor without redoing them, and lets the chunk summary read
-    # only the few small columns it needs.
-    states = run_dir(spark, "line_states")
+    # The chunk summaries and the final states both read these rows. Writing them
+    # to the shared folder runs the windows once and cuts the lineage.
+    states = run_dir(spark, "quote_states")
     body.write.parquet(states)
     body = spark.read.parquet(states)
 
     # Level 2: one row per chunk, as a function on the quote state plus its
-    # last record start under both starting states.
+    # last opening under both starting states.
     chunks = body.groupBy(FILE, "_chunk").agg(
         F.sum("_neg").alias("_flips"),
         F.max_by("_key", F.when(F.col("_key").isNotNull(), F.col(LINE))).alias("_last"),
-        F.max(F.when(F.col("_start0"), F.col(LINE))).alias("_ls0"),
-        F.max(F.when(F.col("_start1"), F.col(LINE))).alias("_ls1"),
+        F.max("_ls0").alias("_ls0"),
+        F.max("_ls1").alias("_ls1"),
     )
     chunks = _as_function(chunks).withColumn("_group", F.floor(F.col("_chunk") / F.lit(chunks_per_group)))
     # Within groups of consecutive chunks, under both states at the group start.
@@ -209,46 +189,75 @@ def annotate_lines(
     # this scan: every other chunk starts outside quotes, so its lines keep
     # their "starting outside" values. Those chunks are usually few.
     open_chunks = chunks.where(F.col("_chunk_state")).select(FILE, "_chunk", F.col("_carried"), F.lit(True).alias("_open"))
-    open_path = run_dir(spark, "open_chunks")
-    open_chunks.write.parquet(open_path)
-    open_chunks = spark.read.parquet(open_path)
-
-    # Back to the lines: a left join on the open chunks only.
     joined = join_bounded(body, open_chunks, [FILE, "_chunk"], "left")
     s = F.coalesce(F.col("_open"), F.lit(False))
     in_quotes = F.when(s, F.col("_st1")).otherwise(F.col("_st0"))
-    starts = F.when(s, F.col("_start1")).otherwise(F.col("_start0"))
-    last_start = F.when(s, F.col("_ls1")).otherwise(F.col("_ls0"))
-    extra = [c for c in (per_file.columns if per_file is not None else []) if c != FILE]
+    ends = F.when(in_quotes, F.col("_f1")).otherwise(F.col("_f0"))
+    opening = F.coalesce(F.when(s, F.col("_ls1")).otherwise(F.col("_ls0")), F.col("_carried"))
     return joined.select(
         FILE,
         LINE,
-        "clean",
         in_quotes.alias("in_quotes"),
-        starts.alias("starts_record"),
-        F.when(in_quotes, F.col("_f1")).otherwise(F.col("_f0")).alias("ends_in_quotes"),
-        F.when(in_quotes | starts, F.coalesce(last_start, F.col("_carried"))).alias("record_line_no"),
-        *extra,
+        ends.alias("ends_in_quotes"),
+        "stays_in_field",
+        F.when(in_quotes | ends, opening).alias("record_line_no"),
     )
 
 
-def records_from_lines(annotated: DataFrame) -> DataFrame:
-    """One row per CSV record: ``source_file``, ``line_no`` (its first physical
-    line), ``text`` (its clean lines joined by a line feed) and the per-file
-    columns carried by :func:`annotate_lines`."""
-    extra = [
-        c
-        for c in annotated.columns
-        if c not in (FILE, LINE, "clean", "in_quotes", "starts_record", "ends_in_quotes", "record_line_no")
+def mark_records(
+    lines: DataFrame,
+    per_file: DataFrame | None = None,
+    lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK,
+    chunks_per_group: int = DEFAULT_CHUNKS_PER_GROUP,
+) -> DataFrame:
+    """Every physical line after each file's line 1: ``source_file``, ``line_no``,
+    ``clean`` (without one trailing carriage return), ``record_line_no`` (the first
+    line of its record if that spans lines, else null), ``starts_record`` and the
+    columns of ``per_file`` (one row per file)."""
+    spark = lines.sparkSession
+    body = lines.where(F.col(LINE) > 1)
+    changes = quote_states(body, lines_per_chunk, chunks_per_group).where(F.col("in_quotes") != F.col("ends_in_quotes"))
+    stored = run_dir(spark, "spanning_records")
+    changes.groupBy(FILE, F.col("record_line_no").alias("_from")).agg(
+        F.max(F.when(~F.col("ends_in_quotes"), F.col(LINE))).alias("_to")
+    ).write.parquet(stored)
+    spans = spark.read.parquet(stored)
+
+    # A record whose quote never closes runs to the end of its file, so a file has one at most.
+    endless = spans.where("_to is null").select(FILE, F.col("_from").alias("_endless"))
+    values = endless if per_file is None else per_file.join(endless, FILE, "left")
+    body = attach_per_file(body, values, lines_per_chunk=lines_per_chunk, how="left")
+
+    keys = F.sequence(chunk_of("_from", _LINES_PER_KEY), chunk_of("_to", _LINES_PER_KEY))
+    closed = spans.where("_to is not null").select(F.col(FILE).alias("_file"), "_from", "_to", F.explode(keys).alias("_key"))
+    within = [
+        F.col(FILE) == F.col("_file"),
+        chunk_of(LINE, _LINES_PER_KEY) == F.col("_key"),
+        F.col(LINE).between(F.col("_from"), F.col("_to")),
     ]
-    single = annotated.where(F.col("starts_record") & ~F.col("ends_in_quotes")).select(
-        FILE, LINE, F.col("clean").alias("text"), *extra
-    )
-    spanning = annotated.where(
-        (F.col("starts_record") & F.col("ends_in_quotes")) | F.col("in_quotes")
-    )
+    marked = join_bounded(body, closed, within, "left")
+    first = F.coalesce("_from", F.when(F.col(LINE) >= F.col("_endless"), F.col("_endless")))
+    extra = [c for c in (per_file.columns if per_file is not None else []) if c != FILE]
+    marked = marked.select(FILE, LINE, without_return(F.col("line")).alias("clean"), first.alias("record_line_no"), *extra)
+    starts = F.when(F.col("record_line_no").isNull(), F.col("clean") != "").otherwise(F.col("record_line_no") == F.col(LINE))
+    return marked.withColumn("starts_record", starts)
+
+
+def records_from_lines(
+    lines: DataFrame,
+    per_file: DataFrame | None = None,
+    lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK,
+    chunks_per_group: int = DEFAULT_CHUNKS_PER_GROUP,
+) -> DataFrame:
+    """One row per CSV record: ``source_file``, ``line_no`` (its first physical
+    line), ``text`` (its clean lines joined by a line feed) and the columns of
+    ``per_file``. Line 1 of a file is its header, not a record."""
+    marked = mark_records(lines, per_file, lines_per_chunk, chunks_per_group)
+    extra = [c for c in (per_file.columns if per_file is not None else []) if c != FILE]
+    alone = F.col("record_line_no").isNull()
+    single = marked.where(alone & F.col("starts_record")).select(FILE, LINE, F.col("clean").alias("text"), *extra)
     pieces = F.array_sort(F.collect_list(F.struct(F.col(LINE), F.col("clean"))))
-    multi = spanning.groupBy(FILE, F.col("record_line_no").alias(LINE), *extra).agg(
+    spanning = marked.where(~alone).groupBy(FILE, F.col("record_line_no").alias(LINE), *extra).agg(
         F.array_join(F.transform(pieces, lambda p: p["clean"]), "\n").alias("text")
     )
-    return single.unionByName(multi.select(FILE, LINE, "text", *extra))
+    return single.unionByName(spanning)

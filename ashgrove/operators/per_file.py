@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ashgrove.workspace import run_dir
+
 # Lines per chunk: enough to keep the chunk list small, few enough that one
 # chunk is a modest share of one task.
 DEFAULT_LINES_PER_CHUNK = 1 << 16
@@ -28,14 +30,21 @@ def chunk_of(line_no: Column | str, lines_per_chunk: int) -> Column:
     return F.floor(col / F.lit(lines_per_chunk)).cast("bigint")
 
 
-def join_bounded(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def _stored(small: DataFrame) -> tuple[DataFrame, bool]:
+    """``small`` computed once, in the shared folder, and whether it may be broadcast."""
+    path = run_dir(small.sparkSession, "per_file")
+    small.write.parquet(path)
+    small = small.sparkSession.read.parquet(path)
+    return small, small.count() <= MAX_BROADCAST_ROWS
+
+
+def join_bounded(big: DataFrame, small: DataFrame, on: list[str] | list[Column], how: str = "inner") -> DataFrame:
     """Join ``small`` to ``big``, broadcasting ``small`` only once it is
-    counted and found within :data:`MAX_BROADCAST_ROWS`; a larger table is
-    joined by shuffle. Broadcasting keeps ``big``'s partitioning, so its
+    computed, counted and found within :data:`MAX_BROADCAST_ROWS`; a larger table
+    is joined by shuffle. Broadcasting keeps ``big``'s partitioning, so its
     parallelism survives the join."""
-    if small.count() <= MAX_BROADCAST_ROWS:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+    small, is_small = _stored(small)
+    return big.join(F.broadcast(small) if is_small else small, on, how)
 
 
 def attach_per_file(
@@ -47,9 +56,10 @@ def attach_per_file(
     how: str = "left",
 ) -> DataFrame:
     """``lines`` with the columns of ``per_file`` (one row per ``file_col``)."""
-    if per_file.count() <= MAX_BROADCAST_ROWS:
+    per_file, is_small = _stored(per_file)
+    if is_small:
         return lines.join(F.broadcast(per_file), file_col, how)
     with_chunk = lines.withColumn("_chunk", chunk_of(line_col, lines_per_chunk))
     chunks = with_chunk.select(file_col, "_chunk").distinct()
-    chunk_values = join_bounded(chunks, per_file, [file_col], "inner")
+    chunk_values = chunks.join(per_file, file_col)
     return join_bounded(with_chunk, chunk_values, [file_col, "_chunk"], how).drop("_chunk")

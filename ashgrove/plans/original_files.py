@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ashgrove.functions.csv_dialect import csv_fields, field_tokens, unquote, without_mark
-from ashgrove.operators.line_records import DEFAULT_CHUNKS_PER_GROUP, annotate_lines, records_from_lines
+from ashgrove.operators.line_records import DEFAULT_CHUNKS_PER_GROUP, quote_states, records_from_lines
 from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK, join_bounded
 from ashgrove.sources.tables import injection_lines, read_table
 from ashgrove.workspace import run_dir
@@ -29,11 +29,8 @@ def unclosed_quotes_of(
     """Files that end inside a quoted field: ``source_file``, ``line_no``, where
     that field starts, and ``n_lines``, the lines from there to the file's end."""
     text = F.when(F.col("line_no") == 1, without_mark(F.col("line"))).otherwise(F.col("line"))
-    # The header counts like any line here, so it must not stand at line 1.
-    quoted = lines.where(F.contains("line", F.lit('"'))).select("source_file", (F.col("line_no") + 1).alias("line_no"), text.alias("line"))
-    states = annotate_lines(quoted, lines_per_chunk=lines_per_chunk, chunks_per_group=chunks_per_group)
-    same_field = F.col("in_quotes") & F.col("clean").rlike(r'\A(?:[^"]|"")*+\z')
-    opened = F.when(F.col("ends_in_quotes") & ~same_field, F.col("line_no") - 1)
+    states = quote_states(lines.select("source_file", "line_no", text.alias("line")), lines_per_chunk, chunks_per_group)
+    opened = F.when(F.col("ends_in_quotes") & ~(F.col("in_quotes") & F.col("stays_in_field")), F.col("line_no"))
     last = states.groupBy("source_file").agg(
         F.max_by("ends_in_quotes", "line_no").alias("is_open"), F.max(opened).alias("line_no")
     )
@@ -109,7 +106,7 @@ def list_answers_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     file_checks(lines, files).where("reason is null").drop("reason").write.parquet(f"{home}/files")
     readable = spark.read.parquet(f"{home}/files")
     text = decoded_lines(join_bounded(lines, readable.select("source_file"), ["source_file"], "left_semi"), files)
-    records = records_from_lines(annotate_lines(text.select("source_file", "line_no", "line"), readable))
+    records = records_from_lines(text.select("source_file", "line_no", "line"), readable)
     park = F.nullif(unquote(F.get(field_tokens(F.col("text")), F.col("park_at") - 1)), F.lit(""))
     counts = records.groupBy("list_year", park.alias("park")).agg(F.count(F.lit(1)).alias("n"))
     counts.write.parquet(f"{home}/counts")

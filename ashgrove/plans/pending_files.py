@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ashgrove.functions.csv_dialect import clean_line, csv_fields, without_mark
-from ashgrove.operators.line_records import DEFAULT_CHUNKS_PER_GROUP, annotate_lines
+from ashgrove.operators.line_records import DEFAULT_CHUNKS_PER_GROUP, mark_records
 from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK, attach_per_file, join_bounded
 from ashgrove.sources.delivered import delivered_lines
 from ashgrove.sources.pending import RECORD_COLUMNS, file_headers, parsed_records
@@ -118,8 +118,8 @@ def file_line_summary_of(
     ``header_lines`` (line 1 and its later copies) and ``records``, the
     number of CSV records once quoted line breaks join lines."""
     headers = file_headers(lines)
-    annotated = annotate_lines(lines, headers, lines_per_chunk, chunks_per_group)
-    body = annotated.groupBy("source_file").agg(
+    marked = mark_records(lines, headers, lines_per_chunk, chunks_per_group)
+    body = marked.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.count_if(without_mark(F.col("clean")) == F.lit("")).alias("_blank"),
         F.count_if(without_mark(F.col("clean")) == F.col("header")).alias("_copies"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ashgrove.functions.csv_dialect import clean_line, csv_fields, field_tokens, unquote
-from ashgrove.operators.line_records import DEFAULT_CHUNKS_PER_GROUP, annotate_lines, records_from_lines
+from ashgrove.operators.line_records import DEFAULT_CHUNKS_PER_GROUP, records_from_lines
 from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK
 from ashgrove.sources.tables import FIELD_NAMES
 
@@ -56,7 +56,7 @@ def parsed_records(
     by a line feed). Only line 1 can lose a byte-order mark: on a later line it
     belongs to the first value, and only ``record`` leaves it out."""
     layout = header_layout(lines, list_files)
-    records = records_from_lines(annotate_lines(lines, layout, lines_per_chunk, chunks_per_group))
+    records = records_from_lines(lines, layout, lines_per_chunk, chunks_per_group)
     records = records.withColumn("_tokens", field_tokens(F.col("text")))
 
     def field(name: str) -> F.Column:

@@ -14,7 +14,7 @@ import random
 import pytest
 
 from ashgrove.functions.csv_dialect import BOM
-from ashgrove.operators.line_records import annotate_lines, records_from_lines
+from ashgrove.operators.line_records import records_from_lines
 from ashgrove.plans.pending_files import file_line_summary_of, malformed_records_of, well_formed_records_of
 from ashgrove.sources.pending import parsed_records
 from ashgrove.sources.tables import FIELD_NAMES, injection_lines, list_files
@@ -91,9 +91,7 @@ def test_records_match_sequential_reader(spark, lines_per_chunk, chunks_per_grou
     for seed in range(3):
         files.update(_made_up_files(seed))
     lines = _lines_df(spark, files)
-    recs = records_from_lines(
-        annotate_lines(lines, lines_per_chunk=lines_per_chunk, chunks_per_group=chunks_per_group)
-    )
+    recs = records_from_lines(lines, lines_per_chunk=lines_per_chunk, chunks_per_group=chunks_per_group)
     got = sorted((r.source_file, r.line_no, r.text) for r in recs.collect())
     want = [(f, ln, text) for f, ln, _, text in expected_records(files)]
     assert got == want
@@ -218,3 +216,11 @@ def test_records_match_when_nothing_is_broadcast(spark, monkeypatch, lines_per_c
     got = sorted((r.source_file, r.line_no, r.n_fields, r.list_year) for r in parsed_records(lines, listed, lines_per_chunk).collect())
     want = [(f, ln, len(fields), 2017) for f, ln, fields, _ in expected_records(files)]
     assert got == want
+
+
+def test_single_line_records_are_not_moved(spark, small):
+    """Only the lines of records that span several are shuffled, and no text is stored."""
+    records = parsed_records(injection_lines(spark, small), list_files(spark, small))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    alone, spanning = plan.split("Union", 1)[1].split("ObjectHashAggregate", 1)
+    assert "hashpartitioning" not in alone and "hashpartitioning" in spanning
