@@ -243,16 +243,18 @@ def records_from_files(
     spark: SparkSession,
     *paths: str,
     files: DataFrame | None = None,
+    encoding: str = "UTF-8",
     well_formed_only: bool = False,
     lines_per_chunk: int = DEFAULT_LINES_PER_CHUNK,
     chunks_per_group: int = DEFAULT_CHUNKS_PER_GROUP,
 ) -> DataFrame:
     """Treatment records straight from delivered CSV files in storage, fields
     matched by header name. ``files`` lists the files' list years (as in
-    ``list_files``); without it ``list_year`` is null. With
+    ``list_files``) by their paths below the folder read; without it ``list_year``
+    is null. Files are in ``encoding``, unless ``files`` gives them one. With
     ``well_formed_only`` records whose field count differs from their
     header's are left out."""
-    lines = delivered_lines(spark, *paths)
+    lines = delivered_lines(spark, *paths, encoding=encoding, files=files)
     listing = files if files is not None else spark.createDataFrame([], LISTING_SCHEMA)
     parse = well_formed_records_of if well_formed_only else yearly_records_of
     return parse(lines, listing, lines_per_chunk, chunks_per_group)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK
 from ashgrove.plans.pending_files import load_pending
-from ashgrove.sources.delivered import number_lines, raw_lines
+from ashgrove.sources.delivered import common_folder, number_lines, raw_lines
 from ashgrove.streaming.park_counts import ANY_AGE
 
 
@@ -37,7 +37,7 @@ def arriving_lines(
     reader = spark.readStream.option("lineSep", "\n").option("pathGlobFilter", pattern).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return raw_lines(reader.text(landing))
+    return raw_lines(reader.text(landing), common_folder(landing))
 
 
 def start_loading(
