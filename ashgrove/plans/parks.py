@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ashgrove.functions.markers import NULL_MARKERS
 from ashgrove.functions.text import format_line
 from ashgrove.operators.aggregate import distinct_values, global_count, group_count, group_non_null_counts
+from ashgrove.operators.factorised import DEFAULT_ROWS_PER_BLOCK, expand_pairs, factorised_join
 from ashgrove.operators.keyed import empty_as_null, is_present, keyed
 from ashgrove.operators.ranking import top_k, with_position
 from ashgrove.operators.skew import DEFAULT_ROWS_PER_TASK, grid_join
@@ -413,3 +414,33 @@ FROM injections c JOIN injections p ON c.park = p.park
 WHERE c.list_year = 2016 AND p.list_year = 2015 AND c.park <> ''
 """
 
+
+def park_record_groups_of(
+    records: DataFrame,
+    year: int = DEFAULT_YEAR,
+    other: int = DEFAULT_PREVIOUS_YEAR,
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+) -> DataFrame:
+    """The records of :func:`park_record_join_of` by park, not yet paired: ``park``,
+    ``n_pairs``, ``side`` (``cur`` or ``prev``), ``block`` and ``members`` (file and
+    line of each record). It is as large as the two years, not as their product."""
+    sides = {
+        side: keyed(of_year(records, y), PARK).select(PARK, F.col("source_file").alias("file"), "line_no")
+        for side, y in (("cur", year), ("prev", other))
+    }
+    return factorised_join(sides, PARK, rows_per_block)
+
+
+def park_record_groups(
+    spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, other: int = DEFAULT_PREVIOUS_YEAR
+) -> DataFrame:
+    """Records of two years side by side in every park that both have."""
+    return park_record_groups_of(injections(spark, folder), year, other)
+
+
+def paired_records(groups: DataFrame) -> DataFrame:
+    """The pairs that :func:`park_record_groups` stands for, as
+    :func:`park_record_join` gives them; filter the groups first to pair some parks only."""
+    pairs = expand_pairs(groups, PARK, "cur", "prev")
+    names = [F.col(f"{side}.{field}").alias(f"{side}_{field}") for side in ("cur", "prev") for field in ("file", "line_no")]
+    return pairs.select(PARK, *names)
