@@ -38,13 +38,17 @@ def _stored(small: DataFrame) -> tuple[DataFrame, bool]:
     return small, small.count() <= MAX_BROADCAST_ROWS
 
 
-def join_bounded(big: DataFrame, small: DataFrame, on: list[str] | list[Column], how: str = "inner") -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting ``small`` only once it is
-    computed, counted and found within :data:`MAX_BROADCAST_ROWS`; a larger table
-    is joined by shuffle. Broadcasting keeps ``big``'s partitioning, so its
-    parallelism survives the join."""
+def bounded(small: DataFrame) -> DataFrame:
+    """``small``, computed once, for any number of joins: broadcast if it was found
+    within :data:`MAX_BROADCAST_ROWS`, by shuffle otherwise. Broadcasting keeps the
+    other side's partitioning, so its parallelism survives the join."""
     small, is_small = _stored(small)
-    return big.join(F.broadcast(small) if is_small else small, on, how)
+    return F.broadcast(small) if is_small else small
+
+
+def join_bounded(big: DataFrame, small: DataFrame, on: list[str] | list[Column], how: str = "inner") -> DataFrame:
+    """Join ``small`` to ``big`` as :func:`bounded` allows."""
+    return big.join(bounded(small), on, how)
 
 
 def attach_per_file(

@@ -10,7 +10,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ashgrove.operators.aggregate import group_count
@@ -18,6 +18,7 @@ from ashgrove.operators.keyed import keyed
 from ashgrove.plans.parks import PARK
 from ashgrove.sources.published import latest, publish
 from ashgrove.sources.tables import INJECTIONS, injections, read_table, table_path
+from ashgrove.sources.taken_in import TakenIn
 from ashgrove.workspace import location_key, stable_dir
 
 YEAR = "list_year"
@@ -53,7 +54,7 @@ QUALIFY row_number() OVER (PARTITION BY park ORDER BY list_year) = 1
 """
 
 
-def park_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+def park_name_variants_of(records: DataFrame) -> DataFrame:
     """Park names that differ only in case, spaces or the encoding of accents,
     each with its records and the most used spelling of the name."""
 
@@ -61,21 +62,30 @@ def park_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     def folded(names: pd.Series) -> pd.Series:
         return names.map(lambda x: re.sub(" +", " ", unicodedata.normalize("NFD", x).lower()).strip(" "))
 
-    counts = group_count(keyed(injections(spark, folder), PARK), PARK).withColumn("name", folded(PARK))
+    counts = group_count(keyed(records, PARK), PARK).withColumn("name", folded(PARK))
     # The most records first, then the smallest spelling.
     best = counts.groupBy("name").agg(F.min(F.struct(-F.col("n"), PARK)).alias("best"), F.count(F.lit(1)).alias("spellings"))
     best = best.where("spellings > 1").select("name", F.col(f"best.{PARK}").alias("main_park"))
     return counts.join(best, "name").select(PARK, "n", "main_park")
 
 
-def season_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Treated trees of every list year by treatment date, with running totals."""
-    given = F.col("treated_on")
+def park_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The variants among all park names of the lists."""
+    return park_name_variants_of(injections(spark, folder))
+
+
+def treatment_date(given: Column) -> Column:
+    """The date that a list gives as ``YYYY-MM-DD`` or ``DD/MM/YYYY``; null for all else."""
     iso = F.when(given.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), given).when(
         given.rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"),
         F.concat_ws("-", F.substring(given, 7, 4), F.substring(given, 4, 2), F.substring(given, 1, 2)),
     )
-    dated = injections(spark, folder).select(YEAR, F.when(~iso.startswith("0000"), iso.try_cast("date")).alias("treated_date"))
+    return F.when(~iso.startswith("0000"), iso.try_cast("date"))
+
+
+def season_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Treated trees of every list year by treatment date, with running totals."""
+    dated = injections(spark, folder).select(YEAR, treatment_date(F.col("treated_on")).alias("treated_date"))
     days = group_count(dated.where("treated_date is not null"), YEAR, "treated_date")
     so_far = Window.partitionBy(YEAR).orderBy("treated_date").rowsBetween(Window.unboundedPreceding, 0)
     totals = days.withColumn("total", F.sum("n").over(so_far))
@@ -146,9 +156,15 @@ def update_register(records: DataFrame, home: str) -> DataFrame:
 
 def tree_register(spark: SparkSession, folder: str) -> DataFrame:
     """The register of treated trees over the loaded records, kept in the shared
-    folder at a place fixed by the source."""
-    home = stable_dir(spark, "tree_register", location_key(table_path(folder, INJECTIONS)))
-    return update_register(injections(spark, folder), home)
+    folder at a place fixed by the source. Each call reads only files it hasn't taken in
+    yet; if one of the others has changed, the register is built anew."""
+    source = table_path(folder, INJECTIONS)
+    taken = TakenIn(spark, source, stable_dir(spark, "tree_register", location_key(source)))
+    if taken.has_new:
+        update_register(taken.new_rows(), taken.state)
+        taken.finish()
+    register = latest(spark, taken.state)[0]
+    return latest_records(injections(spark, folder)) if register is None else register
 
 
 TREE_REGISTER_SQL = """

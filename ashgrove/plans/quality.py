@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ashgrove.operators.aggregate import distinct_values, group_count
+from ashgrove.operators.copies import split_copies
 from ashgrove.operators.keyed import is_keyed
-from ashgrove.operators.per_file import MAX_BROADCAST_ROWS
 from ashgrove.sources.tables import injections, list_files
 
 YEAR = "list_year"
@@ -56,23 +56,10 @@ WHERE year(f.received_at) - f.list_year >= 2
 
 def repeated_records_of(records: DataFrame) -> DataFrame:
     """Every distinct row that occurs more than once, identical in every
-    column, with ``copies``, the number of times it occurs.
-
-    Grouping on every column shuffles every distinct row. Rows are first
-    counted by a 64-bit hash of all their columns, which moves one small row
-    per hash and task. When the hashes seen more than once are few enough to
-    broadcast, each task keeps only rows with such a hash (the repeated rows
-    and rare collisions) and only those are grouped exactly; otherwise every
-    row is grouped exactly, in one shuffle.
-    """
-    columns = records.columns
-    hashed = records.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in columns]))
-    repeated = group_count(hashed, "_row_hash", name="_n").where(F.col("_n") > 1).select("_row_hash")
-    if repeated.count() <= MAX_BROADCAST_ROWS:
-        candidates = hashed.join(F.broadcast(repeated), "_row_hash", "left_semi").drop("_row_hash")
-    else:
-        candidates = records
-    return group_count(candidates, *columns, name="copies").where(F.col("copies") > 1)
+    column, with ``copies``, the number of times it occurs. Only rows that may have
+    copies are compared in full (:mod:`ashgrove.operators.copies`)."""
+    _, candidates = split_copies(records)
+    return group_count(candidates, *records.columns, name="copies").where(F.col("copies") > 1)
 
 
 def repeated_records(spark: SparkSession, folder: str) -> DataFrame:

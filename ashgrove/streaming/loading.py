@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ashgrove.operators.per_file import DEFAULT_LINES_PER_CHUNK
 from ashgrove.plans.pending_files import load_pending
 from ashgrove.sources.delivered import common_folder, number_lines, raw_lines
-from ashgrove.streaming.park_counts import ANY_AGE
+from ashgrove.streaming.changing_results import ANY_AGE
 
 
 # Names of the files to load, in any case, compressed or not.

@@ -3,59 +3,28 @@
 Loaded records arrive as new Parquet files, in any order and possibly years
 after their list year. A Structured Streaming query counts keyed records per
 (list_year, park) in Spark's state store, so nothing is dropped for lateness
-and no watermark is needed: the key space is (year, park), not time.
-
-Each micro-batch emits the keys whose counts changed ("update" mode) and
-appends them to the result table under ``batches/batch_id=<id>``; a batch run
-again after a stop emits the same rows, so a second copy changes nothing.
-Nothing is ever overwritten or removed. The checkpoint
-records which files each batch read and the counts so far, so a restart
-resumes at the first unfinished batch without losing or counting a row twice.
-The current count of a key is the one written by the latest batch that
-touched it. :func:`compact_park_counts` folds all batches so far into a
-snapshot under ``snapshots``, valid once it is whole; later reads take that
-snapshot and only the batches after it.
+and no watermark is needed: the key space is (year, park), not time. The counts are
+kept as :mod:`ashgrove.streaming.changing_results` describes.
 """
 
 from __future__ import annotations
 
-import os
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ashgrove.operators.keyed import keyed
 from ashgrove.plans.parks import PARK
-from ashgrove.sources.published import latest, publish, read_if_there
 from ashgrove.sources.tables import INJECTIONS, table_path
+from ashgrove.sources.taken_in import TakenIn
+from ashgrove.streaming import changing_results
 from ashgrove.workspace import location_key, stable_dir
 
 YEAR = "list_year"
-# By default Spark skips files a week older than the newest; deliveries may be older.
-ANY_AGE = "36500d"
-COUNTS_SCHEMA = StructType(
-    [StructField(YEAR, IntegerType()), StructField(PARK, StringType()), StructField("n", LongType())]
-)
-
-
-def arriving_records(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the records in the Parquet files at ``source``.
-
-    ``source`` is a folder that new files land in, or a single file, which is
-    then read as the only file of its folder that has its name.
-    """
-    files = spark.read.parquet(source)
-    reader = spark.readStream.schema(files.schema).option("maxFileAge", ANY_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    listed = [f.rstrip("/") for f in files.inputFiles()]
-    if len(listed) == 1 and listed[0].endswith("/" + os.path.basename(source.rstrip("/"))):
-        folder, name = os.path.split(source.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
+KEYS = [YEAR, PARK]
+COUNTS_SCHEMA = f"{YEAR} int, {PARK} string, n bigint"
+
+arriving_records = changing_results.arriving_rows
 
 
 def running_park_counts(records: DataFrame) -> DataFrame:
@@ -70,75 +39,30 @@ def start_park_counts(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start keeping the counts of ``records`` (a stream) in ``table``.
-
-    With ``available_now`` the query processes every file present and stops;
-    otherwise it runs until stopped, triggering every ``processing_time``.
-    """
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        # A batch run again after a stop emits the same rows, so appending
-        # them again changes no count.
-        changed.write.mode("append").parquet(f"{table}/batches/batch_id={batch_id}")
-
-    writer = (
-        running_park_counts(records)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def _counts_after(spark: SparkSession, table: str) -> tuple[DataFrame | None, int, int]:
-    """The newest snapshot with the batches after it, as ``list_year``, ``park``,
-    ``n`` and ``batch_id``; the snapshot's last batch and the last one of all."""
-    snapshot, upto = latest(spark, f"{table}/snapshots")
-    parts = [] if snapshot is None else [snapshot.select(YEAR, PARK, "n", F.lit(upto).cast("bigint").alias("batch_id"))]
-    batches = read_if_there(spark, f"{table}/batches")
-    last = upto
-    if batches is not None:
-        batches = batches.select(YEAR, PARK, "n", F.col("batch_id").cast("bigint").alias("batch_id"))
-        newest = batches.agg(F.max("batch_id")).first()[0]
-        last = max(upto, -1 if newest is None else newest)
-        parts.append(batches.where((F.col("batch_id") > upto) & (F.col("batch_id") <= last)))
-    return (reduce(DataFrame.unionByName, parts) if parts else None), upto, last
-
-
-def _folded(rows: DataFrame) -> DataFrame:
-    newest = rows.groupBy(YEAR, PARK).agg(F.max_by("n", "batch_id").alias("n"))
-    return newest.select(F.col(YEAR).cast("int"), PARK, F.col("n").cast("bigint"))
+    """Start keeping the counts of ``records`` (a stream) in ``table``."""
+    return changing_results.start(running_park_counts(records), table, checkpoint, available_now, processing_time)
 
 
 def current_park_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The latest count of every (list_year, park) in ``table``; no rows
-    before the first batch has been written."""
-    rows, _, _ = _counts_after(spark, table)
-    return spark.createDataFrame([], COUNTS_SCHEMA) if rows is None else _folded(rows)
+    """The latest count of every (list_year, park) in ``table``."""
+    return changing_results.current(spark, table, KEYS, COUNTS_SCHEMA)
 
 
 def compact_park_counts(spark: SparkSession, table: str) -> None:
-    """Publish the current counts as a snapshot up to the last batch written, so
-    later reads skip the batches before it. A snapshot whose writing was stopped
-    is never read; batches a running stream adds meanwhile carry later ids and
-    stay visible."""
-    rows, upto, last = _counts_after(spark, table)
-    if last > upto:
-        publish(_folded(rows), f"{table}/snapshots", last)
+    """Fold the batches of ``table`` into a snapshot."""
+    changing_results.compact(spark, table, KEYS)
 
 
 def park_counts_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the running counts over the ``injections`` of a dataset folder up
     to date and return them. The checkpoint and table live in the session's
     shared folder at a place fixed by the source, so each call resumes where
-    the previous one stopped."""
+    the previous one stopped; if a counted file has changed since, all are
+    counted again."""
     source = table_path(folder, INJECTIONS)
-    home = stable_dir(spark, "park_counts_incremental", location_key(source))
-    query = start_park_counts(arriving_records(spark, source), f"{home}/counts", f"{home}/checkpoint")
-    query.awaitTermination()
-    compact_park_counts(spark, f"{home}/counts")
-    return current_park_counts(spark, f"{home}/counts")
+    taken = TakenIn(spark, source, stable_dir(spark, "park_counts_incremental", location_key(source)))
+    if taken.has_new:
+        start_park_counts(arriving_records(spark, source), f"{taken.state}/counts", f"{taken.state}/checkpoint").awaitTermination()
+        compact_park_counts(spark, f"{taken.state}/counts")
+        taken.finish()
+    return current_park_counts(spark, f"{taken.state}/counts")

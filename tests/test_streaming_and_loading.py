@@ -151,3 +151,43 @@ def test_landing_files_load_once(spark, small, scratch):
     loaded = pending_files.yearly_table(spark, table)
     expected = pending_files.yearly_records_of(lines, files)
     assert _as_set(loaded) == _as_set(expected)
+
+
+def test_a_rewritten_source_is_counted_again(spark, scratch):
+    """Made-up records; the second file replaces the first under the same name."""
+    from ashgrove.plans.programme import tree_register
+    from ashgrove.streaming.park_counts import park_counts_incremental
+
+    columns = "list_year int, park string, tree_id bigint, loaded_at timestamp_ntz, source_file string, line_no bigint, borough string, species string, dbh_cm string"
+    folder = f"{scratch}/injections.parquet"
+
+    def write(name: str, *rows: tuple) -> None:
+        spark.createDataFrame([(*r, None, "f", 1, None, None, None) for r in rows], columns).coalesce(1).write.parquet(f"{scratch}/{name}")
+        part = next(p for p in os.listdir(f"{scratch}/{name}") if p.endswith(".parquet"))
+        os.makedirs(folder, exist_ok=True)
+        shutil.copyfile(f"{scratch}/{name}/{part}", f"{folder}/{name.split('-')[0]}.parquet")
+
+    def state() -> tuple[set, set, set]:
+        register = tree_register(spark, scratch)
+        counts = {tuple(r) for r in park_counts_incremental(spark, scratch).collect()}
+        return counts, {(r.tree_id, r.park) for r in register.collect()}, set(register.inputFiles())
+
+    write("a-1", (2016, "A", 1), (2016, "A", 2))
+    first = state()
+    assert first[:2] == ({(2016, "A", 2)}, {(1, "A"), (2, "A")})
+    assert state() == first, "without new files no new copy of the register is written"
+    write("b-1", (2017, "B", 1))
+    assert state()[:2] == ({(2016, "A", 2), (2017, "B", 1)}, {(1, "B"), (2, "A")})
+    write("a-2", (2016, "C", 3))
+    assert state()[:2] == ({(2016, "C", 1), (2017, "B", 1)}, {(1, "B"), (3, "C")})
+
+
+def test_repeat_injections_match_sql_and_resume(spark, small):
+    from ashgrove.streaming import repeat_injections as repeats
+    from tests.sql_check import duckdb_rows, spark_rows
+
+    plain = lambda rows: sorted([round(v, 6) if isinstance(v, float) else v for v in r] for r in rows)
+    for _ in range(2):
+        columns, got = spark_rows(repeats.repeat_injections(spark, small))
+        want_columns, want = duckdb_rows(small, repeats.REPEAT_INJECTIONS_SQL)
+        assert columns == want_columns and got and plain(got) == plain(want)
