@@ -255,11 +255,20 @@ def test_nearest_codes_match_brute_force(spark):
     assert [tuple(r) for r in got] == want
 
 
-def test_vectors_wider_than_a_code_are_refused(spark):
-    code = lambda n: spark.range(1).select(F.array_repeat(F.lit(1.0), n).alias("v")).select(binary_search.sign_code("v")).first()[0]
-    assert code(64) == -1
-    with pytest.raises(Exception, match="a vector has 65 numbers"):
-        code(65)
+def test_wide_codes_match_brute_force(spark):
+    rng = random.Random(8)
+    base = [[rng.uniform(-1, 1) for _ in range(768)] for _ in range(6)]
+    flipped = lambda v, n: [-x if i in chosen else x for chosen in [set(rng.sample(range(768), n))] for i, x in enumerate(v)]
+    vectors = base + [flipped(rng.choice(base), rng.randrange(90)) for _ in range(120)] + [base[0]] * 9
+    vectors += [None, [], [None, float("nan"), 1.0], base[1][:70]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "id bigint, v array<float>").select("id", binary_search.sign_code("v").alias("code"))
+    got = binary_search.nearest_codes(rows, rows.where("id % 10 = 0 or id > 134"), 4).orderBy("query_id", "rank").collect()
+    signs = {i: {n for n, x in enumerate(v) if x and x > 0} for i, v in enumerate(vectors) if v is not None}
+    want = []
+    for q in (i for i in signs if i % 10 == 0 or i > 134):
+        near = sorted((len(signs[q] ^ signs[i]), i) for i in signs if i != q)[:4]
+        want += [(q, n + 1, i, d) for n, (d, i) in enumerate(near)]
+    assert [tuple(r) for r in got] == want
 
 
 def test_repeated_passages_match_brute_force(docs, texts):
