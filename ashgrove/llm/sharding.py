@@ -6,20 +6,23 @@ best, until the table is full, so every shard holds the same number of slots
 give or take one. A document's key hashes to a slot, and the slot names its
 shard. When a shard is added or removed, few other documents move.
 
-The table is one row's work for Spark's array functions. Its size depends on
-the number of shards alone, never on the data, so it is always broadcast.
+The table's size depends on the number of shards alone, never on the data: 100
+slots for each. So it is filled before the job, in time that grows little faster
+than the table, and is always broadcast. Documents are placed by Spark's own
+functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ashgrove.sources.tables import read_table
 
 N_SHARDS = 64
 SLOTS_PER_SHARD = 100
-MAX_SHARDS = 256
 
 
 def table_size(n_shards: int, slots_per_shard: int = SLOTS_PER_SHARD) -> int:
@@ -30,6 +33,27 @@ def table_size(n_shards: int, slots_per_shard: int = SLOTS_PER_SHARD) -> int:
     return n
 
 
+def _take_turns(orders: list[tuple[int, int]], size: int) -> list[list[int]]:
+    """The slots of each shard, given the (a, b) of its order of preference.
+
+    The slot at the next place of an order lies a fixed step further on. Each
+    shard goes on from the slot it claimed last, since all it likes better are taken.
+    """
+    steps = [pow(a, -1, size) for a, _ in orders]
+    at = [-b * step % size for (_, b), step in zip(orders, steps)]
+    taken = bytearray(size)
+    owned: list[list[int]] = [[] for _ in orders]
+    for turn in range(size):
+        shard = turn % len(orders)
+        slot, step = at[shard], steps[shard]
+        while taken[slot]:
+            slot = (slot + step) % size
+        taken[slot] = 1
+        at[shard] = slot
+        owned[shard].append(slot)
+    return owned
+
+
 def lookup_table(spark: SparkSession, shards: list[str], slots_per_shard: int = SLOTS_PER_SHARD) -> DataFrame:
     """``slot``, ``shard``: who owns each slot. ``shards`` are distinct names.
 
@@ -37,45 +61,19 @@ def lookup_table(spark: SparkSession, shards: list[str], slots_per_shard: int =
     size, with a and b from the shard's name; the size is prime, so this runs
     through all places once.
     """
-    if not shards or len(set(shards)) != len(shards) or len(shards) > MAX_SHARDS:
-        raise ValueError(f"between 1 and {MAX_SHARDS} distinct shard names are needed")
+    if not shards or len(set(shards)) != len(shards):
+        raise ValueError("distinct shard names are needed, one at least")
     size = table_size(len(shards), slots_per_shard)
 
-    def order(name: Column) -> Column:
-        a = F.pmod(F.xxhash64(name, F.lit("step")), F.lit(size - 1)) + 1
-        return F.struct(a.alias("a"), F.pmod(F.xxhash64(name, F.lit("start")), F.lit(size)).alias("b"))
-
-    def claim(state: Column, turn: Column) -> Column:
-        def best_slot(mine: Column) -> Column:
-            # Place and slot in one number: the least is the best-liked free slot.
-            return F.array_min(
-                F.transform(state["free"], lambda s: F.pmod(mine["a"] * s + mine["b"], F.lit(size)) * size + s)
-            )
-
-        def claimed(best: Column) -> Column:
-            slot = F.pmod(best, F.lit(size))
-            return F.struct(
-                state["orders"].alias("orders"),
-                F.array_remove(state["free"], slot).alias("free"),
-                F.array_append(state["claimed"], slot).alias("claimed"),
-            )
-
-        # A function over a one-element array computes its argument once, not for every slot.
-        mine = F.array(F.get(state["orders"], turn % len(shards)))
-        return F.get(F.transform(F.transform(mine, best_slot), claimed), F.lit(0))
-
-    names = F.array(*[F.lit(s) for s in shards])
-    start = F.struct(
-        F.transform(names, order).alias("orders"),
-        F.sequence(F.lit(0).cast("bigint"), F.lit(size - 1).cast("bigint")).alias("free"),
-        F.array().cast("array<bigint>").alias("claimed"),
-    )
-    turns = F.sequence(F.lit(0), F.lit(size - 1))
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.posexplode(F.aggregate(turns, start, claim, lambda s: s["claimed"])).alias("turn", "slot"))
-        .select("slot", F.get(names, F.col("turn") % len(shards)).alias("shard"))
-    )
+    def listed(rows: list, schema: str) -> DataFrame:
+        return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
+
+    a = F.pmod(F.xxhash64("shard", F.lit("step")), F.lit(size - 1)) + 1
+    b = F.pmod(F.xxhash64("shard", F.lit("start")), F.lit(size))
+    orders = {r.shard: (r.a, r.b) for r in listed([{"shard": s} for s in shards], "shard:string").select("shard", a.alias("a"), b.alias("b")).collect()}
+    owned = _take_turns([orders[s] for s in shards], size)
+    table = listed([{"shard": s, "slots": slots} for s, slots in zip(shards, owned)], "shard:string,slots:array<bigint>")
+    return table.select(F.explode("slots").alias("slot"), "shard")
 
 
 def with_shard(docs: DataFrame, key: str, shards: list[str], slots_per_shard: int = SLOTS_PER_SHARD) -> DataFrame:

@@ -102,6 +102,12 @@ def test_shards_take_turns(spark, docs):
     assert placed.where("shard is null").isEmpty()
 
 
+def test_thousands_of_shards_own_equal_parts(spark):
+    names = [f"shard {i}" for i in range(4096)]
+    owned = sharding.lookup_table(spark, names).groupBy("shard").count()
+    assert {(r["count"]) for r in owned.collect()} <= {100, 101} and owned.count() == 4096
+
+
 def test_page_text_without_its_surroundings():
     page = """<body class="no-sidebar"><header><a href=/>Home</a></header><div id="cookie-notice">We use cookies, many, all day.</div>
     <div class="content"><h1>Title</h1><p>First, with commas, and long enough to be taken for text of the article, surely.<p>Second &amp; <b>short
