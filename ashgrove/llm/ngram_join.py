@@ -9,8 +9,12 @@ How it works, on sets rather than documents (equal sets are one):
 
 1. All n-grams have one global order, rare ones first. Linked sets must share
    one of their first ``n - ceil(0.8 n) + 1`` n-grams, so only these are indexed.
-2. For every indexed n-gram, one of its sets is the pivot, and the others are
-   compared with the pivot alone. Links to a pivot already connect most copies.
+   At the first one they share, neither can have so many n-grams behind it that
+   too few are left. Edits make rare n-grams, which come first, so this alone
+   tells most heavily edited copies of a text apart.
+2. For every indexed n-gram, the set with the fewest n-grams of its own is the
+   pivot: it is the least edited copy of a group. The others are compared with the
+   pivot alone, and links to it already connect most copies.
 3. Sets that a pivot does not link are compared with the other sets of that
    n-gram, unless both are connected by now or their distances from the pivot
    differ by more than 0.2: Jaccard distance is a metric, so they cannot link.
@@ -235,19 +239,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
     copies = sets.join(firsts, "key").where("doc_id != first").select("doc_id").distinct()
     index = join_few(sets.where("n > 0"), copies, "left_anti").select(
-        F.explode("prefix").alias("gram"), F.col("doc_id").alias("key"), F.col("n").cast("int").alias("n")
+        F.posexplode("prefix").alias("place", "gram"), F.col("doc_id").alias("key"), F.col("n").cast("int").alias("n")
     )
     recurring = index.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("gram")
-    shared = index.join(recurring, "gram").distinct()
-    shared = stored(shared.select("gram", F.struct("key", "n").alias("set")), "shared")
-    pivots = shared.groupBy("gram").agg(F.min("set").alias("pivot"))
-    shared = shared.join(pivots, "gram")
-
-    def near_size(a: str, b: str):
-        return (100 * F.least(f"{a}.n", f"{b}.n") >= MIN_PERCENT * F.greatest(f"{a}.n", f"{b}.n"))
+    shared = stored(index.join(recurring, "gram").distinct(), "shared")
+    # Sets with few n-grams of their own lie in the middle of a group of edited copies.
+    indexed = F.col("n") - F.ceil(F.col("n") * MIN_PERCENT / 100) + 1
+    own = shared.groupBy("key", "n").agg((indexed - F.count(F.lit(1))).alias("own"))
+    middle = shared.join(own, ["key", "n"]).groupBy("gram").agg(F.min(F.struct("own", "key", "n", "place")).alias("pivot"))
+    shared = shared.select("gram", F.struct("key", "n", "place").alias("set"))
+    shared = shared.join(middle.select("gram", F.struct("pivot.key", "pivot.n", "pivot.place").alias("pivot")), "gram")
+
+    def may_link(a: str, b: str) -> Column:
+        # No n-gram before the first one they share is in both.
+        left = F.least(F.col(f"{a}.n") - F.col(f"{a}.place"), F.col(f"{b}.n") - F.col(f"{b}.place"))
+        return (100 + MIN_PERCENT) * left >= MIN_PERCENT * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
     def as_pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
-        flat = rows.where(near_size(a, b)).select(F.least(a, b).alias("x"), F.greatest(a, b).alias("y"))
+        flat = rows.where(may_link(a, b)).select(F.least(a, b).alias("x"), F.greatest(a, b).alias("y"))
         return flat.select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct()
 
     first = stored(overlaps(as_pairs(shared.where("set.key != pivot.key"), "pivot", "set"), docs, f"{home}/first-pairs"), "first")
@@ -264,7 +273,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = placed.where("not linked").select("gram", *[F.col(c).alias(f"other_{c}") for c in ("set", "least", "most", "component")])
     apart = F.greatest(F.col("least") - F.col("other_most"), F.col("other_least") - F.col("most"))
     far = F.coalesce(apart > 1 - MIN_PERCENT / 100 + 1e-9, F.lit(False))
-    more = rest.join(placed, "gram").where((F.col("component") != F.col("other_component")) & ~far & near_size("set", "other_set"))
+    more = rest.join(placed, "gram").where((F.col("component") != F.col("other_component")) & ~far & may_link("set", "other_set"))
     more = as_pairs(more, "set", "other_set").join(first, ["a", "b"], "left_anti")
     second = overlaps(more, docs, f"{home}/second-pairs")
     links = stored(links.unionByName(second.where("linked").select("a", "b")), "links")

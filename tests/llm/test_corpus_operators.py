@@ -163,6 +163,22 @@ def test_components_match_all_pairs(docs, texts):
     assert got == _components(texts)
 
 
+def test_components_of_edited_copies_without_their_original(spark):
+    rng = random.Random(3)
+    base = [f"w{rng.randint(0, 500)}" for _ in range(150)]
+    texts = {}
+    for i in range(120):
+        words = list(base)
+        for _ in range(rng.randint(1, 7)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 2)] = [rng.choice(["new", "old", f"x{i}"])] * rng.randint(0, 2)
+        texts[i * 37 % 1009] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()) * 2, "doc_id bigint, text string")
+    got = ngram_join.near_duplicates(docs).collect()
+    assert len(got) == 2 * len(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _components(texts)
+
+
 def test_components_of_a_chain(spark, scratch):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (5, 5)], "a bigint, b bigint")
     got = {r.node: r.component for r in connected_components(edges, scratch).collect()}
