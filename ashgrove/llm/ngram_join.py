@@ -12,7 +12,7 @@ How it works, on sets rather than documents (equal sets are one):
    At the first one they share, neither can have so many n-grams behind it that
    too few are left. Edits make rare n-grams, which come first, so this alone
    tells most heavily edited copies of a text apart.
-2. For every indexed n-gram, the set with the fewest n-grams of its own is the
+2. For every indexed n-gram, the set with the fewest rare n-grams is the
    pivot: it is the least edited copy of a group. The others are compared with the
    pivot alone, and links to it already connect most copies.
 3. Sets that a pivot does not link are compared with the other sets of that
@@ -39,7 +39,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ashgrove.llm.joins import join_few
@@ -128,28 +128,29 @@ def frequent_grams(docs: DataFrame) -> np.ndarray:
 
 
 def indexed_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``doc_id``, ``n`` (n-grams), ``key`` (hash of the set) and ``prefix``, the
-    n-grams by which links are found."""
+    """``doc_id``, ``n`` (n-grams), ``key`` (hash of the set), ``prefix``, the
+    n-grams by which links are found, and ``own``, how many of these aren't frequent."""
     by_value = np.argsort(frequent)
     shared = docs.sparkSession.sparkContext.broadcast((frequent[by_value], by_value))
 
-    def prefix(grams: np.ndarray, values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def prefix(grams: np.ndarray, values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, int]:
         size = len(grams) - -(-MIN_PERCENT * len(grams) // 100) + 1
         if not len(values) or not len(grams):
-            return grams[:size]
+            return grams[:size], min(size, len(grams))
         at = np.minimum(np.searchsorted(values, grams), len(values) - 1)
         place = np.where(values[at] == grams, places[at], -1)
-        return grams[np.argsort(place, kind="stable")[:size]]
+        first = np.argsort(place, kind="stable")[:size]
+        return grams[first], int((place[first] < 0).sum())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         values, places = shared.value
         for docs in batches:
             for ids, sets in _slices(docs):
                 keys = [int.from_bytes(blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) for s in sets]
-                prefixes = [prefix(s, values, places) for s in sets]
-                yield pd.DataFrame({"doc_id": ids, "n": [len(s) for s in sets], "key": keys, "prefix": prefixes})
+                prefixes, own = zip(*[prefix(s, values, places) for s in sets])
+                yield pd.DataFrame({"doc_id": ids, "n": [len(s) for s in sets], "key": keys, "prefix": prefixes, "own": own})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, n bigint, key bigint, prefix array<bigint>")
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, n bigint, key bigint, prefix array<bigint>, own int")
 
 
 def _fragments(docs: DataFrame, fragments: range) -> DataFrame:
@@ -239,16 +240,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
     copies = sets.join(firsts, "key").where("doc_id != first").select("doc_id").distinct()
     index = join_few(sets.where("n > 0"), copies, "left_anti").select(
-        F.posexplode("prefix").alias("place", "gram"), F.col("doc_id").alias("key"), F.col("n").cast("int").alias("n")
+        F.posexplode("prefix").alias("place", "gram"), F.col("doc_id").alias("key"), F.col("n").cast("int").alias("n"), "own"
     )
     recurring = index.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("gram")
-    shared = stored(index.join(recurring, "gram").distinct(), "shared")
-    # Sets with few n-grams of their own lie in the middle of a group of edited copies.
-    indexed = F.col("n") - F.ceil(F.col("n") * MIN_PERCENT / 100) + 1
-    own = shared.groupBy("key", "n").agg((indexed - F.count(F.lit(1))).alias("own"))
-    middle = shared.join(own, ["key", "n"]).groupBy("gram").agg(F.min(F.struct("own", "key", "n", "place")).alias("pivot"))
-    shared = shared.select("gram", F.struct("key", "n", "place").alias("set"))
-    shared = shared.join(middle.select("gram", F.struct("pivot.key", "pivot.n", "pivot.place").alias("pivot")), "gram")
+    # Rows already lie by n-gram here, so the pivots need no further shuffle.
+    pivot = F.min(F.struct("own", "key", "n", "place")).over(Window.partitionBy("gram"))
+    shared = index.join(recurring, "gram").distinct().withColumn("pivot", pivot)
+    set_and_pivot = [F.struct(*[f"{of}{c}" for c in ("key", "n", "place")]).alias(name) for name, of in (("set", ""), ("pivot", "pivot."))]
+    shared = stored(shared.select("gram", *set_and_pivot), "shared")
 
     def may_link(a: str, b: str) -> Column:
         # No n-gram before the first one they share is in both.
