@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ashgrove.workspace import run_dir
+from ashgrove.workspace import RunTables, run_dir, store
 
 # Rows up to which the smaller side is broadcast, so that texts are not shuffled.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def join_few(docs: DataFrame, few: DataFrame, how: str, on: str | list[str] = "doc_id") -> DataFrame:
+def join_few(
+    docs: DataFrame, few: DataFrame, how: str, on: str | list[str] = "doc_id", tables: RunTables | None = None, name: str = "few"
+) -> DataFrame:
     """``docs`` joined with ``few``, which is computed and counted first: it is
-    broadcast only up to ``MAX_BROADCAST_ROWS`` rows, beyond that Spark shuffles."""
-    spark = docs.sparkSession
-    stored = run_dir(spark, "few")
-    few.write.parquet(stored)
-    few = spark.read.parquet(stored)
+    broadcast only up to ``MAX_BROADCAST_ROWS`` rows, beyond that Spark shuffles.
+    It is kept among ``tables`` as ``name``, if they are given."""
+    few = store(few, tables.path(name) if tables else run_dir(docs.sparkSession, "few"))
     return docs.join(F.broadcast(few) if few.count() <= MAX_BROADCAST_ROWS else few.hint("merge"), on, how)
 
 

@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from ashgrove.llm.joins import join_few
 from ashgrove.llm.polynomial import PartHashes
 from ashgrove.sources.tables import read_table
-from ashgrove.workspace import run_dir
+from ashgrove.workspace import RunTables
 
 LENGTH = 100
 _GRAM = 20
@@ -122,7 +122,7 @@ def sampled_parts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, start int, n int, sample int, part bigint, gram bigint")
 
 
-def named_runs(docs: DataFrame, parts: DataFrame, width: int) -> DataFrame:
+def named_runs(docs: DataFrame, parts: DataFrame, width: int, tables: RunTables) -> DataFrame:
     """``parts`` cut into runs of up to ``width`` strings: ``doc_id``, ``start``,
     ``n``, ``sample`` and ``name``, the hash of the bytes common to such a run.
 
@@ -148,7 +148,7 @@ def named_runs(docs: DataFrame, parts: DataFrame, width: int) -> DataFrame:
 
     gathered = parts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "sample")).alias("p"))
     gathered = gathered.select("doc_id", "p.start", "p.n", "p.sample")
-    return join_few(docs.select("doc_id", "text"), gathered, "inner").mapInPandas(
+    return join_few(docs.select("doc_id", "text"), gathered, "inner", tables=tables, name=f"gathered-{width}").mapInPandas(
         run, "doc_id bigint, start int, n int, sample int, name bigint"
     )
 
@@ -173,33 +173,43 @@ def _merged(docs: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``spans``: the byte ranges to remove, for documents that have any."""
-    spark = docs.sparkSession
-    home = run_dir(spark, "repeated_passages")
+    """``doc_id``, ``spans``: the byte ranges to remove, for documents that have any.
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{home}/{name}")
-        return spark.read.parquet(f"{home}/{name}")
+    Names are counted in a query of their own, so that what it shuffles is freed
+    before the named rows are shuffled to join them.
+    """
+    tables = RunTables(docs.sparkSession, "repeated_passages")
+
+    def recurring(rows: DataFrame, key: str, name: str) -> DataFrame:
+        counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("times"))
+        return tables.keep(counts.where("times > 1").select(key), name)
 
     sampled = sampled_parts(docs)  # read twice: sampling again costs less than keeping every part
-    shared = sampled.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("gram")
-    parts = stored(sampled.join(shared, "gram"), "parts")
+    parts = tables.keep(sampled.join(recurring(sampled, "gram", "shared_grams"), "gram"), "parts")
+    tables.drop_all_but("parts")
 
     place = F.struct("doc_id", "start", "n", "sample")
-    firsts = stored(parts.groupBy("gram", "part").agg(F.min(place).alias("first")), "firsts")
+    firsts = tables.keep(parts.groupBy("gram", "part").agg(F.min(place).alias("first")), "firsts")
     later = parts.join(firsts, ["gram", "part"]).where(place != F.col("first"))
-    spans = later.select("doc_id", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("end"))
-
-    mixed = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("gram")
-    open_parts = stored(firsts.join(mixed, "gram").select("first.*"), "open_parts")
-    runs = stored(named_runs(docs, open_parts, _RUN), "runs")
-    recurring = runs.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name")
-    open_runs = stored(runs.join(recurring, "name").drop("name"), "open_runs")
-    strings = stored(named_runs(docs, open_runs, 1), "strings")
-    repeated = strings.groupBy("name").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
-    again = strings.join(repeated.where("times > 1"), "name").where(place != F.col("first"))
-    spans = spans.unionByName(again.select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
-    return _merged(spans)
+    later = tables.keep(later.select("doc_id", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("end")), "later")
+    tables.drop_all_but("firsts", "later")
+
+    open_parts = tables.keep(firsts.join(recurring(firsts, "gram", "mixed_grams"), "gram").select("first.*"), "open_parts")
+    tables.drop_all_but("later", "open_parts")
+    runs = tables.keep(named_runs(docs, open_parts, _RUN, tables), "runs")
+    tables.drop_all_but("later", "runs")
+    open_runs = tables.keep(runs.join(recurring(runs, "name", "run_names"), "name").drop("name"), "open_runs")
+    tables.drop_all_but("later", "open_runs")
+    strings = tables.keep(named_runs(docs, open_runs, 1, tables), "strings")
+    tables.drop_all_but("later", "strings")
+    strings = tables.keep(strings.join(recurring(strings, "name", "string_names"), "name"), "repeated_strings")
+    tables.drop_all_but("later", "repeated_strings")
+    repeated = tables.keep(strings.groupBy("name").agg(F.min(place).alias("first")), "first_strings")
+    again = strings.join(repeated, "name").where(place != F.col("first"))
+    spans = later.unionByName(again.select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
+    merged = tables.keep(_merged(spans), "merged")
+    tables.drop_all_but("merged")
+    return merged
 
 
 def _kept(data: bytes, spans: np.ndarray | None) -> bytes:
@@ -220,11 +230,11 @@ def kept_bytes(text: Column | str, spans: Column | str) -> Column:
 
 
 def as_text(kept: Column | str) -> Column:
-    """Kept bytes as text, without the halves of characters that a span cut."""
+    """Kept bytes as text, without the halves of characters that a span cut; null for null."""
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for kept in batches:
-            yield pd.Series([k.decode("utf-8", "ignore") for k in kept], dtype=object)
+            yield pd.Series([None if k is None else k.decode("utf-8", "ignore") for k in kept], dtype=object)
 
     run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return F.pandas_udf(run, "string")(kept)
@@ -237,7 +247,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     spans = repeated_spans(docs).withColumnRenamed("spans", "repeated_spans")
     joined = join_few(docs.drop("repeated_spans", "kept"), spans, "left")
     whole = F.coalesce("text", F.lit("")).cast("binary")
-    cut = kept_bytes("text", "repeated_spans")
+    cut = kept_bytes(F.when(F.col("repeated_spans").isNotNull(), F.col("text")), "repeated_spans")
     return joined.withColumn("kept", F.when(F.col("repeated_spans").isNull(), whole).otherwise(cut))
 
 

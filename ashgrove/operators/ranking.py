@@ -20,23 +20,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ashgrove.workspace import run_dir
+from ashgrove.workspace import run_dir, store
 
 # Spark's monotonically increasing id keeps the partition index above bit 33.
 _PARTITION_SHIFT = 33
 _ROW_MASK = (1 << _PARTITION_SHIFT) - 1
 
 
-def with_position(df: DataFrame, *order: Column | str, name: str = "pos") -> DataFrame:
+def with_position(df: DataFrame, *order: Column | str, name: str = "pos", home: str | None = None) -> DataFrame:
     """``df`` with ``name``, the 1-based position of each row in ``order``.
 
     ``order`` must be a total order of the rows (break ties in it), otherwise
-    the numbering of tied rows is arbitrary.
+    the numbering of tied rows is arbitrary. The sorted rows are stored in
+    ``home``, a new folder that every executor reaches, or one of their own.
     """
-    spark = df.sparkSession
-    stored = run_dir(spark, "ordered_rows")
-    df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).write.parquet(stored)
-    ordered = spark.read.parquet(stored).withColumn("_part", F.shiftright(F.col("_row_id"), _PARTITION_SHIFT))
+    ordered = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
+    ordered = store(ordered, home or run_dir(df.sparkSession, "ordered_rows")).withColumn("_part", F.shiftright(F.col("_row_id"), _PARTITION_SHIFT))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))

@@ -14,8 +14,10 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -46,6 +48,53 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/ashgrove/{job}/run-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark deletes shuffled files as soon as a query ends, not when the driver
+    happens to collect its garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written to the new folder ``path`` and read from there. The table
+    stands for all that led to it, so what was shuffled for it is freed."""
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+class RunTables:
+    """The tables that one run of ``job`` keeps for its later steps, in a new folder."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark, self._home = spark, run_dir(spark, job)
+        self._names: list[str] = []
+
+    def path(self, name: str) -> str:
+        """A new place in the folder, for one table or several."""
+        if name in self._names:
+            raise ValueError(f"{name} is already kept")
+        self._names.append(name)
+        return f"{self._home}/{name}"
+
+    def keep(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows``, written once and read from there."""
+        return store(rows, self.path(name))
+
+    def drop_all_but(self, *names: str) -> None:
+        """Deletes the run's tables that no later step reads."""
+        for name in [n for n in self._names if n not in names]:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._home}/{name}")
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._names.remove(name)
+
+
 # Version of the layout of stateful outputs (checkpoints, loaded tables).
 # Raise it whenever the code that writes them changes what they hold, so that
 # a rerun starts afresh instead of resuming from state written by older code.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ashgrove.llm import mixture, ngram_join, quality_rules, repeated_passages, sentencepiece_codec
 from ashgrove.llm.joins import join_few, put_back, set_aside
 from ashgrove.sources.tables import read_table
-from ashgrove.workspace import run_dir
+from ashgrove.workspace import run_dir, store
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -63,7 +63,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     which nothing is left."""
     kept = repeated_passages.without_repeats(docs)
     is_cut = F.col("repeated_spans").isNotNull()
-    texts = kept.withColumn("text", F.when(is_cut, repeated_passages.as_text("kept")).otherwise(F.col("text")))
+    cut = repeated_passages.as_text(F.when(is_cut, F.col("kept")))  # whole texts stay out of Python
+    texts = kept.withColumn("text", F.when(is_cut, cut).otherwise(F.col("text")))
     return texts.where(~is_cut | (F.octet_length("kept") > 0))
 
 
@@ -102,6 +103,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     home = run_dir(spark, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{home}/{i}")
-        docs = spark.read.parquet(f"{home}/{i}")
+        docs = store(stage(spark, docs, sf_dir), f"{home}/{i}")
     return docs

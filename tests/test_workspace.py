@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
 from ashgrove import workspace
+from ashgrove.llm import repeated_passages
 
 
 def test_run_folders_are_new_and_stable_folders_repeat(spark, monkeypatch):
@@ -14,3 +21,44 @@ def test_run_folders_are_new_and_stable_folders_repeat(spark, monkeypatch):
     assert same != workspace.stable_dir(spark, "job", "/data/b")
     monkeypatch.setattr(workspace, "STATE_VERSION", "next")
     assert same != workspace.stable_dir(spark, "job", "/data/a")
+
+
+def test_shuffled_files_go_once_their_result_is_stored(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled() -> set[str]:
+        return {f for d in folders for f in glob.glob(f"{d}/**/shuffle_*.data", recursive=True)}
+
+    before = shuffled()
+    counts = spark.range(10_000).groupBy((F.col("id") % 100).alias("k")).count()
+    assert workspace.store(counts, workspace.run_dir(spark, "job")).count() == 100
+    assert not {f for f in shuffled() - before if os.path.getsize(f) > 1000}
+
+
+def test_a_run_drops_its_own_tables_only(spark):
+    tables, others = workspace.RunTables(spark, "job"), workspace.RunTables(spark, "job")
+    first, second, other = (t.keep(spark.range(3), name) for t, name in ((tables, "a"), (tables, "b"), (others, "a")))
+    with pytest.raises(ValueError):
+        tables.path("b")
+    tables.drop_all_but("b")
+    assert second.count() == other.count() == 3
+    assert not any(os.path.exists(f.removeprefix("file://")) for f in first.inputFiles())
+    assert tables.keep(spark.range(4), "a").count() == 4
+
+
+@pytest.mark.parametrize(
+    ("job", "run", "left"),
+    [
+        ("repeated_passages", repeated_passages.without_repeats, {"merged"}),
+    ],
+)
+def test_operators_leave_only_what_their_result_reads(spark, job, run, left):
+    words = " ".join(f"tree{i}" for i in range(60))
+    rows = [(i, f"{words} {i % 4}", "en", "s", 0) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    runs = f"{workspace.shared_dir(spark)}/ashgrove/{job}/*"
+    before = set(glob.glob(runs))
+    result = run(docs)
+    (own,) = set(glob.glob(runs)) - before
+    assert set(os.listdir(own)) - {".crc"} <= left
+    assert result.count() == 12
