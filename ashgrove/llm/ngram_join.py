@@ -46,7 +46,7 @@ from ashgrove.llm.joins import join_few
 from ashgrove.llm.polynomial import PartHashes, mixed
 from ashgrove.operators.components import connected_components
 from ashgrove.sources.tables import read_table
-from ashgrove.workspace import run_dir
+from ashgrove.workspace import RunTables
 
 WORDS = 5
 MIN_PERCENT = 80  # of the union, that the intersection must reach
@@ -184,26 +184,20 @@ def _common(pairs: DataFrame, texts: DataFrame, fragments: range) -> DataFrame:
     return partial.groupBy("a", "b").agg(*[F.sum(name).alias(name) for name in counts])
 
 
-def overlaps(pairs: DataFrame, docs: DataFrame, home: str) -> DataFrame:
+def overlaps(pairs: DataFrame, docs: DataFrame, tables: RunTables) -> DataFrame:
     """``a``, ``b`` of ``pairs`` with the bounds of their Jaccard distance,
     ``least`` and ``most``, and whether they are ``linked``.
 
     The first fragments are counted for all pairs. The others are counted only
     for pairs that could still link if they agreed there; for these, both bounds
-    are the distance itself.
+    are the distance itself. ``tables`` hold what the result is computed from.
     """
-    spark = docs.sparkSession
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{home}/{name}")
-        return spark.read.parquet(f"{home}/{name}")
-
-    pairs = stored(pairs, "pairs")
+    pairs = tables.keep(pairs, "pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(join_few(docs.select("doc_id", "text"), wanted, "inner"), "texts")
+    texts = tables.keep(join_few(docs.select("doc_id", "text"), wanted, "inner", tables=tables, name="wanted"), "texts")
     begun = pairs.join(_common(pairs, texts, range(FIRST_FRAGMENTS)), ["a", "b"])
     most_common = F.col("common") + F.least(F.col("n_a") - F.col("seen_a"), F.col("n_b") - F.col("seen_b"))
-    begun = stored(begun.select("a", "b", "n_a", "n_b", "common", most_common.alias("most_common")), "begun")
+    begun = tables.keep(begun.select("a", "b", "n_a", "n_b", "common", most_common.alias("most_common")), "begun")
 
     def union(common: str) -> Column:
         return F.col("n_a") + F.col("n_b") - F.col(common)
@@ -228,14 +222,8 @@ def overlaps(pairs: DataFrame, docs: DataFrame, home: str) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
     that links reach, for every row of ``docs`` (``doc_id``, ``text``)."""
-    spark = docs.sparkSession
-    home = run_dir(spark, "ngram_join")
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{home}/{name}")
-        return spark.read.parquet(f"{home}/{name}")
-
-    sets = stored(indexed_sets(docs, frequent_grams(docs)), "sets")
+    tables = RunTables(docs.sparkSession, "ngram_join")
+    sets = tables.keep(indexed_sets(docs, frequent_grams(docs)), "sets")
     # Each set is known by its first document; later copies of it stay out of the index.
     firsts = sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
     copies = sets.join(firsts, "key").where("doc_id != first").select("doc_id").distinct()
@@ -243,11 +231,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.posexplode("prefix").alias("place", "gram"), F.col("doc_id").alias("key"), F.col("n").cast("int").alias("n"), "own"
     )
     recurring = index.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("gram")
+    recurring = tables.keep(recurring, "recurring")
     # Rows already lie by n-gram here, so the pivots need no further shuffle.
     pivot = F.min(F.struct("own", "key", "n", "place")).over(Window.partitionBy("gram"))
     shared = index.join(recurring, "gram").distinct().withColumn("pivot", pivot)
     set_and_pivot = [F.struct(*[f"{of}{c}" for c in ("key", "n", "place")]).alias(name) for name, of in (("set", ""), ("pivot", "pivot."))]
-    shared = stored(shared.select("gram", *set_and_pivot), "shared")
+    shared = tables.keep(shared.select("gram", *set_and_pivot), "shared")
 
     def may_link(a: str, b: str) -> Column:
         # No n-gram before the first one they share is in both.
@@ -258,9 +247,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         flat = rows.where(may_link(a, b)).select(F.least(a, b).alias("x"), F.greatest(a, b).alias("y"))
         return flat.select(F.col("x.key").alias("a"), F.col("y.key").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct()
 
-    first = stored(overlaps(as_pairs(shared.where("set.key != pivot.key"), "pivot", "set"), docs, f"{home}/first-pairs"), "first")
+    first = tables.keep(overlaps(as_pairs(shared.where("set.key != pivot.key"), "pivot", "set"), docs, tables), "first")
+    tables.drop_all_but("sets", "shared", "first")
     links = first.where("linked").select("a", "b")
-    groups = stored(connected_components(links, f"{home}/components-1"), "groups")
+    groups = connected_components(links, tables.path("groups"))
 
     # Distance from the pivot; sets of too different a size were not compared and cannot link to it.
     to_pivot = [F.least("pivot.key", "set.key").alias("a"), F.greatest("pivot.key", "set.key").alias("b")]
@@ -274,11 +264,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     far = F.coalesce(apart > 1 - MIN_PERCENT / 100 + 1e-9, F.lit(False))
     more = rest.join(placed, "gram").where((F.col("component") != F.col("other_component")) & ~far & may_link("set", "other_set"))
     more = as_pairs(more, "set", "other_set").join(first, ["a", "b"], "left_anti")
-    second = overlaps(more, docs, f"{home}/second-pairs")
-    links = stored(links.unionByName(second.where("linked").select("a", "b")), "links")
+    second = overlaps(more, docs, tables)
+    links = tables.keep(links.unionByName(second.where("linked").select("a", "b")), "links")
+    tables.drop_all_but("sets", "links")
 
     # A component's smallest set is known by its smallest document.
-    groups = connected_components(links, f"{home}/components-2").withColumnRenamed("node", "first")
+    groups = connected_components(links, tables.path("components")).withColumnRenamed("node", "first")
     named = sets.join(firsts, "key", "left").join(groups, "first", "left")
     return named.select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ashgrove import workspace
-from ashgrove.llm import repeated_passages
+from ashgrove.llm import ngram_join, repeated_passages
 
 
 def test_run_folders_are_new_and_stable_folders_repeat(spark, monkeypatch):
@@ -50,6 +50,7 @@ def test_a_run_drops_its_own_tables_only(spark):
     ("job", "run", "left"),
     [
         ("repeated_passages", repeated_passages.without_repeats, {"merged"}),
+        ("ngram_join", ngram_join.near_duplicates, {"sets", "components", "links"}),
     ],
 )
 def test_operators_leave_only_what_their_result_reads(spark, job, run, left):
