@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ashgrove.llm.joins import join_few
 from ashgrove.operators.ranking import with_position
 from ashgrove.sources.tables import read_table
-from ashgrove.workspace import run_dir
+from ashgrove.workspace import RunTables, store
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 CHILDREN = 8
@@ -50,7 +50,7 @@ WITH RECURSIVE climb (leaf, step, digest, siblings, tree, level, place) AS (
   FROM climb c JOIN {{nodes}} n
     ON n.tree = c.tree AND n.level = c.level AND n.place = c.place DIV {CHILDREN} AND n.copy = c.leaf DIV {_LEAVES_PER_COPY}
 )
-SELECT leaf, step, digest, siblings FROM climb
+SELECT leaf, step, siblings, CASE WHEN tree IS NULL THEN digest END AS top FROM climb
 """.replace("own(c.place)", f"CAST(c.place % {CHILDREN} * {_DIGEST_BYTES} + 1 AS INT)")
 
 
@@ -83,8 +83,7 @@ def _build(nodes: DataFrame, home: str) -> DataFrame:
         )
         children = F.aggregate("run", F.lit(b""), lambda all, child: F.concat(all, child["digest"]))
         runs = runs.withColumn("children", children).withColumn("digest", _digest(_as_text("children"))).drop("run")
-        runs.withColumn("level", F.lit(level)).write.parquet(f"{home}/{level}")
-        nodes = spark.read.parquet(f"{home}/{level}")
+        nodes = store(runs.withColumn("level", F.lit(level)), f"{home}/{level}")
     return spark.read.parquet(*[f"{home}/{k}" for k in range(1, level + 1)])
 
 
@@ -109,30 +108,27 @@ def prove(records: DataFrame, group: str = "lang", order: str = "doc_id") -> Dat
     ``found`` leads to) and ``verified``, whether it is the true one.
     """
     spark = records.sparkSession
-    home = run_dir(spark, "merkle_manifest")
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{home}/{name}")
-        return spark.read.parquet(f"{home}/{name}")
+    tables = RunTables(spark, "merkle_manifest")
 
     # Null first, then by value.
     name = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("name")
     leaves = records.select(F.col(order).alias("id"), name, "leaf", "found")
-    leaves = with_position(leaves, "name", "id", "leaf", "found", name="at")
+    leaves = with_position(leaves, "name", "id", "leaf", "found", name="at", home=tables.path("ordered"))
     trees = leaves.groupBy("name").agg(F.min("at").alias("tree"), F.count(F.lit(1)).alias("n"))
-    leaves = join_few(leaves, trees, "inner", on="name").select(
+    leaves = join_few(leaves, trees, "inner", on="name", tables=tables, name="trees").select(
         "id", "tree", F.lit(0).alias("level"), (F.col("at") - F.col("tree")).alias("place"), "n", "leaf", "found", "at"
     )
-    leaves = stored(leaves, "leaves")
+    leaves = tables.keep(leaves, "leaves")
+    tables.drop_all_but("leaves")
     bottom = leaves.select("tree", "level", "place", "n", F.col("leaf").alias("digest"), F.col("at").alias("first"), F.col("at").alias("last"))
-    nodes = _build(bottom, f"{home}/languages")
+    nodes = _build(bottom, tables.path("languages"))
 
     # The trees' last nodes are the leaves of one more tree, number 0.
     tops = nodes.select(bottom.columns).unionByName(bottom).where("n = 1").drop("level", "n", "place")
-    tops = stored(with_position(tops, "tree", name="nth"), "tops")
+    tops = tables.keep(with_position(tops, "tree", name="nth"), "tops")
     n_tops = tops.count()
     upper = tops.select(F.lit(0).cast("bigint").alias("tree"), (F.col("nth") - 1).alias("place"), F.lit(n_tops).cast("bigint").alias("n"), "digest", "first", "last")
-    above = _build(upper, f"{home}/root")
+    above = _build(upper, tables.path("root"))
     root = (above if n_tops > 1 else upper).where("n = 1").select(_as_text("digest")).first()
     root = F.lit(root[0] if root else None).cast("string")
 
@@ -152,15 +148,17 @@ def prove(records: DataFrame, group: str = "lang", order: str = "doc_id") -> Dat
 
     nodes = linked(join_few(nodes.unionByName(above), links, "left", on="tree"))
     copies = F.explode(F.sequence(F.floor(F.col("first") / _LEAVES_PER_COPY), F.floor(F.col("last") / _LEAVES_PER_COPY)))
-    nodes = stored(nodes.select("tree", "level", "place", "children", "up_tree", "up_level", "up_place", copies.alias("copy")), "nodes")
+    nodes = tables.keep(nodes.select("tree", "level", "place", "children", "up_tree", "up_level", "up_place", copies.alias("copy")), "nodes")
+    tables.drop_all_but("leaves", "tops", "nodes")
     leaves = join_few(leaves, links, "left", on="tree")
     with _recursion_of_any_size(spark):
         start = linked(leaves).select(F.col("at").alias("leaf"), "found", "up_tree", "up_level", "up_place")
-        climbed = stored(spark.sql(_CLIMB, leaves=start, nodes=nodes), "climbed")
+        climbed = tables.keep(spark.sql(_CLIMB, leaves=start, nodes=nodes), "climbed")
+    tables.drop_all_but("leaves", "tops", "climbed")
 
     steps = climbed.groupBy(F.col("leaf").alias("at")).agg(
         F.array_sort(F.collect_list(F.when(F.col("step") > 0, F.struct("step", "siblings")))).alias("steps"),
-        F.max_by("digest", "step").alias("folded"),
+        F.max("top").alias("folded"),
     )
     proof = F.sha2(F.array_join(F.transform("steps", lambda s: _as_text(s["siblings"])), ""), 256)
     return leaves.join(steps, "at").select(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ashgrove import workspace
-from ashgrove.llm import ngram_join, repeated_passages
+from ashgrove.llm import merkle_manifest, ngram_join, repeated_passages
 
 
 def test_run_folders_are_new_and_stable_folders_repeat(spark, monkeypatch):
@@ -51,6 +51,7 @@ def test_a_run_drops_its_own_tables_only(spark):
     [
         ("repeated_passages", repeated_passages.without_repeats, {"merged"}),
         ("ngram_join", ngram_join.near_duplicates, {"sets", "components", "links"}),
+        ("merkle_manifest", lambda docs: merkle_manifest.prove(merkle_manifest.with_digests(docs, F.col("text"))), {"leaves", "tops", "climbed"}),
     ],
 )
 def test_operators_leave_only_what_their_result_reads(spark, job, run, left):
