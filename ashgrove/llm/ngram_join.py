@@ -59,7 +59,7 @@ _FREQUENT_FROM = 3
 FRAGMENTS = 8
 # Fragments counted for every pair. Three of eight tell most unlike sets apart.
 FIRST_FRAGMENTS = 3
-_SLICE_BYTES = 1_000_000
+_SLICE_BYTES = 250_000  # of text at once; the arrays made from it are many times larger
 
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True

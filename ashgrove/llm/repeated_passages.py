@@ -47,7 +47,7 @@ LENGTH = 100
 _GRAM = 20
 _RUN = 8
 _PLACE_BITS = 26  # of a position in a piece of text
-_SLICE_BYTES = 1_000_000
+_SLICE_BYTES = 250_000  # of text at once; the arrays made from it are many times larger
 _PIECE_STRINGS = 4_000_000  # that are sampled at once; only very long texts have more
 
 
