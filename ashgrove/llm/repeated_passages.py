@@ -240,6 +240,12 @@ def as_text(kept: Column | str) -> Column:
     return F.pandas_udf(run, "string")(kept)
 
 
+def has_left(text: Column | str, spans: Column | str) -> Column:
+    """Whether any byte of a text lies outside its spans, which neither overlap nor touch."""
+    spans = F.col(spans) if isinstance(spans, str) else spans
+    return F.coalesce(F.octet_length(text), F.lit(0)) > F.when(spans[0] > 0, 0).otherwise(F.coalesce(spans[1], F.lit(0)))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with ``repeated_spans`` (starts and ends in turn; null: none) and
     ``kept``, the remaining bytes; a character cut in two leaves part of its bytes.

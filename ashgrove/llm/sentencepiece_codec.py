@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +24,9 @@ from ashgrove.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 
-# Characters of text merged at once in a task; bounds the task's memory.
-SLICE_CHARS = 500_000
+# Characters of text taken from a batch at once; with one slice's ids and texts sent on
+# before the next is read, this bounds a task's memory.
+SLICE_CHARS = 250_000
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -35,10 +36,10 @@ def read_model(path: str | None = None) -> bytes:
         return f.read()
 
 
-def _slices(texts: pd.Series) -> Iterator[list[str]]:
+def _slices(texts: pa.Array) -> Iterator[list[str]]:
     part, size = [], 0
     for text in texts:
-        part.append(text or "")
+        part.append(text.as_py() or "")
         size += len(part[-1])
         if size >= SLICE_CHARS:
             yield part
@@ -50,39 +51,42 @@ def _slices(texts: pd.Series) -> Iterator[list[str]]:
 def encoded(text: Column | str, model: bytes) -> Column:
     """Packed token ids of a text column."""
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = PieceModel(model)
         for texts in batches:
-            yield pd.Series([ids for part in _slices(texts) for ids in pieces.encode(part)], dtype=object)
+            for part in _slices(texts):
+                yield pa.array(pieces.encode(part), pa.binary())
 
-    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(run, "binary")(text)
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, "binary")(text)
 
 
 def decoded(ids: Column | str, model: bytes) -> Column:
     """Text of a column of packed token ids."""
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = PieceModel(model)
         for packed in batches:
-            yield pd.Series([pieces.decode(x) if x else "" for x in packed], dtype=object)
+            yield pa.array([pieces.decode(x) if x else "" for x in packed.to_pylist()], pa.string())
 
-    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(run, "string")(ids)
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, "string")(ids)
 
 
 def round_trip(text: Column | str, model: bytes) -> Column:
     """A struct of a text's packed ``token_ids`` and ``decoded``, the text they give.
     One model in memory serves both ways."""
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = PieceModel(model)
         for texts in batches:
-            ids = [ids for part in _slices(texts) for ids in pieces.encode(part)]
-            yield pd.DataFrame({"token_ids": ids, "decoded": [pieces.decode(x) for x in ids]})
+            for part in _slices(texts):
+                ids = pieces.encode(part)
+                columns = [pa.array(ids, pa.binary()), pa.array(map(pieces.decode, ids), pa.string())]
+                yield pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
 
-    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return F.pandas_udf(run, "token_ids binary, decoded string")(text)
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, "token_ids binary, decoded string")(text)
 
 
 def encode_documents(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:

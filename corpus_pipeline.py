@@ -63,9 +63,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     which nothing is left."""
     kept = repeated_passages.without_repeats(docs)
     is_cut = F.col("repeated_spans").isNotNull()
-    cut = repeated_passages.as_text(F.when(is_cut, F.col("kept")))  # whole texts stay out of Python
-    texts = kept.withColumn("text", F.when(is_cut, cut).otherwise(F.col("text")))
-    return texts.where(~is_cut | (F.octet_length("kept") > 0))
+    left = kept.where(~is_cut | repeated_passages.has_left("text", "repeated_spans"))
+    # Whole texts stay out of Python. One call inside the other shares a Python worker.
+    cut = repeated_passages.as_text(repeated_passages.kept_bytes(F.when(is_cut, F.col("text")), "repeated_spans"))
+    return left.withColumn("text", F.when(is_cut, cut).otherwise(F.col("text")))
 
 
 @_over_documents

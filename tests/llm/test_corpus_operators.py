@@ -69,6 +69,15 @@ def test_tokens_are_those_of_the_library(docs, texts):
         assert r.back == library.decode(ids) and tuple(r.both) == (r.token_ids, r.back)
 
 
+def test_texts_are_encoded_in_slices():
+    import pyarrow as pa
+
+    texts = pa.array(["tree " * 30_000, None, "oak"] * 4)
+    slices = list(sentencepiece_codec._slices(texts))
+    assert [t for part in slices for t in part] == [t or "" for t in texts.to_pylist()]
+    assert len(slices) > 1 and all(sum(map(len, part[:-1])) < sentencepiece_codec.SLICE_CHARS for part in slices)
+
+
 def test_encoder_on_runs_of_blanks_and_long_words():
     import sentencepiece
 

@@ -6,6 +6,9 @@ import random
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
+
+from ashgrove.llm import repeated_passages
 
 OWN = ("boilerplate", "text_hash", "rest", "epoch", "tokens", "length", "kept", "repeated_spans", "component_id")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, " + ", ".join(f"{c} string" for c in OWN)
@@ -53,3 +56,18 @@ def test_stages_on_an_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
         assert docs.isEmpty()
+
+
+def test_passages_are_cut_in_one_python_worker_per_task(spark):
+    shared = " ".join(f"tree{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, f"{shared} {i}", "en", "h", 0) for i in range(3)], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    cut = corpus_pipeline.drop_repeated_passages(spark, docs, "")
+    assert cut._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r.doc_id: r.text for r in cut.collect()} == {0: f"{shared} 0", 1: "1", 2: "2"}
+
+
+def test_documents_without_a_byte_outside_their_spans(spark):
+    rows = [("é" * 60, [0, 120]), ("é" * 60, [0, 119]), ("é" * 60, [1, 120]), ("a" * 300, [0, 100, 150, 300]), ("", [0, 100]), ("", [5, 105]), (None, [0, 100])]
+    spans = spark.createDataFrame(rows, "text string, spans array<int>")
+    found = spans.select(repeated_passages.has_left("text", "spans"), F.octet_length(repeated_passages.kept_bytes("text", "spans")) > 0).collect()
+    assert [tuple(r) for r in found] == [(x, x) for x in (False, True, True, True, False, False, False)]
