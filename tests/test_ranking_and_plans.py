@@ -84,6 +84,15 @@ def test_grid_join_gives_every_pair_once(spark):
         assert got == want
 
 
+def test_pairs_of_one_hot_key_are_spread_over_tasks(spark):
+    from ashgrove.operators.skew import grid_join
+
+    left, right = (spark.range(9_000).select(F.lit("hot").alias("k"), F.col("id").alias(c)) for c in ("a", "b"))
+    tasks = [r["count"] for r in grid_join(left, right, "k").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 9_000 * 9_000
+    assert len(tasks) > 4 and max(tasks) < sum(tasks) / 2
+
+
 def test_pair_join_meets_on_grid_cells(spark, small):
     plan = _plan(parks.park_record_join(spark, small))
     assert "_lcell" in plan and "_rcell" in plan
