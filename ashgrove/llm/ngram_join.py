@@ -46,7 +46,7 @@ from ashgrove.llm.joins import join_few
 from ashgrove.llm.polynomial import PartHashes, mixed
 from ashgrove.operators.components import connected_components
 from ashgrove.sources.tables import read_table
-from ashgrove.workspace import RunTables
+from ashgrove.workspace import RunTables, sparing
 
 WORDS = 5
 MIN_PERCENT = 80  # of the union, that the intersection must reach
@@ -123,7 +123,8 @@ def frequent_grams(docs: DataFrame) -> np.ndarray:
             yield counted()
 
     counts = docs.select("doc_id", "text").mapInPandas(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "gram").limit(MAX_FREQUENT).toPandas()
+    with sparing(docs.sparkSession):
+        top = counts.orderBy(F.desc("n"), "gram").limit(MAX_FREQUENT).toPandas()
     return top["gram"].to_numpy(dtype=np.int64)[::-1]
 
 

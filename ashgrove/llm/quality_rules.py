@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ashgrove.sources.tables import read_table
-from ashgrove.workspace import run_dir
+from ashgrove.workspace import run_dir, store
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -119,12 +119,10 @@ def judge(docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     The texts are read once; measures and line hashes are kept as a table in
     the shared folder.
     """
-    spark = docs.sparkSession
-    stored = run_dir(spark, "quality_rules")
     host = F.coalesce("source", F.lit("")).alias("host")
     hashed = docs.select("doc_id", host, F.xxhash64("text").alias("text_hash"), measures("text").alias("m"))
-    hashed.select("doc_id", "host", "text_hash", "m.*").write.parquet(stored)
-    measured = spark.read.parquet(stored).withColumn("row", F.struct("doc_id", "text_hash"))
+    stored = store(hashed.select("doc_id", "host", "text_hash", "m.*"), run_dir(docs.sparkSession, "quality_rules"))
+    measured = stored.withColumn("row", F.struct("doc_id", "text_hash"))
     # A set, since a repeated row brings its lines again.
     removed = (
         document_lines(measured)

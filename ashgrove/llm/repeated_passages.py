@@ -35,7 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ashgrove.llm.joins import join_few
@@ -153,23 +153,19 @@ def named_runs(docs: DataFrame, parts: DataFrame, width: int, tables: RunTables)
     )
 
 
-def _merged(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``spans``: overlapping and touching spans joined, as starts and ends in turn."""
+def _merged(spans: DataFrame) -> DataFrame:
+    """``doc_id``, ``spans``: overlapping and touching spans joined, as starts and ends in turn.
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for spans in batches:
-            out = []
-            for s in spans:
-                start, end = np.array([(x["start"], x["end"]) for x in s]).T
-                order = np.argsort(start, kind="stable")
-                start, end = start[order], np.maximum.accumulate(end[order])
-                new = np.append(True, start[1:] > end[:-1])
-                out.append(np.column_stack((start[new], end[np.append(new[1:], True)])).ravel())
-            yield pd.Series(out, dtype=object)
-
-    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    gathered = docs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return gathered.select("doc_id", F.pandas_udf(run, "array<int>")("spans").alias("spans"))
+    A repeated text has nearly as many spans as bytes, so they are joined before a
+    document's are gathered.
+    """
+    by_start = Window.partitionBy("doc_id").orderBy("start")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    apart = spans.withColumn("apart", F.coalesce(F.col("start") > reached, F.lit(True)))
+    numbered = apart.withColumn("nth", F.count_if("apart").over(by_start))
+    joined = numbered.groupBy("doc_id", "nth").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    gathered = joined.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    return gathered.select("doc_id", F.flatten(F.transform("spans", lambda s: F.array(s["start"], s["end"]))).alias("spans"))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:

@@ -71,3 +71,12 @@ def test_documents_without_a_byte_outside_their_spans(spark):
     spans = spark.createDataFrame(rows, "text string, spans array<int>")
     found = spans.select(repeated_passages.has_left("text", "spans"), F.octet_length(repeated_passages.kept_bytes("text", "spans")) > 0).collect()
     assert [tuple(r) for r in found] == [(x, x) for x in (False, True, True, True, False, False, False)]
+
+
+def test_spans_are_joined_before_they_are_gathered(spark):
+    rows = [(1, i, i + 100) for i in range(5000)] + [(1, 5100, 5200), (1, 5099, 5150), (1, 5300, 5400), (1, 5300, 5350)]
+    rows += [(2, 40, 140), (2, 0, 300), (2, 300, 400), (2, 401, 501), (2, 401, 501)]
+    merged = repeated_passages._merged(spark.createDataFrame(rows, "doc_id bigint, start int, end int").repartition(3))
+    assert "EvalPython" not in merged._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.doc_id: r.spans for r in merged.collect()} == {1: [0, 5200, 5300, 5400], 2: [0, 400, 401, 501]}
+    assert merged.schema["spans"].dataType.simpleString() == "array<int>"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,20 @@ def test_shuffled_files_go_once_their_result_is_stored(spark):
     assert not {f for f in shuffled() - before if os.path.getsize(f) > 1000}
 
 
+def test_stored_rows_go_through_python_in_small_batches(spark):
+    def sizes(batches):
+        for rows in batches:
+            yield pd.DataFrame({"n": [len(rows)], "size": [rows["text"].str.len().sum()]})
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("tree"), 125_000).alias("text"))
+    batches = workspace.store(texts.mapInPandas(sizes, "n bigint, size bigint"), workspace.run_dir(spark, "job")).collect()
+    assert sum(b.n for b in batches) == 40
+    assert max(b.size for b in batches) <= 5_000_000
+    assert spark.conf.get(setting) == before
+
+
 def test_a_run_drops_its_own_tables_only(spark):
     tables, others = workspace.RunTables(spark, "job"), workspace.RunTables(spark, "job")
     first, second, other = (t.keep(spark.range(3), name) for t, name in ((tables, "a"), (tables, "b"), (others, "a")))
