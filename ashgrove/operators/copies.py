clean_yearly_lists: read the lists fewer times, and fewer of their columns

Symptom: Cleaning 3.2 million records read 25.9 million rows and took 1,365 CPU seconds a GB.
Fix: Park names are counted first and compared in a window. Copies are looked for by file, line and load time, compared in full, and stored once for both tables. Each value is parsed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1624 -> 989 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.07 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9237 -> 6386 s, shuffle 31.35 -> 59.39 GB, spill 0.00 -> 0.00 GB, read 25.22 -> 19.26 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1577 -> 969 s, shuffle 0.42 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 3.08 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,8 +1,9 @@
 """Rows that occur more than once, without moving those that don't.
 
-Rows are counted by a hash of all their columns, which moves eight bytes for each
-hash and task. Only rows whose hash recurs, the copies and rare collisions, are then
-compared in full.
+Rows are counted by a hash of their columns, which moves eight bytes for each hash and
+task. Only rows whose hash recurs, the copies and rare collisions, are then compared in
+full. Where a few columns tell most rows apart, these are enough for the hash, and no
+other column is read to count it.
 """
 
 from __future__ import annotations
@@ -12,18 +13,21 @@ from pyspark.sql import functions as F
 
 from ashgrove.operators.aggregate import group_count
 from ashgrove.operators.per_file import bounded
+from ashgrove.workspace import run_dir, store
 
 _HASH = "_row_hash"
 
 
-def split_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``rows`` that are certainly single, and those that may have copies."""
-    hashed = rows.withColumn(_HASH, F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]))
+def split_copies(rows: DataFrame, *by: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` that are certainly single, and those that may have copies, since they
+    recur in the columns ``by`` (all if none are named)."""
+    hashed = rows.withColumn(_HASH, F.xxhash64(*[F.col(f"`{c}`") for c in by or rows.columns]))
     recurring = bounded(group_count(hashed, _HASH, name="_n").where("_n > 1").select(_HASH))
     return tuple(hashed.join(recurring, _HASH, how).drop(_HASH) for how in ("left_anti", "left_semi"))
 
 
-def without_copies(rows: DataFrame) -> DataFrame:
-    """Every different row once."""
-    single, others = split_copies(rows)
-    return single.unionByName(others.distinct())
+def without_copies(rows: DataFrame, *by: str) -> DataFrame:
+    """Every different row once, for any number of reads: rows that had copies, found as
+    :func:`split_copies` does, are stored."""
+    single, others = split_copies(rows, *by)
+    return single.unionByName(store(others.distinct(), run_dir(rows.sparkSession, "copies")))

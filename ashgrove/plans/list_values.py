@@ -113,6 +113,8 @@ def street_name_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- clean lists -------------------------------------------------------------------
 
+# A record is a line of a file that was loaded at some time; only copies agree in these.
+_LOADED_LINE = ("source_file", "line_no", "loaded_at")
 _NUMBERS = ("dbh_cm", "longitude", "latitude")
 _CLEANED = ("source_file", "line_no", YEAR, *[f if f != "treated_on" else "treated_date" for f in FIELD_NAMES], "loaded_at")
 
@@ -122,14 +124,15 @@ def cleaned_records(records: DataFrame) -> DataFrame:
     spelling, ``treated_date`` and numbers read where they can be, and ``problems``, the
     fields whose text can't. Those texts stay in ``given``."""
     main = park_name_variants_of(records).select("park", "main_park")
-    rows = join_bounded(without_copies(records), main, ["park"], "left")
+    rows = join_bounded(without_copies(records, *_LOADED_LINE), main, ["park"], "left")
     park = F.coalesce("main_park", "park")
     known = is_present("park", NULL_MARKERS) & (F.col("main_park").isNull() | is_present("main_park", NULL_MARKERS))
     read = {"treated_on": treatment_date(F.col("treated_on"))}
     read |= {c: F.when(F.col(c).rlike(r"\A-?[0-9]+(?:\.[0-9]+)?\z"), F.col(c).cast("double")) for c in _NUMBERS}
-    unread = [F.when((F.col(c) != "") & value.isNull(), F.struct(F.lit(c).alias("field"), F.col(c).alias("value"))) for c, value in read.items()]
+    rows = rows.withColumns({f"read_{c}": value for c, value in read.items()})  # read once, for the values and the problems
+    unread = [F.when((F.col(c) != "") & F.col(f"read_{c}").isNull(), F.struct(F.lit(c).alias("field"), F.col(c).alias("value"))) for c in read]
     typed = rows.withColumns(
-        {"given": F.array_compact(F.array(*unread)), "park": F.when(known, park), "treated_date": read["treated_on"], **{c: read[c] for c in _NUMBERS}}
+        {"given": F.array_compact(F.array(*unread)), "park": F.when(known, park), "treated_date": F.col("read_treated_on"), **{c: F.col(f"read_{c}") for c in _NUMBERS}}
     )
     return typed.select(*_CLEANED, F.col("given.field").alias("problems"), "given")
 

@@ -64,9 +64,10 @@ def park_name_variants_of(records: DataFrame) -> DataFrame:
 
     counts = group_count(keyed(records, PARK), PARK).withColumn("name", folded(PARK))
     # The most records first, then the smallest spelling.
-    best = counts.groupBy("name").agg(F.min(F.struct(-F.col("n"), PARK)).alias("best"), F.count(F.lit(1)).alias("spellings"))
-    best = best.where("spellings > 1").select("name", F.col(f"best.{PARK}").alias("main_park"))
-    return counts.join(best, "name").select(PARK, "n", "main_park")
+    spellings = Window.partitionBy("name")
+    best = F.min(F.struct(-F.col("n"), PARK)).over(spellings)
+    counts = counts.select(PARK, "n", best[PARK].alias("main_park"), F.count(F.lit(1)).over(spellings).alias("spellings"))
+    return counts.where("spellings > 1").drop("spellings")
 
 
 def park_name_variants(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import contextlib
 import io
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from ashgrove.operators.copies import without_copies
 from ashgrove.operators.ranking import top_k, with_position
-from ashgrove.plans import parks, yearly
+from ashgrove.plans import parks, programme, yearly
 from ashgrove.sources.tables import injections
 
 
@@ -106,6 +108,19 @@ def test_repeated_rows_group_hashes_before_rows(spark, small):
     assert "LeftSemi" in plan
 
 
+def test_rows_that_agree_in_a_few_columns_are_compared_in_full(spark):
+    rows = [(1, "a", 0), (1, "a", 0), (1, "b", 0), (1, None, 0), (1, None, 0), (None, None, 0), (None, None, 0), (None, "a", 0), (2, "a", 0)]
+    once = without_copies(spark.createDataFrame(rows, "id int, text string, n int"), "id")
+    assert Counter(tuple(r) for r in once.collect()) == Counter(set(rows))
+    assert "Aggregate" not in _plan(once), "copies are removed once, not again for every read"
+
+
+def test_park_names_are_counted_in_one_scan_before_they_are_folded(spark, small):
+    plan = _plan(programme.park_name_variants(spark, small))
+    assert plan.count("FileScan") == 1
+    assert plan.index("ArrowEvalPython") < plan.index("HashAggregate"), "Python sees names, not records"
+
+
 def test_year_filter_prunes_the_loaded_table(spark, small, scratch):
     import os
 
