dose_rates: send records to their tree once instead of twice

Symptom: The query moved 208 MB between tasks for 86 MB of input.
Evidence: Records were first reduced to one a tree and day, which took a shuffle of 72 MB and left 3.0 of 3.2 million. A second shuffle of 105 MB then brought them to their tree.
Fix: Records go straight to their tree, where days are laid in order anyway. Only trees with more than 10,000 records, which a sketch of the tree numbers finds, are still reduced first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 440 -> 339 s, shuffle 2.16 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.49 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 604 -> 503 MB; at 6 GB of input CPU 1556 -> 1101 s, shuffle 13.27 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.94 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 376 -> 299 s, shuffle 2.16 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.49 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -29,6 +29,10 @@ from ashgrove.operators.per_file import MAX_BROADCAST_ROWS
 # the square of this, some seconds' work, while each copied row costs little beside its pairs.
 DEFAULT_ROWS_PER_TASK = 2_000
 
+# Rows of one key that may gather in a task to be sorted, and how many keys with more are looked for.
+MAX_GATHERED_ROWS = 10_000
+MAX_FREQUENT_KEYS = 1_000
+
 
 def grid_join(left: DataFrame, right: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Inner join of ``left`` and ``right`` on ``key`` (null keys never
@@ -64,3 +68,10 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, rows_per_task: int =
     left_placed = place(left, "_nl", "_nr", "_lcell", "_rcell")
     right_placed = place(right, "_nr", "_nl", "_rcell", "_lcell")
     return left_placed.join(right_placed, [key, "_lcell", "_rcell"], "inner").drop("_lcell", "_rcell")
+
+
+def frequent_keys(rows: DataFrame, key: str, above: int = MAX_GATHERED_ROWS) -> list:
+    """Keys with more than about ``above`` rows, at most ``MAX_FREQUENT_KEYS``; a small
+    sketch for each task finds them, so no row is shuffled."""
+    top = rows.where(F.col(key).isNotNull()).agg(F.expr(f"approx_top_k(`{key}`, {MAX_FREQUENT_KEYS})").alias("top")).first()["top"]
+    return [t["item"] for t in top or [] if t["count"] > above]

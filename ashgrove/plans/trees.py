@@ -1,8 +1,8 @@
 """Trees across lists and doses: which numbers name one tree, what trees received.
 
-Rows with the same ``dose_id`` are copies of one dose, which counts once. Each query
-first reduces every tree to a few rows by partial aggregates, so a tree with very
-many records or doses never gathers in one task.
+Rows with the same ``dose_id`` are copies of one dose, which counts once. A tree with very
+many records or doses never gathers in one task: partial aggregates first reduce it to a
+few rows.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ashgrove.operators.components import connected_components
+from ashgrove.operators.skew import frequent_keys
 from ashgrove.sources.published import latest, publish
 from ashgrove.sources.tables import injections, read_table
 from ashgrove.workspace import run_dir
@@ -108,16 +109,21 @@ def dose_rates_of(doses: DataFrame, records: DataFrame) -> DataFrame:
     before the day. Records and days of doses are laid in one order of time, and each
     day takes the greatest record so far; no day is compared with every record.
     """
-    usable = F.col("dbh_cm").rlike(r"\A[0-9]+(?:\.[0-9]+)?\z")
-    measured = records.select("tree_id", YEAR, "loaded_at", "source_file", "line_no", F.when(usable, F.col("dbh_cm").cast("double")).alias("dbh_cm"))
-    measured = measured.where("tree_id is not null and dbh_cm > 0")
+    diameter = F.col("dbh_cm").try_cast("double")
+    usable = F.col("dbh_cm").rlike(r"\A[0-9]+(?:\.[0-9]+)?\z") & (diameter > 0)
+    measured = records.where(F.col("tree_id").isNotNull() & usable)
+    measured = measured.select("tree_id", YEAR, "loaded_at", "source_file", "line_no", diameter.alias("dbh_cm"))
     # Records loaded on one day are in force from the next on, whatever their hour.
     record = F.struct(YEAR, "loaded_at", "source_file", "line_no", "dbh_cm")
-    loads = measured.groupBy("tree_id", F.to_date("loaded_at").alias("day")).agg(F.max(record).alias("record"))
+    loads = measured.select("tree_id", F.to_date("loaded_at").alias("day"), record.alias("record"))
+    # Most trees have few records a day. To reduce these first would only shuffle them twice.
+    if often := frequent_keys(records, "tree_id"):
+        listed_often = F.col("tree_id").isin(often)
+        loads = loads.where(~listed_often).unionByName(loads.where(listed_often).groupBy("tree_id", "day").agg(F.max("record").alias("record")))
     days = distinct_doses(doses).groupBy("tree_id", F.to_date("injected_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_doses"), F.when(F.count("dose_ml") == F.count(F.lit(1)), F.sum("dose_ml")).alias("total_ml")
     )
-    in_time = Window.partitionBy("tree_id").orderBy("day", F.col("n_doses").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    in_time = Window.partitionBy("tree_id").orderBy("day", F.asc_nulls_last("n_doses")).rowsBetween(Window.unboundedPreceding, 0)
     joined = days.unionByName(loads, allowMissingColumns=True).withColumn("record", F.max("record").over(in_time))
     return joined.where("n_doses is not null").select(
         "tree_id",

@@ -27,6 +27,30 @@ def test_matches_sql(spark, data_root, dataset, name):
     assert columns == want_columns and got and plain(got) == plain(want)
 
 
+def test_rates_of_trees_with_few_and_very_many_records(spark, capsys):
+    doses = spark.sql("""SELECT * FROM VALUES (1, 1, 6.0D, '2016-01-04 09:00'), (1, 1, 6.0D, '2016-01-04 09:00'), (2, 2, 6.0D, '2016-01-04 00:00'),
+      (3, 2, null, '2016-01-05 00:00'), (4, 3, 1.0D, '2016-01-05 00:00'), (5, null, 1.0D, '2016-01-05 00:00') AS d(dose_id, tree_id, dose_ml, injected_at)""")
+    doses = doses.selectExpr("bigint(dose_id) dose_id", "bigint(tree_id) tree_id", "dose_ml", "cast(injected_at AS timestamp_ntz) injected_at")
+    few = spark.sql("""SELECT bigint(tree_id) tree_id, list_year, cast(loaded_at AS timestamp_ntz) loaded_at, source_file, bigint(line_no) line_no, dbh_cm FROM VALUES
+      (2, 2016, '2016-01-03 10:00', 'a', 2, '12'), (2, 2016, '2016-01-03 10:00', 'a', 2, '12'), (2, 2016, '2016-01-03 10:00', 'b', 1, '3'),
+      (2, 2016, '2016-01-03 11:00', 'c', 1, null), (2, 2016, '2016-01-03 11:00', 'c', 2, '-4'), (2, 2016, '2016-01-04 00:00', 'a', 1, '2'),
+      (2, 2015, '2016-01-04 10:00', 'a', 1, '1'), (3, 2016, '2016-01-01 00:00', 'a', 1, '0'), (null, 2016, '2016-01-01 00:00', 'a', 1, '5')
+      AS r(tree_id, list_year, loaded_at, source_file, line_no, dbh_cm)""")
+    # Tree 1 has 4,000 records in each of five loads, a day apart.
+    many = spark.range(20_000).selectExpr(
+        "1L tree_id", "2016 list_year", "TIMESTAMP_NTZ'2016-01-01 12:00' + make_dt_interval(int(id % 5)) loaded_at", "'a' source_file", "id line_no", "string(id % 5 + 1) dbh_cm"
+    )
+    got = {(r.tree_id, r.treated_date.day): tuple(r)[2:] for r in trees.dose_rates_of(doses, few.unionByName(many)).collect()}
+    assert got == {
+        (1, 4): (1, 6.0, 2016, 3.0, 2.0),
+        (2, 4): (1, 6.0, 2016, 3.0, 2.0),
+        (2, 5): (1, None, 2016, 2.0, None),
+        (3, 5): (1, 1.0, None, None, None),
+    }
+    trees.dose_rates_of(doses, few).explain()
+    assert capsys.readouterr().out.count("Exchange") == 3, "records are shuffled once, doses by dose, day and tree"
+
+
 def _groups(spots: dict[int, tuple[int, int]], within: int) -> dict[int, tuple[int, int]]:
     main = {t: t for t in spots}
     close = [p for p in itertools.combinations(spots, 2) if all(abs(a - b) <= within for a, b in zip(*(spots[t] for t in p)))]
