@@ -220,6 +220,16 @@ def overlaps(pairs: DataFrame, docs: DataFrame, tables: RunTables) -> DataFrame:
     )
 
 
+def shared_grams(index: DataFrame) -> DataFrame:
+    """``gram``, ``set`` and ``pivot`` (each ``key``, ``n``, ``place``) for the n-grams that
+    recur in ``index``. One shuffle by n-gram serves to find these and to choose the pivots."""
+    same_gram = Window.partitionBy("gram")
+    recurring = index.withColumn("times", F.count(F.lit(1)).over(same_gram)).where("times > 1").drop("times")
+    pivot = F.min(F.struct("own", "key", "n", "place")).over(same_gram)
+    set_and_pivot = [F.struct(*[f"{of}{c}" for c in ("key", "n", "place")]).alias(name) for name, of in (("set", ""), ("pivot", "pivot."))]
+    return recurring.distinct().withColumn("pivot", pivot).select("gram", *set_and_pivot)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
     that links reach, for every row of ``docs`` (``doc_id``, ``text``)."""
@@ -231,13 +241,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     index = join_few(sets.where("n > 0"), copies, "left_anti").select(
         F.posexplode("prefix").alias("place", "gram"), F.col("doc_id").alias("key"), F.col("n").cast("int").alias("n"), "own"
     )
-    recurring = index.groupBy("gram").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("gram")
-    recurring = tables.keep(recurring, "recurring")
-    # Rows already lie by n-gram here, so the pivots need no further shuffle.
-    pivot = F.min(F.struct("own", "key", "n", "place")).over(Window.partitionBy("gram"))
-    shared = index.join(recurring, "gram").distinct().withColumn("pivot", pivot)
-    set_and_pivot = [F.struct(*[f"{of}{c}" for c in ("key", "n", "place")]).alias(name) for name, of in (("set", ""), ("pivot", "pivot."))]
-    shared = tables.keep(shared.select("gram", *set_and_pivot), "shared")
+    shared = tables.keep(shared_grams(index), "shared")
 
     def may_link(a: str, b: str) -> Column:
         # No n-gram before the first one they share is in both.

@@ -172,6 +172,18 @@ def test_components_match_all_pairs(docs, texts):
     assert got == _components(texts)
 
 
+def test_shared_grams_are_found_in_one_shuffle(spark, capsys):
+    rows = [(0, 7, 1, 10, 3), (1, 7, 2, 11, 2), (1, 7, 2, 11, 2), (0, 8, 2, 11, 2), (2, 9, 3, 12, 1), (2, 9, 3, 12, 1)]
+    shared = ngram_join.shared_grams(spark.createDataFrame(rows, "place int, gram bigint, key bigint, n int, own int"))
+    shared.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted((r.gram, tuple(r.set), tuple(r.pivot)) for r in shared.collect()) == [
+        (7, (1, 10, 0), (2, 11, 1)),
+        (7, (2, 11, 1), (2, 11, 1)),
+        (9, (3, 12, 2), (3, 12, 2)),
+    ]
+
+
 def test_components_of_edited_copies_without_their_original(spark):
     rng = random.Random(3)
     base = [f"w{rng.randint(0, 500)}" for _ in range(150)]
